@@ -16,6 +16,16 @@ import math
 KINDS = ("string", "number", "boolean", "array", "object", "null")
 
 
+def loads_lenient(text):
+    """Parse JSON text strictly, or None when it is null or not valid JSON."""
+    if text is None:
+        return None
+    try:
+        return loads_strict(text)
+    except (ValueError, RecursionError):
+        return None
+
+
 class _Strict(json.JSONDecoder):
     def __init__(self):
         super().__init__(parse_constant=_reject_constant)
@@ -119,8 +129,11 @@ def _str(s: str) -> str:
     return json.dumps(s, ensure_ascii=False)
 
 
-def dumps(value, indent: int = 0, _level: int = 0) -> str:
-    """JSON text as JavaScript's JSON.stringify(value, null, indent) prints it."""
+def dumps(value, indent: int = 0, _level: int = 0, js_order: bool = True) -> str:
+    """JSON text as JavaScript's JSON.stringify(value, null, indent) prints it.
+
+    With ``js_order=False`` object keys keep their stored order.
+    """
     if value is None:
         return "null"
     if value is True:
@@ -134,13 +147,14 @@ def dumps(value, indent: int = 0, _level: int = 0) -> str:
     if isinstance(value, list):
         if not value:
             return "[]"
-        parts = [dumps(v, indent, _level + 1) for v in value]
+        parts = [dumps(v, indent, _level + 1, js_order) for v in value]
         return _wrap("[", "]", parts, indent, _level)
     if isinstance(value, dict):
         if not value:
             return "{}"
         sep = ": " if indent else ":"
-        parts = [_str(k) + sep + dumps(v, indent, _level + 1) for k, v in js_items(value)]
+        items = js_items(value) if js_order else value.items()
+        parts = [_str(k) + sep + dumps(v, indent, _level + 1, js_order) for k, v in items]
         return _wrap("{", "}", parts, indent, _level)
     return _str(str(value))
 

@@ -163,20 +163,21 @@ def _arrow_type(dt):
     }[type(dt)]
 
 
-PARSED_JSON = T.StructType([T.StructField("json", T.StringType()), T.StructField("error", T.StringType())])
+PARSED_JSON = T.StructType([T.StructField("json", T.StringType()), T.StructField("error", T.StringType()),
+                            T.StructField("kind", T.StringType())])
 
 
 def _canonical(text, tag_source):
     try:
         value = jsontext.loads_strict(text)
     except (ValueError, RecursionError) as exc:
-        return {"json": None, "error": str(exc) or "invalid JSON"}
+        return {"json": None, "error": str(exc) or "invalid JSON", "kind": None}
     if tag_source is not None:
         if not isinstance(value, (dict, list)):
-            return {"json": None, "error": "top-level value is not an object or array"}
+            return {"json": None, "error": "top-level value is not an object or array", "kind": None}
         if isinstance(value, dict) and "_source" not in value:
             value["_source"] = tag_source
-    return {"json": jsontext.dumps(value), "error": None}
+    return {"json": jsontext.dumps(value), "error": None, "kind": jsontext.kind(value)}
 
 
 @functools.lru_cache(maxsize=None)
@@ -200,8 +201,8 @@ def canonical_json(c, tag_source: str | None = None) -> Column:
 
 # A JSON value taken apart for rendering.  ``text`` is a string value as is or
 # any other value as compact JSON; ``pretty`` is the 2-space form of objects;
-# ``items`` are array elements and ``entries`` object members, each with
-# their own text and falsiness.
+# ``items`` are array elements (text as above) and ``entries`` object members
+# (text always compact JSON), each with its kind and falsiness.
 ITEM = T.StructType([T.StructField("kind", T.StringType()), T.StructField("falsy", T.BooleanType()),
                      T.StructField("text", T.StringType())])
 ENTRY = T.StructType([T.StructField("key", T.StringType()), T.StructField("kind", T.StringType()),
@@ -217,8 +218,9 @@ RESULT = T.StructType([
     T.StructField("data_summary_kind", T.StringType()), T.StructField("data_summary", T.StringType()),
     T.StructField("item_count", T.StringType()), T.StructField("item_count_kind", T.StringType()),
     T.StructField("itemcount", T.StringType()), T.StructField("itemcount_kind", T.StringType()),
-    T.StructField("page_type", T.StringType()), T.StructField("healed_selectors", T.StringType()),
-    T.StructField("scraped_at", T.StringType()),
+    T.StructField("page_type", T.StringType()), T.StructField("page_type_kind", T.StringType()),
+    T.StructField("healed_selectors", T.StringType()), T.StructField("healed_kind", T.StringType()),
+    T.StructField("scraped_at", T.StringType()), T.StructField("scraped_kind", T.StringType()),
     T.StructField("payload", T.StringType()), T.StructField("fields", T.ArrayType(FIELD)),
 ])
 
@@ -260,7 +262,8 @@ def _result_record(text):
             f["items"] = [_item(x) for x in v]
         elif isinstance(v, dict):
             f["pretty"] = jsontext.dumps(v, 2)
-            f["entries"] = [{"key": ek, **_item(ev)} for ek, ev in jsontext.js_items(v)]
+            f["entries"] = [{"key": ek, "kind": jsontext.kind(ev), "falsy": jsontext.falsy(ev),
+                             "text": jsontext.dumps(ev)} for ek, ev in jsontext.js_items(v)]
         fields.append(f)
     meta = obj.get("_meta") if isinstance(obj.get("_meta"), dict) else {}
     summary = obj.get("summary")
@@ -278,8 +281,11 @@ def _result_record(text):
         "itemcount": _text_or_none(obj.get("itemCount")),
         "itemcount_kind": jsontext.kind(obj.get("itemCount")) if "itemCount" in obj else None,
         "page_type": _text_or_none(meta.get("page_type")),
+        "page_type_kind": jsontext.kind(meta.get("page_type")),
         "healed_selectors": _text_or_none(meta.get("healed_selectors")),
+        "healed_kind": jsontext.kind(meta.get("healed_selectors")),
         "scraped_at": _text_or_none(meta.get("scraped_at")),
+        "scraped_kind": jsontext.kind(meta.get("scraped_at")),
         "payload": jsontext.dumps(payload),
         "fields": fields,
     }
@@ -302,3 +308,105 @@ def result_parts(c) -> Column:
     object without keys.
     """
     return _result_udf()(F.col(c) if isinstance(c, str) else c)
+
+
+# ---------------------------------------------------------------- replies and properties
+
+REPLY = T.StructType([T.StructField("text", T.StringType()), T.StructField("error_message", T.StringType())])
+
+
+def _reply_record(body):
+    value = jsontext.loads_lenient(body)
+    obj = value if isinstance(value, dict) else {}
+    content = obj.get("content")
+    parts = []
+    if isinstance(content, list):
+        for item in content:
+            t = item.get("text") if isinstance(item, dict) else None
+            parts.append(t if isinstance(t, str) else "")
+    err = obj.get("error")
+    msg = err.get("message") if isinstance(err, dict) else None
+    if msg is None:
+        msg = ""
+    elif not isinstance(msg, str):
+        msg = jsontext.as_text(msg)
+    return {"text": "".join(parts), "error_message": msg}
+
+
+@functools.lru_cache(maxsize=None)
+def _reply_udf():
+    arrow_type = _arrow_type(REPLY)
+
+    def replies(body: pa.Array) -> pa.Array:
+        return pa.array([_reply_record(b) for b in body.to_pylist()], type=arrow_type)
+
+    return F.arrow_udf(replies, REPLY).asNondeterministic()
+
+
+def reply_parts(c) -> Column:
+    """Struct of the reply text (content texts joined, untrimmed) and error.message.
+
+    A null or unparsable body counts as an empty object.
+    """
+    return _reply_udf()(F.col(c) if isinstance(c, str) else c)
+
+
+PROPERTY = T.StructType([T.StructField("kind", T.StringType()), T.StructField("value", T.StringType()),
+                         T.StructField("option", T.StringType())])
+
+
+def _runs_text(runs):
+    if not isinstance(runs, list):
+        return ""
+    out = []
+    for r in runs:
+        t = r.get("plain_text") if isinstance(r, dict) else None
+        out.append(t if isinstance(t, str) else "" if t is None else jsontext.as_text(t))
+    return "".join(out)
+
+
+def _property_record(text):
+    value = jsontext.loads_lenient(text)
+    if not isinstance(value, dict):
+        return {"kind": None, "value": None, "option": None}
+    kind = value.get("type")
+    kind_s = kind if isinstance(kind, str) else None if kind is None else jsontext.as_text(kind)
+    inner = value.get(kind_s) if kind_s is not None else None
+    option = None
+    if kind_s in ("title", "rich_text"):
+        out = None if inner is None and kind_s in value and value[kind_s] is None else _runs_text(inner)
+    elif kind_s == "url":
+        out = None if inner is None else jsontext.as_text(inner)
+    elif kind_s == "number":
+        out = None if inner is None else jsontext.as_text(inner)
+    elif kind_s == "select":
+        name = inner.get("name") if isinstance(inner, dict) else None
+        out = None if name is None else jsontext.as_text(name)
+        option = out
+    elif kind_s == "date":
+        start = inner.get("start") if isinstance(inner, dict) else None
+        out = None if start is None else jsontext.as_text(start)
+    else:
+        out = jsontext.dumps(value, js_order=False)
+    return {"kind": kind_s, "value": out, "option": option}
+
+
+@functools.lru_cache(maxsize=None)
+def _property_udf():
+    arrow_type = _arrow_type(PROPERTY)
+
+    def props(text: pa.Array) -> pa.Array:
+        return pa.array([_property_record(t) for t in text.to_pylist()], type=arrow_type)
+
+    return F.arrow_udf(props, PROPERTY).asNondeterministic()
+
+
+def property_value(c) -> Column:
+    """Flatten one stored property object to (kind, value, option).
+
+    title and rich_text: plain_text of all runs joined; url and number as
+    JSON prints them; select: its name (also in ``option``); date: its start;
+    a null inner object gives null; any other type the whole object as
+    compact JSON in stored key order.  Non-objects give nulls.
+    """
+    return _property_udf()(F.col(c) if isinstance(c, str) else c)
