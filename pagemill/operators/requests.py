@@ -30,8 +30,9 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def request_error(tool=F.col("tool")):
+def request_error(tool=None):
     """Validation message of a request row, null when it is accepted."""
+    tool = F.col("tool") if tool is None else tool
     expr = None
     for name, (fields, message) in TOOLS_REQUIRED.items():
         missing = None
