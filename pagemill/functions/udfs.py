@@ -410,3 +410,42 @@ def property_value(c) -> Column:
     compact JSON in stored key order.  Non-objects give nulls.
     """
     return _property_udf()(F.col(c) if isinstance(c, str) else c)
+
+
+# ---------------------------------------------------------------- shingles and MinHash
+
+SHINGLES = T.StructType([T.StructField("sh", T.ArrayType(T.LongType())), T.StructField("mh", T.ArrayType(T.LongType()))])
+
+
+@functools.lru_cache(maxsize=None)
+def _minhash_udf(k: int, num_hashes: int, seed: int):
+    import numpy as np
+    import xxhash
+
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, 2 ** 63 - 1, size=num_hashes, dtype=np.uint64) | np.uint64(1)
+    b = rng.integers(0, 2 ** 63 - 1, size=num_hashes, dtype=np.uint64)
+    arrow_type = _arrow_type(SHINGLES)
+
+    def one(text):
+        words = text.split() if text else []
+        if len(words) < k:
+            return None
+        hashes = {xxhash.xxh64_intdigest(" ".join(words[i:i + k])) for i in range(len(words) - k + 1)}
+        x = np.fromiter(hashes, dtype=np.uint64, count=len(hashes))
+        x.sort()
+        with np.errstate(over="ignore"):
+            mins = (np.multiply.outer(a, x) + b[:, None]).min(axis=1)
+        return {"sh": x.view(np.int64).tolist(), "mh": mins.view(np.int64).tolist()}
+
+    def shingle(text: pa.Array) -> pa.Array:
+        return pa.array([one(t) for t in text.to_pylist()], type=arrow_type)
+
+    return F.arrow_udf(shingle, SHINGLES).asNondeterministic()
+
+
+def shingle_minhash(c, k: int = 5, num_hashes: int = 40, seed: int = 17) -> Column:
+    """Sorted distinct 64-bit hashes of the k-word shingles of a text, and its
+    MinHash signature under ``num_hashes`` multiply-add hash functions.
+    Null for texts with fewer than k words."""
+    return _minhash_udf(k, num_hashes, seed)(F.col(c) if isinstance(c, str) else c)
