@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import tables
 from ..functions import columns as C
 from ..functions import udfs
+from . import results
 
 DIGEST_TEXT_LIMIT = 8000
 ARTICLE_TEXT_LIMIT = 12000
@@ -199,6 +200,25 @@ def extract_articles(snaps: DataFrame) -> DataFrame:
     return out.withColumn("payload", F.to_json("extracted", {"ignoreNullFields": "false"}))
 
 
+def article_blocks(snaps: DataFrame) -> DataFrame:
+    """Every page as a titled document: its model-free article result rendered to ordered blocks.
+
+    The article result is written as JSON text in the quick-result shape and
+    rendered by the same rules as crawler results (header callout, summary,
+    one section per payload field, item count).  One row per block.
+    """
+    df = scanned(snaps, ARTICLE_FIELDS)
+    cols = article_columns(F.col("p"), F.col("url"))
+    doc = F.to_json(F.struct(cols["success"].alias("success"), cols["title"].alias("title"),
+                             cols["extracted"].alias("extracted"), cols["summary"].alias("summary"),
+                             cols["item_count"].alias("itemCount"), cols["model"].alias("model")),
+                    {"ignoreNullFields": "false"})
+    parsed = df.select("snap_id", "url", cols["title"].alias("title"), udfs.result_parts(doc).alias("r"))
+    blocks = results.all_blocks(F.col("r"), F.col("url"), F.lit(None).cast("string"))
+    return parsed.select("snap_id", "title", F.posexplode(blocks).alias("pos", "b")) \
+        .select("snap_id", "title", "pos", "b.type", "b.text")
+
+
 def read_snapshots(spark, base):
     return tables.read(spark, base, tables.SNAPSHOTS).select("snap_id", "url", "html")
 
@@ -241,3 +261,7 @@ def run_page_digests(spark, base):
 
 def run_extract_articles(spark, base):
     return extract_articles(read_snapshots(spark, base)).drop("extracted")
+
+
+def run_article_blocks(spark, base):
+    return article_blocks(read_snapshots(spark, base))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import tables
 from ..functions import columns as C
 from ..sources.current_pages import _exists
 
@@ -25,10 +26,10 @@ def health_updates(stream: DataFrame) -> DataFrame:
         .select("host", F.col("w.start").alias("window_start"), "n_fetches", "n_ok")
 
 
-def start(spark: SparkSession, source_path: str, sink_path: str, checkpoint: str, once: bool = True):
-    """Start the streaming job over Parquet files at ``source_path``."""
-    schema = spark.read.parquet(source_path).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_path) \
+def start(spark: SparkSession, base: str, sink_path: str, checkpoint: str, once: bool = True,
+          files_per_batch: int = 1):
+    """Start the streaming job over the snapshot files arriving in ``base``."""
+    stream = tables.read_stream(spark, base, tables.SNAPSHOTS, files_per_batch) \
         .select("host", "fetched_at", "http_status")
 
     def write(batch: DataFrame, batch_id: int):
@@ -50,9 +51,8 @@ def current_counts(spark: SparkSession, sink_path: str) -> DataFrame:
 
 
 def run_stream_crawl_health(spark, base):
-    from .. import tables
     from ..session import scratch_dir
     root = scratch_dir(spark, "stream_crawl_health")
-    q = start(spark, tables.path(base, tables.SNAPSHOTS), root + "/sink", root + "/checkpoint")
+    q = start(spark, base, root + "/sink", root + "/checkpoint")
     q.awaitTermination()
     return current_counts(spark, root + "/sink")

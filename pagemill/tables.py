@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .session import ship_package
+
 SNAPSHOTS = "crawl_snapshots"
 LABELS = "page_type_labels"
 REQUESTS = "scrape_requests"
@@ -18,9 +20,22 @@ TOPICS = "research_topics"
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored under the folder ``base``."""
+    ship_package(spark)
     return spark.read.parquet(base.rstrip("/") + "/" + name + ".parquet")
 
 
+def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """The table ``name`` under ``base`` as a file stream.
+
+    New files of the table arriving in ``base`` are picked up in arrival
+    order, ``files_per_batch`` per micro-batch.  Files of other tables in the
+    same folder are filtered out by name.
+    """
+    schema = read(spark, base, name).schema
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("pathGlobFilter", name + "*.parquet").parquet(base))
+
+
 def path(base: str, name: str) -> str:
     return base.rstrip("/") + "/" + name + ".parquet"
 
