@@ -137,3 +137,25 @@ def run_filter_table_rows(spark, base):
 
 def run_query_table_rows(spark, base):
     return query_table_rows(tables.read(spark, base, tables.REQUESTS), tables.read(spark, base, tables.DB_ROWS))
+
+
+# Reference SQL (DuckDB, one view per stored table) stating what the jobs
+# above return; the tests compare each job with its statement.
+
+COLUMN_MAPPING_SQL = r"""
+WITH s AS (SELECT DISTINCT database_id, prop_pos, prop_name, prop_kind FROM db_schemas)
+SELECT database_id,
+       coalesce(arg_min(prop_name, prop_pos) FILTER (WHERE prop_kind = 'title'), 'Name') AS title_column,
+       arg_min(prop_name, prop_pos) FILTER (WHERE prop_kind = 'url') AS url_column,
+       arg_min(prop_name, prop_pos) FILTER (WHERE prop_kind = 'rich_text'
+                                            AND regexp_matches(lower(prop_name), 'summary|desc|note')) AS summary_column
+FROM s GROUP BY database_id
+"""
+
+SELECT_OPTION_COUNTS_SQL = r"""
+WITH e AS (SELECT database_id, unnest(map_entries(properties)) AS e FROM db_rows),
+j AS (SELECT database_id, e.key AS prop_name, e.value AS v FROM e WHERE json_valid(e.value))
+SELECT database_id, prop_name, json_extract_string(v, '$.select.name') AS option, count(*) AS n_rows
+FROM j WHERE json_extract_string(v, '$.type') = 'select'
+GROUP BY 1, 2, 3
+"""

@@ -88,3 +88,33 @@ def run_route_failures(spark, base):
 
 def run_reply_outcomes_daily(spark, base):
     return reply_outcomes_daily(_replies(spark, base))
+
+
+# Reference SQL (DuckDB, one view per stored table) stating what the jobs
+# above return; the tests compare each job with its statement.
+
+REPLY_OUTCOMES_DAILY_SQL = r"""
+SELECT CAST(replied_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       CASE WHEN http_status BETWEEN 200 AND 299 THEN '2xx'
+            WHEN http_status BETWEEN 400 AND 499 THEN '4xx'
+            WHEN http_status BETWEEN 500 AND 599 THEN '5xx' ELSE 'other' END AS status_class,
+       count(*) AS n_replies, count(DISTINCT request_id) AS n_requests,
+       count(*) FILTER (WHERE body IS NULL) AS n_null_body
+FROM model_replies GROUP BY 1, 2
+"""
+
+ROUTE_FAILURES_SQL = r"""
+WITH d AS (SELECT DISTINCT request_id, attempt, http_status, replied_at, body FROM model_replies),
+last AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, replied_at DESC) = 1),
+m AS (SELECT request_id, attempt, http_status,
+             CASE WHEN body IS NOT NULL AND json_valid(body)
+                  THEN coalesce(json_extract_string(body, '$.error.message'), '') ELSE '' END AS msg FROM last),
+c AS (SELECT *, http_status BETWEEN 200 AND 299 AS ok,
+             regexp_matches(lower(msg), 'credit|insufficient|billing') AS credits FROM m)
+SELECT request_id, attempt,
+       CASE WHEN ok THEN 'model' WHEN credits THEN 'fallback' ELSE 'failed' END AS route,
+       CASE WHEN NOT ok AND credits THEN 'Credits low; used free extractor' END AS note,
+       CASE WHEN ok OR credits THEN NULL WHEN msg <> '' THEN msg
+            ELSE 'Extractor HTTP ' || CAST(http_status AS VARCHAR) END AS error
+FROM c
+"""

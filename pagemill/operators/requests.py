@@ -143,3 +143,62 @@ def run_request_volume_by_tool(spark, base):
 
 def run_request_latency_quantiles(spark, base):
     return request_latency_quantiles(_requests(spark, base))
+
+
+# Reference SQL (DuckDB, one view per stored table) stating what the jobs
+# above return; the tests compare each job with its statement.
+
+ROUTE_MODES_SQL = r"""
+SELECT request_id,
+       CASE WHEN mode = 'quick' THEN 'quick' ELSE 'deep' END AS route,
+       CASE WHEN query IS NOT NULL AND query <> '' THEN query
+            WHEN mode = 'quick' THEN 'Extract all main content'
+            ELSE 'Extract all main content, data, and key information' END AS query_used
+FROM (SELECT DISTINCT request_id, mode, query FROM scrape_requests WHERE tool = 'scrape_to_table')
+"""
+
+URL_SLUGS_SQL = r"""
+SELECT request_id, CASE WHEN s = '' THEN 'page' ELSE s END AS slug
+FROM (SELECT DISTINCT request_id, substr(regexp_replace(url, '[^A-Za-z0-9]+', '_', 'g'), 1, 40) AS s
+      FROM scrape_requests WHERE url IS NOT NULL)
+"""
+
+REQUEST_ERRORS_SQL = r"""
+SELECT DISTINCT request_id, tool, submitted_at, received_at,
+  CASE
+    WHEN tool IN ('scrape_to_page', 'scrape_quick_to_page') THEN
+      CASE WHEN coalesce(url, '') = '' OR coalesce(parent_page_id, '') = '' THEN 'url and parent_page_id are required' END
+    WHEN tool = 'scrape_to_table' THEN
+      CASE WHEN coalesce(url, '') = '' OR coalesce(database_id, '') = '' THEN 'url and database_id are required' END
+    WHEN tool = 'create_page' THEN
+      CASE WHEN coalesce(parent_page_id, '') = '' OR coalesce(title, '') = '' THEN 'parent_page_id and title are required' END
+    WHEN tool = 'append_blocks' THEN
+      CASE WHEN coalesce(page_id, '') = '' OR coalesce(content, '') = '' THEN 'page_id and content are required' END
+    WHEN tool = 'query_table' THEN CASE WHEN coalesce(database_id, '') = '' THEN 'database_id is required' END
+    WHEN tool = 'get_page' THEN CASE WHEN coalesce(page_id, '') = '' THEN 'page_id is required' END
+    ELSE 'Unknown tool: ' || coalesce(tool, 'null')
+  END AS error
+FROM scrape_requests
+"""
+
+VALIDATE_REQUESTS_SQL = r"""
+SELECT request_id, tool, error IS NULL AS accepted, error FROM (""" + REQUEST_ERRORS_SQL + r""")
+"""
+
+TEXT_RUNS_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, coalesce(content, '') AS c FROM scrape_requests
+           WHERE tool IN ('create_page', 'append_blocks'))
+SELECT request_id, CAST(i AS INTEGER) AS pos, substr(c, i * 2000 + 1, 2000) AS run
+FROM (SELECT request_id, c,
+             unnest(generate_series(0, greatest(CAST(ceil(length(c) / 2000.0) AS BIGINT) - 1, 0))) AS i FROM r)
+"""
+
+REQUEST_VOLUME_BY_TOOL_SQL = r"""
+SELECT tool, date_trunc('hour', submitted_at AT TIME ZONE 'UTC') AS hour,
+       count(*) AS n_deliveries,
+       count(DISTINCT request_id) AS n_requests,
+       count(DISTINCT request_id) FILTER (WHERE error IS NOT NULL) AS n_rejected,
+       count(DISTINCT request_id) FILTER (WHERE epoch_us(received_at) - epoch_us(submitted_at) > 3600000000) AS n_late
+FROM (SELECT r.*, v.error FROM scrape_requests r JOIN (""" + REQUEST_ERRORS_SQL + r""") v USING (request_id))
+GROUP BY 1, 2
+"""

@@ -229,3 +229,89 @@ def run_append_text_blocks(spark, base):
 
 def run_text_to_pages(spark, base):
     return text_to_pages(_t(spark, base, tables.REQUESTS))
+
+
+# Reference SQL (DuckDB, one view per stored table) stating what the jobs
+# above return; the tests compare each job with its statement.
+
+BLOCK_BATCHES_SQL = r"""
+WITH ranked AS (SELECT ws_page_id, pos, row_number() OVER (PARTITION BY ws_page_id ORDER BY pos) - 1 AS rk
+                FROM workspace_blocks)
+SELECT ws_page_id, CAST(rk // 100 AS INTEGER) AS batch_no, CAST(count(*) AS INTEGER) AS n_blocks,
+       min(pos) AS first_pos, max(pos) AS last_pos
+FROM ranked GROUP BY 1, 2
+"""
+
+WORKSPACE_PAGE_PREVIEWS_SQL = r"""
+WITH b AS (SELECT ws_page_id, coalesce(text, '') AS text,
+                  row_number() OVER (PARTITION BY ws_page_id ORDER BY pos) AS rn FROM workspace_blocks),
+pv AS (SELECT ws_page_id, substr(string_agg(text, chr(10) ORDER BY rn), 1, 3000) AS content_preview
+       FROM b WHERE rn <= 50 GROUP BY ws_page_id)
+SELECT p.ws_page_id, p.page_url,
+       CASE WHEN p.title_property IN ('title', 'Name') THEN coalesce(p.title, '') ELSE '' END AS title,
+       coalesce(pv.content_preview, '') AS content_preview
+FROM workspace_pages p LEFT JOIN pv USING (ws_page_id)
+"""
+
+PAGE_BLOCK_STATS_SQL = r"""
+WITH s AS (SELECT ws_page_id, count(*) AS n_blocks, sum(coalesce(length(text), 0)) AS n_chars, max(pos) AS max_pos
+           FROM workspace_blocks GROUP BY 1),
+t AS (SELECT ws_page_id, map_from_entries(list((type, n))) AS n_by_type
+      FROM (SELECT ws_page_id, type, count(*) AS n FROM workspace_blocks GROUP BY 1, 2) GROUP BY 1)
+SELECT p.ws_page_id, coalesce(s.n_blocks, 0) AS n_blocks, CAST(coalesce(s.n_chars, 0) AS BIGINT) AS n_chars,
+       s.max_pos, coalesce(s.max_pos + 1 <> s.n_blocks, false) AS has_gaps,
+       coalesce(t.n_by_type, MAP {}) AS n_by_type
+FROM workspace_pages p LEFT JOIN s USING (ws_page_id) LEFT JOIN t USING (ws_page_id)
+"""
+
+GET_PAGE_PREVIEWS_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, page_id FROM scrape_requests
+           WHERE tool = 'get_page' AND coalesce(page_id, '') <> ''),
+pv AS (""" + WORKSPACE_PAGE_PREVIEWS_SQL + r""")
+SELECT r.request_id, pv.ws_page_id, pv.page_url, pv.title, pv.content_preview,
+       CASE WHEN pv.ws_page_id IS NULL THEN 'Page not found: ' || r.page_id END AS error
+FROM r LEFT JOIN pv ON pv.ws_page_id = r.page_id
+"""
+
+TEXT_TO_PAGES_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, parent_page_id, title, content FROM scrape_requests WHERE tool = 'create_page'),
+pieces AS (SELECT request_id, list_filter(string_split_regex(content, '\n+'), lambda x: x <> '') AS p FROM r
+           WHERE coalesce(parent_page_id, '') <> '' AND coalesce(title, '') <> '' AND content IS NOT NULL)
+SELECT request_id, CAST(i - 1 AS INTEGER) AS pos, substr(p[i], 1, 2000) AS text
+FROM (SELECT request_id, p, unnest(generate_series(1, least(len(p), 200))) AS i FROM pieces)
+"""
+
+APPEND_TEXT_BLOCKS_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, page_id, content, received_at FROM scrape_requests WHERE tool = 'append_blocks'),
+ok AS (SELECT * FROM r WHERE coalesce(page_id, '') <> '' AND coalesce(content, '') <> ''
+       AND page_id IN (SELECT ws_page_id FROM workspace_pages)),
+pieces AS (SELECT request_id, page_id AS ws_page_id, received_at,
+                  list_slice(list_filter(string_split_regex(content, '\n+'), lambda x: x <> ''), 1, 200) AS p FROM ok),
+numbered AS (SELECT *, CAST(len(p) AS INTEGER) AS appended,
+                    coalesce(sum(len(p)) OVER (PARTITION BY ws_page_id ORDER BY received_at, request_id
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+             FROM pieces),
+last AS (SELECT ws_page_id, max(pos) + 1 AS start FROM workspace_blocks GROUP BY ws_page_id)
+SELECT n.request_id, n.ws_page_id, CAST(coalesce(l.start, 0) + n.before + n.i - 1 AS INTEGER) AS pos,
+       substr(n.p[n.i], 1, 2000) AS text, n.appended
+FROM (SELECT *, unnest(generate_series(1, len(p))) AS i FROM numbered) n LEFT JOIN last l USING (ws_page_id)
+"""
+
+WORKSPACE_TREE_SQL = r"""
+WITH RECURSIVE par AS (
+  SELECT ws_page_id, parent_id AS parent FROM workspace_pages
+  WHERE parent_type = 'page_id' AND parent_id IN (SELECT ws_page_id FROM workspace_pages)),
+n AS (SELECT count(*) AS n FROM workspace_pages),
+walk(ws_page_id, cur, depth) AS (
+  SELECT ws_page_id, ws_page_id, 0 FROM workspace_pages
+  UNION ALL
+  SELECT w.ws_page_id, par.parent, w.depth + 1 FROM walk w JOIN par ON par.ws_page_id = w.cur
+  WHERE w.depth <= (SELECT n FROM n)),
+ends AS (SELECT ws_page_id, arg_max(cur, depth) AS root, max(depth) AS depth FROM walk GROUP BY 1)
+SELECT e.ws_page_id,
+       CASE WHEN e.depth <= (SELECT n FROM n) THEN e.root END AS root_id,
+       CASE WHEN e.depth <= (SELECT n FROM n) THEN CAST(e.depth AS INTEGER) END AS depth,
+       CASE WHEN e.depth <= (SELECT n FROM n) THEN p.parent_type END AS root_parent_type,
+       CASE WHEN e.depth <= (SELECT n FROM n) THEN p.parent_id END AS root_parent_id
+FROM ends e LEFT JOIN workspace_pages p ON p.ws_page_id = e.root
+"""
