@@ -162,6 +162,9 @@ class _Scanner(_hp.HTMLParser):
             self.foreign += 1
 
     def _pop(self):
+        if self.stack[-1][0] in BLOCKS:
+            # Text before a block's end belongs to that block.
+            self._flush()
         tag, _ = self.stack.pop()
         if tag in NOISE:
             self.noise -= 1
@@ -175,8 +178,6 @@ class _Scanner(_hp.HTMLParser):
             if self.title is None:
                 self.title = "".join(self.title_buf)
             self.title_buf = None
-        if tag in BLOCKS:
-            self._flush()
         return tag
 
     def _pop_until(self, names, stop=()):
