@@ -24,16 +24,20 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(base.rstrip("/") + "/" + name + ".parquet")
 
 
-def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1, schema=None) -> DataFrame:
     """The table ``name`` under ``base`` as a file stream.
 
-    New files of the table arriving in ``base`` are picked up in arrival
-    order, ``files_per_batch`` per micro-batch.  Files of other tables in the
-    same folder are filtered out by name.
+    Files named ``<name>*.parquet`` arriving in ``base`` are picked up in
+    arrival order, ``files_per_batch`` per micro-batch; files of other
+    tables in the same folder are skipped.  Without ``schema`` it is read
+    from the files already present.
     """
-    schema = read(spark, base, name).schema
+    ship_package(spark)
+    glob = name + "*.parquet"
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", glob).parquet(base).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", name + "*.parquet").parquet(base))
+            .option("pathGlobFilter", glob).parquet(base))
 
 
 def path(base: str, name: str) -> str:
