@@ -418,3 +418,40 @@ def scan(html_text: str | None) -> _Scanner:
     sc.feed(text)
     sc.close()
     return sc
+
+
+# JavaScript's \s: ASCII whitespace, vertical tab, no-break space, U+1680,
+# U+2000 to U+200A, line and paragraph separators, U+202F, U+205F, U+3000
+# and the byte-order mark.
+JS_SPACE = "\t\n\x0b\x0c\r \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a" \
+           "\u2028\u2029\u202f\u205f\u3000\ufeff"
+_JS_SPACE_RUN = re.compile("[" + re.escape(JS_SPACE) + "]+")
+# A segment with more than this share of link text counts as navigation.
+MAX_LINK_DENSITY = 1.0 / 3.0
+
+
+def normalize_space(text: str) -> str:
+    return _JS_SPACE_RUN.sub(" ", text).strip(JS_SPACE)
+
+
+def main_content(sc: _Scanner) -> dict:
+    """Article text without boilerplate, and its excerpt, of a scanned page.
+
+    Text is split at block boundaries.  When the page has segments inside
+    ``article`` or ``main``, those are the content; otherwise segments inside
+    navigation, asides, footers or containers named like page furniture are
+    dropped, as are segments whose link text exceeds a third of their text
+    (shallow text features in the manner of Kohlschuetter et al., WSDM 2010).
+    With nothing left the whole body text is used.  The excerpt is the first
+    kept paragraph-like segment that is not link-dense.  Both are
+    whitespace-normalized and uncut.
+    """
+    segs = []
+    for text, link_chars, in_article, in_boiler, is_para in sc.segments:
+        t = normalize_space(text)
+        if t:
+            segs.append((t, link_chars <= len(t) * MAX_LINK_DENSITY, in_article, in_boiler, is_para))
+    kept = [x for x in segs if x[2]] or [x for x in segs if x[1] and not x[3]]
+    content = " ".join(x[0] for x in kept) if kept else "".join(sc.body)
+    excerpt = next((x[0] for x in kept if x[4] and x[1]), "")
+    return {"content": normalize_space(content), "excerpt": excerpt}

@@ -26,8 +26,6 @@ ARTICLE_LINK_LIMIT = 30
 ARTICLE_IMAGE_LIMIT = 30
 HEADING_LIMIT = 50
 SUMMARY_FALLBACK_CHARS = 220
-# A text segment with more than this share of link text counts as navigation.
-MAX_LINK_DENSITY = 1.0 / 3.0
 
 
 def scanned(snaps: DataFrame, fields, key: str = "snap_id") -> DataFrame:
@@ -132,37 +130,18 @@ def page_digests(snaps: DataFrame) -> DataFrame:
 
 
 def _main_parts(p, limit):
-    """(content, excerpt) of a parsed page with ``segments`` and ``body_text``.
-
-    Text is split at block boundaries.  When the page has segments inside
-    ``article`` or ``main``, those are the content; otherwise segments inside
-    navigation, asides, footers or containers named like page furniture are
-    dropped, as are segments whose link text exceeds a third of their text
-    (shallow text features in the manner of Kohlschuetter et al., WSDM 2010).
-    With nothing left the whole body text is used.  The excerpt is the first
-    kept paragraph-like segment.
-    """
-    segs = F.filter(
-        F.transform(p["segments"], lambda s: s.withField("text", C.normalize_space(s["text"]))),
-        lambda s: s["text"] != "")
-    article = F.filter(segs, lambda s: s["in_article"])
-    dense = F.filter(segs, lambda s: ~s["in_boiler"] & (s["link_chars"] <= F.char_length(s["text"]) * MAX_LINK_DENSITY))
-    kept = F.when(F.size(article) > 0, article).otherwise(dense)
-    joined = F.array_join(F.transform(kept, lambda s: s["text"]), " ")
-    content = C.cut(C.normalize_space(F.when(F.size(kept) > 0, joined).otherwise(p["body_text"])), limit)
-    paras = F.filter(kept, lambda s: s["is_para"] & (s["link_chars"] <= F.char_length(s["text"]) * MAX_LINK_DENSITY))
-    excerpt = F.coalesce(F.get(F.transform(paras, lambda s: s["text"]), 0), F.lit(""))
-    return content, excerpt
+    """(content cut to ``limit``, excerpt) of a parsed page with the ``main`` part."""
+    return C.cut(p["main"]["content"], limit), p["main"]["excerpt"]
 
 
 def main_content(snaps: DataFrame, limit: int = ARTICLE_TEXT_LIMIT) -> DataFrame:
     """Article text without boilerplate (else body text), normalized and cut, with an excerpt."""
-    df = scanned(snaps, ["segments", "body_text"])
+    df = scanned(snaps, ["main"])
     content, excerpt = _main_parts(F.col("p"), limit)
     return df.select("snap_id", content.alias("content"), excerpt.alias("excerpt"))
 
 
-ARTICLE_FIELDS = ["title", "body_text", "segments", "links", "images", "headings"]
+ARTICLE_FIELDS = ["title", "main", "links", "images", "headings"]
 
 
 def article_columns(p, url):
