@@ -196,54 +196,59 @@ def link_graph(snaps: DataFrame):
 
 
 def link_rank(snaps: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 500,
-              checkpoint_every: int = 10) -> DataFrame:
+              checkpoint_every: int = 3) -> DataFrame:
     """PageRank over current ok pages, iterated until the total change is below ``tol``.
 
-    Each iteration is one join of ranks to edges and one aggregation by
-    destination; edges are partitioned by source once and cached, so only
-    the rank vector moves between iterations.  Lineage is cut with reliable
-    checkpoints every ``checkpoint_every`` iterations.
+    The graph is built once and written to the checkpoint folder: edges with
+    their weight 1/outdeg(src), hash-partitioned by source, and nodes with
+    their degrees, hash-partitioned by key into the same number of
+    partitions.  The rank vector keeps that partitioning, so in an iteration
+    only the contributions move: they are summed per destination (partial
+    aggregation before the shuffle), and the sums land already partitioned
+    like the rank vector, which they join without another exchange.  One
+    small aggregate per iteration brings back the total change and the
+    dangling mass (the rank of pages without out-links, spread evenly).
+    Lineage is cut with reliable checkpoints every ``checkpoint_every``
+    iterations; between them each iteration's ranks are cached, so plans
+    stay short.
     """
     spark = snaps.sparkSession
     from ..session import scratch_dir
     spark.sparkContext.setCheckpointDir(scratch_dir(spark, "link_rank"))
     nodes, edges = link_graph(snaps)
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = edges.repartition(nparts, "src").cache()
+    edges = edges.checkpoint()
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).cast("int").alias("out_degree"))
     indeg = edges.groupBy("dst").agg(F.count(F.lit(1)).cast("int").alias("in_degree"))
-    nodes = nodes.join(outdeg.withColumnRenamed("src", "url_key"), "url_key", "left") \
+    static = nodes.join(outdeg.withColumnRenamed("src", "url_key"), "url_key", "left") \
         .join(indeg.withColumnRenamed("dst", "url_key"), "url_key", "left") \
         .select("url_key", F.coalesce("out_degree", F.lit(0)).alias("out_degree"),
                 F.coalesce("in_degree", F.lit(0)).alias("in_degree")) \
-        .repartition(nparts, "url_key").cache()
-    n = nodes.count()
+        .repartition(nparts, "url_key").checkpoint()
+    n = static.count()
     if n == 0:
-        return nodes.select("url_key", F.lit(0.0).alias("rank"), "out_degree", "in_degree")
-    # The graph is fixed across iterations: write it once so every iteration's
-    # plan starts from these files instead of re-deriving them from the pages.
+        return static.select("url_key", F.lit(0.0).alias("rank"), "out_degree", "in_degree")
     weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")) \
         .repartition(nparts, "src").checkpoint()
-    static = nodes.select("url_key", "out_degree").checkpoint()
-    ranks = static.withColumn("rank", F.lit(1.0 / n)).cache()
-    d = ranks.agg(F.sum(F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(0.0))).first()[0] or 0.0
+    base = static.select("url_key", "out_degree")
+    ranks = base.withColumn("rank", F.lit(1.0 / n))
+    dangling = static.filter(F.col("out_degree") == 0).count() / n
     for i in range(max_iter):
         contrib = weighted.join(ranks.select(F.col("url_key").alias("src"), "rank"), "src") \
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-        new = static.join(contrib.withColumnRenamed("dst", "url_key"), "url_key", "left").select(
-            "url_key", "out_degree",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(d / n))).alias("rank"))
+            .groupBy(F.col("dst").alias("url_key")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        new_rank = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
+        new = base.join(contrib, "url_key", "left").select("url_key", "out_degree", new_rank.alias("rank"))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
         stats = new.alias("a").join(ranks.alias("b"), "url_key").agg(
             F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("delta"),
             F.sum(F.when(F.col("a.out_degree") == 0, F.col("a.rank")).otherwise(0.0)).alias("d")).first()
         ranks.unpersist()
         ranks = new
-        d = stats["d"] or 0.0
+        dangling = stats["d"] or 0.0
         if stats["delta"] < tol:
             break
-    degrees = nodes.select("url_key", "in_degree").checkpoint()
-    return ranks.join(degrees, "url_key").select("url_key", "rank", "out_degree", "in_degree")
+    return ranks.join(static.select("url_key", "in_degree"), "url_key").select("url_key", "rank", "out_degree",
+                                                                                "in_degree")
 
 
 def _snaps(spark, base):

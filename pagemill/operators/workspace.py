@@ -3,7 +3,7 @@ the page hierarchy, get-page answers, appends and text pages.
 
 Block order inside a page is ``pos``.  One shared page can hold a large
 share of all blocks, so ranks over a page's blocks are computed in two
-levels (see ``dense_rank_in_group``) instead of one window over the whole
+levels (see ``rank_in_group``) instead of one window over the whole
 page.
 """
 
@@ -44,6 +44,26 @@ def rank_in_group(df: DataFrame, group: str, order: str, bucket_width: int = 102
         .drop("_bucket", "_offset", "_local")
 
 
+def sum_before_in_group(df: DataFrame, group: str, bucket, order, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over earlier rows of the row's group.
+
+    Rows are ordered by ``bucket`` (a coarse, monotone key such as a day),
+    then by the ``order`` columns.  Sums per (group, bucket) are small and
+    give each bucket's offset through a window over buckets; the running
+    sum is then taken only within a (group, bucket).  A group holding a
+    large share of all rows is thus spread over as many tasks as it has
+    buckets.
+    """
+    df = df.withColumn("_bucket", bucket)
+    totals = df.groupBy(group, "_bucket").agg(F.sum(value).alias("_t"))
+    prior = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(prior), F.lit(0))).drop("_t")
+    local = Window.partitionBy(group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_local", F.coalesce(F.sum(value).over(local), F.lit(0)))
+    return df.join(offsets, [group, "_bucket"]).withColumn(out, F.col("_offset") + F.col("_local")) \
+        .drop("_bucket", "_offset", "_local")
+
+
 def block_batches(blocks: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     ranked = rank_in_group(blocks.select("ws_page_id", "pos"), "ws_page_id", "pos")
     df = ranked.withColumn("batch_no", F.floor(F.col("rank") / F.lit(size)).cast("int"))
@@ -175,13 +195,16 @@ def append_text_blocks(requests: DataFrame, pages: DataFrame, blocks: DataFrame)
     """
     ok = append_requests(requests, pages).filter(F.col("error").isNull()) \
         .select("request_id", F.col("page_id").alias("ws_page_id"), "received_at",
-                _line_blocks(F.col("content")).alias("pieces"))
-    ok = ok.withColumn("appended", F.size("pieces").cast("int"))
+                _line_blocks(F.col("content")).alias("pieces")) \
+        .withColumn("appended", F.size("pieces").cast("int"))
+    # Offsets are computed on narrow rows; one page may get a large share of all appends.
+    counts = ok.select("request_id", "ws_page_id", "received_at", "appended")
+    day = F.floor(F.unix_micros("received_at") / F.lit(86400 * 10 ** 6))
+    before = sum_before_in_group(counts, "ws_page_id", day, ["received_at", "request_id"], "appended", "before")
     last = blocks.groupBy("ws_page_id").agg((F.max("pos") + 1).alias("start"))
-    w = Window.partitionBy("ws_page_id").orderBy("received_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
-    ordered = ok.withColumn("before", F.coalesce(F.sum("appended").over(w), F.lit(0)))
-    df = ordered.join(last, "ws_page_id", "left").withColumn(
-        "first", F.coalesce("start", F.lit(0)) + F.col("before"))
+    first = before.join(last, "ws_page_id", "left").select(
+        "request_id", (F.coalesce("start", F.lit(0)) + F.col("before")).alias("first"))
+    df = ok.join(first, "request_id")
     return df.select("request_id", "ws_page_id", "appended", "first", F.posexplode("pieces").alias("i", "text")) \
         .select("request_id", "ws_page_id", (F.col("first") + F.col("i")).cast("int").alias("pos"), "text", "appended")
 

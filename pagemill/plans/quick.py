@@ -124,7 +124,10 @@ def quick_results(reqs: DataFrame, snaps: DataFrame, model_replies: DataFrame) -
     routes = replies.route_failures(model_replies).select("request_id", "route", "note", F.col("error").alias("model_error"))
     parsed = replies.parse_replies(replies.last_replies(model_replies)).select("request_id", "result")
     df = df.join(routes, "request_id", "left").join(parsed, "request_id", "left")
-    df = tables.spread(df).withColumn("p", udfs.scan_page("snap_url", "html", pages.ARTICLE_FIELDS))
+    use_model = (F.col("route") == "model") & F.col("result").isNotNull()
+    # Only requests that fall back to the free extractor need their page parsed.
+    page = F.when(~use_model | use_model.isNull(), F.col("html"))
+    df = tables.spread(df).withColumn("p", udfs.scan_page("snap_url", page, pages.ARTICLE_FIELDS))
     art = pages.article_columns(F.col("p"), F.col("url"))
     article_json = F.to_json(F.struct(art["success"].alias("success"), art["title"].alias("title"),
                                       art["extracted"].alias("extracted"), art["summary"].alias("summary"),
