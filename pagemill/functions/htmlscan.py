@@ -123,7 +123,7 @@ class _Scanner(_hp.HTMLParser):
         self.lang = None
         self.body = []
         self.metas = []           # (content, in_noise)
-        self.links = []           # [label parts, href, in_noise]
+        self.links = []           # [label parts, href, in_noise, noise depth at open]
         self.images = []          # (alt, src, in_noise)
         self.headings = []        # [parts]
         self.open_links = []
@@ -216,7 +216,9 @@ class _Scanner(_hp.HTMLParser):
                 if self.open_links:
                     self.seg_links += len(data)
             for link in self.open_links:
-                link[0].append(data)
+                # Text of noise elements nested in a link is not part of its label.
+                if self.noise == link[3]:
+                    link[0].append(data)
             for h in self.open_headings:
                 h.append(data)
 
@@ -289,7 +291,7 @@ class _Scanner(_hp.HTMLParser):
         self._push(tag)
 
     def _open_link(self, attrs):
-        entry = [[], attrs["href"], self.noise > 0]
+        entry = [[], attrs["href"], self.noise > 0, self.noise]
         self.links.append(entry)
         self.open_links.append(entry)
 
@@ -350,7 +352,7 @@ class _Scanner(_hp.HTMLParser):
             return
         if tag == "a":
             self._push(tag, attrs.items())
-            self.open_links.append([[], None, True])
+            self.open_links.append([[], None, True, self.noise])
             return
         self._push(tag, attrs.items())
         if tag in CAPTURED_HEADINGS:

@@ -111,7 +111,7 @@ def _page_record(url, html_text, fields):
             rec[f] = [{"content": c, "in_noise": n} for c, n in sc.metas]
         elif f == "links":
             rec[f] = []
-            for p, h, n in sc.links:
+            for p, h, n, _ in sc.links:
                 if h is not None:
                     href, ok = resolve(h)
                     rec[f].append({"label": "".join(p), "href": href, "in_noise": n, "resolved": ok})

@@ -102,3 +102,14 @@ def test_parse_is_one_python_pass_per_plan(spark):
     df = pages.page_digests(snaps(spark, [(1, URL, PAGE)]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_link_labels_leave_out_nested_noise(spark):
+    html = '<a href="/x">A<script>bad()</script><svg><text>no</text></svg>B</a>'
+    rows = pages.page_links(snaps(spark, [(1, URL, html)])).collect()
+    assert [(r["label"], r["href"]) for r in rows] == [("AB", "https://a.example/x")]
+
+
+def test_text_after_body_end_and_in_template(spark):
+    html = "<body><p>a</p></body>b<template><p>hidden</p></template></html>c"
+    assert pages.page_body_text(snaps(spark, [(1, URL, html)])).collect()[0]["body_text"] == "abc"
