@@ -122,7 +122,15 @@ def _requests(spark, base):
 
 
 def run_validate_requests(spark, base):
-    return validate_requests(_requests(spark, base))
+    """Write accepted requests for the tool jobs and rejected ones to a quarantine table; return both."""
+    from ..session import scratch_dir
+    root = scratch_dir(spark, "validate_requests")
+    write_validated(_requests(spark, base), root + "/accepted", root + "/quarantine")
+    accepted = spark.read.parquet(root + "/accepted").select(
+        "request_id", "tool", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("error"))
+    rejected = spark.read.parquet(root + "/quarantine").select(
+        "request_id", "tool", F.lit(False).alias("accepted"), "error")
+    return accepted.unionByName(rejected)
 
 
 def run_route_modes(spark, base):

@@ -228,7 +228,16 @@ def _requests(spark, base):
 
 
 def run_ingest_crawl_outputs(spark, base):
-    return ingest_crawl_outputs(_outputs(spark, base))
+    """Write readable results keyed by request_id and quarantine the rest; return both."""
+    from ..session import scratch_dir
+    root = scratch_dir(spark, "ingest_crawl_outputs")
+    write_ingested(ingest_crawl_outputs(_outputs(spark, base)), root + "/results", root + "/quarantine")
+    ok = spark.read.parquet(root + "/results").select(
+        "path", "request_id", "source", "json", F.lit(None).cast("string").alias("error"))
+    bad = spark.read.parquet(root + "/quarantine").select(
+        "path", "request_id", F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("json"),
+        "error")
+    return ok.unionByName(bad)
 
 
 def run_normalize_results(spark, base):

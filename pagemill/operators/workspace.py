@@ -245,13 +245,35 @@ def run_get_page_previews(spark, base):
                              _t(spark, base, tables.WS_BLOCKS))
 
 
+def write_appends(requests: DataFrame, pages: DataFrame, blocks: DataFrame, root: str) -> None:
+    """Append the new paragraph blocks to ``root/blocks`` and rejected requests to ``root/quarantine``.
+
+    Rejections are written first and blocks last, each as one append.
+    """
+    append_requests(requests, pages).filter(F.col("error").isNotNull()) \
+        .select("request_id", "page_id", "error").write.mode("append").parquet(root + "/quarantine")
+    new = append_text_blocks(requests, pages, blocks)
+    new.select("ws_page_id", "pos", F.lit("paragraph").alias("type"), "text", F.lit(None).cast("string").alias("icon"),
+               F.lit(None).cast("string").alias("language"), "request_id", "appended") \
+        .write.mode("append").parquet(root + "/blocks")
+
+
 def run_append_text_blocks(spark, base):
-    return append_text_blocks(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.WS_PAGES),
-                              _t(spark, base, tables.WS_BLOCKS))
+    from ..session import scratch_dir
+    root = scratch_dir(spark, "append_text_blocks")
+    write_appends(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.WS_PAGES),
+                  _t(spark, base, tables.WS_BLOCKS), root)
+    return spark.read.parquet(root + "/blocks").select("request_id", "ws_page_id", "pos", "text", "appended")
 
 
 def run_text_to_pages(spark, base):
-    return text_to_pages(_t(spark, base, tables.REQUESTS))
+    """Write a page per accepted create-page request with its paragraph blocks; return the written blocks."""
+    from ..session import scratch_dir
+    from ..streaming import text_pages
+    root = scratch_dir(spark, "text_to_pages")
+    requests = _t(spark, base, tables.REQUESTS).filter(F.col("tool") == "create_page")
+    text_pages.write_batch(requests, text_pages.WorkspaceStore(spark, root + "/workspace"), root + "/quarantine")
+    return text_pages.written_blocks(spark, root)
 
 
 # Reference SQL (DuckDB, one view per stored table) stating what the jobs
