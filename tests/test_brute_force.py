@@ -350,3 +350,45 @@ def test_table_queries_and_fill_rates(spark, folder):
              for r in collect(dbtables.property_fill_rates(tables.read(spark, folder, tables.DB_SCHEMAS),
                                                           tables.read(spark, folder, tables.DB_ROWS)))}
     assert got_f == want_f
+
+
+def test_deep_rows_fill_mapped_columns(spark, folder):
+    schema = defaultdict(dict)
+    for s in rows(folder, tables.DB_SCHEMAS):
+        schema[s["database_id"]][s["prop_pos"]] = (s["prop_name"], s["prop_kind"])
+    mapping = {}
+    for d, props in schema.items():
+        ordered = [props[k] for k in sorted(props)]
+        title = next((n for n, k in ordered if k == "title"), "Name")
+        url = next((n for n, k in ordered if k == "url"), None)
+        summ = next((n for n, k in ordered if k == "rich_text" and re.search("summary|desc|note", n.lower())), None)
+        mapping[d] = (title, url, summ)
+    latest = {}
+    for o in rows(folder, tables.OUTPUTS):
+        cur = latest.get(o["request_id"])
+        if cur is None or (o["modified_at"], o["path"]) > (cur["modified_at"], cur["path"]):
+            latest[o["request_id"]] = o
+    want, seen = set(), set()
+    for r in rows(folder, tables.REQUESTS):
+        rid = r["request_id"]
+        if (r["tool"] != "scrape_to_table" or not r["url"] or not r["database_id"] or r["mode"] == "quick"
+                or rid in seen or r["database_id"] not in mapping):
+            continue
+        seen.add(rid)
+        doc = jsontext.loads_lenient(latest[rid]["content"]) if rid in latest else None
+        if doc is None:
+            continue
+        d = doc if isinstance(doc, dict) else {}
+        title_col, url_col, summ_col = mapping[r["database_id"]]
+        t = d.get("title")
+        want.add((rid, r["database_id"], title_col, ((t if isinstance(t, str) and t else None) or r["url"])[:2000]))
+        if url_col:
+            want.add((rid, r["database_id"], url_col, r["url"]))
+        s = d.get("summary")
+        if summ_col and isinstance(s, str) and s:
+            want.add((rid, r["database_id"], summ_col, s[:2000]))
+    got = {(r["request_id"], r["database_id"], r["column"], r["value"])
+           for r in collect(deep.deep_rows_to_tables(tables.read(spark, folder, tables.REQUESTS),
+                                                     tables.read(spark, folder, tables.OUTPUTS),
+                                                     tables.read(spark, folder, tables.DB_SCHEMAS)))}
+    assert got == want
