@@ -415,6 +415,24 @@ def property_value(c) -> Column:
     return _property_udf()(F.col(c) if isinstance(c, str) else c)
 
 
+@functools.lru_cache(maxsize=None)
+def _property_map_udf():
+    arrow_type = pa.map_(pa.string(), pa.string())
+
+    def props(maps: pa.Array) -> pa.Array:
+        out = []
+        for m in maps.to_pylist():
+            out.append(None if m is None else [(k, _property_record(v)["value"]) for k, v in m])
+        return pa.array(out, type=arrow_type)
+
+    return F.arrow_udf(props, T.MapType(T.StringType(), T.StringType())).asNondeterministic()
+
+
+def property_values(c) -> Column:
+    """A row's ``properties`` map with every property flattened as ``property_value`` does."""
+    return _property_map_udf()(F.col(c) if isinstance(c, str) else c)
+
+
 # ---------------------------------------------------------------- shingles and MinHash
 
 SHINGLES = T.StructType([T.StructField("sh", T.ArrayType(T.LongType())), T.StructField("mh", T.ArrayType(T.LongType()))])

@@ -64,18 +64,20 @@ def select_option_counts(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"))
 
 
-def filter_table_rows(rows: DataFrame, predicate: Column | str | None = None) -> DataFrame:
-    """Rows of workspace tables that satisfy ``predicate``, properties flattened to text.
-
-    The predicate is a Spark Column or SQL expression over the row columns
-    (row_id, database_id, url, created_at) and ``props``, a map from property
-    name to flattened text; it reaches the Parquet scan where it only
-    touches stored columns.  One output row per matching row and property.
+def filter_table_rows(rows: DataFrame, predicate: Column | str | None = None,
+                      stored_predicate: Column | str | None = None) -> DataFrame:
+    """Rows of workspace tables that satisfy the filters, properties flattened to text.
+
+    ``stored_predicate`` is a Spark Column or SQL expression over the stored
+    row columns (row_id, database_id, url, created_at); it is applied before
+    anything else, so it reaches the Parquet scan.  ``predicate`` may also
+    use ``props``, a map from property name to flattened text, and is
+    applied after flattening.  Properties are flattened within each row, so
+    the job needs no shuffle.  One output row per matching row and property.
     """
-    flat = flatten_properties(rows)
-    props = flat.groupBy("row_id").agg(F.map_from_entries(F.collect_list(F.struct("prop_name", "value"))).alias("props"))
-    base = rows.select("row_id", "database_id", "url", "created_at")
-    wide = base.join(props, "row_id", "left")
+    if stored_predicate is not None:
+        rows = rows.filter(stored_predicate)
+    wide = rows.select("row_id", "database_id", "url", "created_at", udfs.property_values("properties").alias("props"))
     if predicate is not None:
         wide = wide.filter(predicate)
     return wide.select("row_id", "database_id", "url", "created_at", F.explode_outer("props").alias("prop_name", "value"))
@@ -130,9 +132,9 @@ def run_select_option_counts(spark, base):
 
 def run_filter_table_rows(spark, base):
     """Rows created in April 2026 or later whose title-like property is filled."""
-    pred = (F.col("created_at") >= F.lit("2026-04-01 00:00:00").cast("timestamp")) & \
-        (F.coalesce(F.col("props")["Name"], F.col("props")["Title"], F.col("props")["Headline"], F.lit("")) != "")
-    return filter_table_rows(tables.read(spark, base, tables.DB_ROWS), pred)
+    recent = F.col("created_at") >= F.lit("2026-04-01 00:00:00").cast("timestamp")
+    titled = F.coalesce(F.col("props")["Name"], F.col("props")["Title"], F.col("props")["Headline"], F.lit("")) != ""
+    return filter_table_rows(tables.read(spark, base, tables.DB_ROWS), titled, stored_predicate=recent)
 
 
 def run_query_table_rows(spark, base):
