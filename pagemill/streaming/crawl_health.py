@@ -1,11 +1,15 @@
 """Hourly crawl health per host, kept current while snapshots stream in.
 
-Tumbling one-hour event-time windows on ``fetched_at`` per host.  No rows
-may be dropped for lateness, so the aggregation runs without a watermark:
-its state is one small row per (host, hour), bounded by hosts x hours
-rather than by rows.  Each micro-batch's updated rows are appended to an
-update log tagged with the batch id; the table view keeps the newest update
-per key.  The checkpoint makes a restart continue with the same counts.
+Tumbling one-hour event-time windows on ``fetched_at`` per host.  No row may
+be dropped for lateness, so there is no watermark; instead of keeping every
+(host, hour) count in the stream's state store for ever, each micro-batch
+counts its own rows per (host, hour) -- a partial aggregation -- and writes
+those partial counts into a folder named by its batch id.  A replayed batch
+overwrites its own folder, so a restart after a stop neither loses nor
+repeats counts; the checkpoint records which files each batch read.  The
+table view sums the partial counts per (host, hour), so a late row simply
+adds to its hour.  Old batch folders can be compacted into one by summing
+them, without stopping the stream.
 """
 
 from __future__ import annotations
@@ -20,10 +24,14 @@ from ..sources.current_pages import _exists
 KEY = ["host", "window_start"]
 
 
-def health_updates(stream: DataFrame) -> DataFrame:
-    return stream.groupBy("host", F.window("fetched_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_fetches"), F.count(F.when(C.ok_status("http_status"), 1)).alias("n_ok")) \
-        .select("host", F.col("w.start").alias("window_start"), "n_fetches", "n_ok")
+def health_counts(rows: DataFrame) -> DataFrame:
+    """Fetch and success counts per host and UTC hour of ``fetched_at``."""
+    return rows.groupBy("host", F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_fetches"), F.count(F.when(C.ok_status("http_status"), 1)).alias("n_ok"))
+
+
+def write_batch(batch: DataFrame, batch_id: int, sink_path: str) -> None:
+    health_counts(batch).write.mode("overwrite").parquet("%s/batch_id=%d" % (sink_path, batch_id))
 
 
 def start(spark: SparkSession, base: str, sink_path: str, checkpoint: str, once: bool = True,
@@ -31,23 +39,18 @@ def start(spark: SparkSession, base: str, sink_path: str, checkpoint: str, once:
     """Start the streaming job over the snapshot files arriving in ``base``."""
     stream = tables.read_stream(spark, base, tables.SNAPSHOTS, files_per_batch) \
         .select("host", "fetched_at", "http_status")
-
-    def write(batch: DataFrame, batch_id: int):
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink_path)
-
-    writer = health_updates(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(write)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, sink_path))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The table view: the newest update of every (host, window_start)."""
+    """The table view: partial counts summed per (host, window_start)."""
     if not _exists(spark, sink_path):
         return spark.createDataFrame([], "host string, window_start timestamp, n_fetches bigint, n_ok bigint")
     log = spark.read.parquet(sink_path)
-    latest = log.groupBy(*KEY).agg(F.max_by(F.struct("n_fetches", "n_ok"), "batch_id").alias("v"))
-    return latest.select(*KEY, "v.n_fetches", "v.n_ok")
+    return log.groupBy(*KEY).agg(F.sum("n_fetches").alias("n_fetches"), F.sum("n_ok").alias("n_ok"))
 
 
 def run_stream_crawl_health(spark, base):

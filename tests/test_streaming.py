@@ -87,9 +87,12 @@ def test_deep_receipts_stream_equals_batch_job(spark, sf_small, scratch):
 def test_crawl_health_stream_counts_late_rows(spark, sf_small, scratch):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
-    _split(sf_small, tables.SNAPSHOTS, src, 3, "snap_id")
+    paths = _split(sf_small, tables.SNAPSHOTS, src, 3, "snap_id")
+    _hold(paths[2:], os.path.join(scratch, "later"))
     root = os.path.join(scratch, "state")
     crawl_health.start(spark, src, root + "/sink", root + "/checkpoint").awaitTermination()
+    _release(os.path.join(scratch, "later"), src)
+    crawl_health.start(spark, src, root + "/sink", root + "/checkpoint").awaitTermination()
     s = tables.read(spark, sf_small, tables.SNAPSHOTS)
     want = s.groupBy("host", F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_fetches"),
