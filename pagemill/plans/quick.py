@@ -184,14 +184,9 @@ def quick_scrape_to_pages(requests: DataFrame, snaps: DataFrame, model_replies:
     return receipts.unionByName(invalid.select("request_id", *[v.alias(k) for k, v in empty.items()], "error"))
 
 
-def scrape_to_table_rows(requests: DataFrame, snaps: DataFrame, model_replies: DataFrame, outputs: DataFrame,
-                         schemas: DataFrame) -> DataFrame:
-    """One row per table-scrape request and filled column, by the quick or deep route.
-
-    Deep requests take their crawler output file; quick ones the model or
-    free-extractor result.  Both routes are unioned before the column
-    mapping, which is read once per table from its declared schema.
-    """
+def _table_cells(requests: DataFrame, snaps: DataFrame, model_replies: DataFrame, outputs: DataFrame,
+                 schemas: DataFrame) -> DataFrame:
+    """Table-scrape requests by route, with their parsed result ``r`` and the ``cells`` they fill."""
     reqs = R.distinct_requests(requests.filter(
         (F.col("tool") == "scrape_to_table") & C.non_empty("url") & C.non_empty("database_id")))
     quick_mode = F.col("mode").eqNullSafe(F.lit("quick"))
@@ -210,10 +205,40 @@ def scrape_to_table_rows(requests: DataFrame, snaps: DataFrame, model_replies: D
         F.struct(F.col("url_column").alias("column"), F.col("url").alias("value")),
         F.struct(F.col("summary_column").alias("column"), F.when(summary_ok, C.cut(r["summary"], deep.TITLE_LIMIT)).alias("value")))
     cells = F.filter(cells, lambda c: c["column"].isNotNull() & c["value"].isNotNull())
-    return df.select("request_id", "database_id", "route", F.explode(cells).alias("c")).select(
+    return df.select("request_id", "database_id", "route", "url", "query", "r", cells.alias("cells"))
+
+
+def scrape_to_table_rows(requests: DataFrame, snaps: DataFrame, model_replies: DataFrame, outputs: DataFrame,
+                         schemas: DataFrame) -> DataFrame:
+    """One row per table-scrape request and filled column, by the quick or deep route.
+
+    Deep requests take their crawler output file; quick ones the model or
+    free-extractor result.  Both routes are unioned before the column
+    mapping, which is read once per table from its declared schema.
+    """
+    df = _table_cells(requests, snaps, model_replies, outputs, schemas)
+    return df.select("request_id", "database_id", "route", F.explode("cells").alias("c")).select(
         "request_id", "database_id", "route", F.col("c.column").alias("column"), F.col("c.value").alias("value"))
 
 
+def write_table_rows(requests: DataFrame, snaps: DataFrame, model_replies: DataFrame, outputs: DataFrame,
+                     schemas: DataFrame, root: str) -> None:
+    """Append one row per table-scrape request (filled columns as a map) and its body blocks.
+
+    Blocks are written first and rows last, so a row is only visible with
+    its body; rows are appended, never upserted.
+    """
+    df = _table_cells(requests, snaps, model_replies, outputs, schemas) \
+        .withColumn("ws_page_id", page_id(F.col("request_id"))).cache()
+    df.select("ws_page_id", F.posexplode(results.all_blocks(F.col("r"), F.col("url"), F.col("query"))).alias("pos", "b")) \
+        .select("ws_page_id", "pos", "b.type", "b.text", "b.icon", "b.language") \
+        .write.mode("append").parquet(root + "/blocks")
+    df.select("ws_page_id", "request_id", "database_id", "route",
+              F.map_from_entries(F.transform("cells", lambda c: F.struct(c["column"], c["value"]))).alias("properties")) \
+        .write.mode("append").parquet(root + "/rows")
+    df.unpersist()
+
+
 def _t(spark, base, name):
     return tables.read(spark, base, name)
 
@@ -227,11 +252,19 @@ def run_run_extractor(spark, base):
 
 
 def run_quick_scrape_to_pages(spark, base):
+    """Write each accepted request's page and blocks to a workspace store; return the receipts."""
+    from ..session import scratch_dir
+    store = WorkspaceStore(spark, scratch_dir(spark, "quick_scrape_to_pages"))
     return quick_scrape_to_pages(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.SNAPSHOTS),
-                                 _t(spark, base, tables.REPLIES))
+                                 _t(spark, base, tables.REPLIES), store)
 
 
 def run_scrape_to_table_rows(spark, base):
-    return scrape_to_table_rows(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.SNAPSHOTS),
-                                _t(spark, base, tables.REPLIES), _t(spark, base, tables.OUTPUTS),
-                                _t(spark, base, tables.DB_SCHEMAS))
+    """Append the rows and their bodies under the checkpoint folder; return the filled cells as written."""
+    from ..session import scratch_dir
+    root = scratch_dir(spark, "scrape_to_table_rows")
+    write_table_rows(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.SNAPSHOTS),
+                     _t(spark, base, tables.REPLIES), _t(spark, base, tables.OUTPUTS),
+                     _t(spark, base, tables.DB_SCHEMAS), root)
+    rows = spark.read.parquet(root + "/rows")
+    return rows.select("request_id", "database_id", "route", F.explode("properties").alias("column", "value"))
