@@ -8,6 +8,8 @@ JSON object.  Each property is flattened once per row by a small Arrow UDF
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,7 +134,7 @@ def run_select_option_counts(spark, base):
 
 def run_filter_table_rows(spark, base):
     """Rows created in April 2026 or later whose title-like property is filled."""
-    recent = F.col("created_at") >= F.lit("2026-04-01 00:00:00").cast("timestamp")
+    recent = F.col("created_at") >= F.lit(dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc))
     titled = F.coalesce(F.col("props")["Name"], F.col("props")["Title"], F.col("props")["Headline"], F.lit("")) != ""
     return filter_table_rows(tables.read(spark, base, tables.DB_ROWS), titled, stored_predicate=recent)
 

@@ -399,15 +399,16 @@ def test_filtered_rows_match_a_python_filter(spark, folder):
 
     from pyspark.sql import functions as F
 
-    start = dt.datetime(2026, 4, 1)
+    start = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
     want = Counter()
     for r in rows(folder, tables.DB_ROWS):
         flat = {k: _flat(v)[1] for k, v in r["properties"]}
         title = next((flat[k] for k in ("Name", "Title", "Headline") if flat.get(k) is not None), "")
-        if r["created_at"].replace(tzinfo=None) >= start and title != "":
+        created = r["created_at"] if r["created_at"].tzinfo else r["created_at"].replace(tzinfo=dt.timezone.utc)
+        if created >= start and title != "":
             for k, v in flat.items():
                 want[(r["row_id"], k, v)] += 1
-    recent = F.col("created_at") >= F.lit("2026-04-01 00:00:00").cast("timestamp")
+    recent = F.col("created_at") >= F.lit(dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc))
     titled = F.coalesce(F.col("props")["Name"], F.col("props")["Title"], F.col("props")["Headline"], F.lit("")) != ""
     df = dbtables.filter_table_rows(tables.read(spark, folder, tables.DB_ROWS), titled, stored_predicate=recent)
     assert "created_at" in df._jdf.queryExecution().executedPlan().toString().split("FileScan")[1].split("Format")[0]
