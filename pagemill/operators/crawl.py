@@ -68,7 +68,8 @@ def host_link_graph(snaps: DataFrame) -> DataFrame:
 
 
 def broken_link_report(snaps: DataFrame) -> DataFrame:
-    cur = current(snaps).cache()
+    # Both branches read the same window's shuffle, which Spark reuses.
+    cur = current(snaps)
     ok = cur.filter(C.ok_status("http_status"))
     failed = cur.filter(~C.ok_status("http_status") | F.col("http_status").isNull()) \
         .select(F.col("url_key").alias("target_key"), F.col("http_status").alias("target_status"))

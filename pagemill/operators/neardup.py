@@ -35,9 +35,14 @@ def near_duplicate_pages(snaps: DataFrame, threshold: float = THRESHOLD, bands:
     texts = crawl.full_text(crawl.current_ok(snaps))
     sig = texts.select("url_key", udfs.shingle_minhash(F.lower(F.col("text")), SHINGLE, bands * rows).alias("s")) \
         .filter(F.col("s").isNotNull()).select("url_key", F.col("s.sh").alias("sh"), F.col("s.mh").alias("mh"))
-    sig = sig.withColumn("set_id", F.xxhash64("sh")).cache()
+    # Signatures are written once to the checkpoint folder: every later step
+    # reads them from there instead of parsing and hashing the pages again.
+    from ..session import scratch_dir
+    spark = snaps.sparkSession
+    spark.sparkContext.setCheckpointDir(scratch_dir(spark, "near_duplicate_pages"))
+    sig = sig.withColumn("set_id", F.xxhash64("sh")).checkpoint()
     groups = sig.groupBy("set_id").agg(F.min("url_key").alias("rep"), F.first("sh").alias("sh"),
-                                       F.first("mh").alias("mh")).cache()
+                                       F.first("mh").alias("mh"))
     members = sig.select("set_id", "url_key")
     band_rows = groups.select("set_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                                                  lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows))))

@@ -54,15 +54,20 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def split_requests(requests: DataFrame):
     """(accepted requests with all fields, rejected requests with their message)."""
-    df = distinct_requests(requests).withColumn("error", request_error()).cache()
+    df = distinct_requests(requests).withColumn("error", request_error())
     return df.filter(F.col("error").isNull()).drop("error"), df.filter(F.col("error").isNotNull())
 
 
 def write_validated(requests: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Keep accepted requests for the tool jobs and quarantine the rejected ones."""
-    accepted, rejected = split_requests(requests)
-    rejected.write.mode("append").parquet(quarantine_path)
-    accepted.write.mode("append").parquet(accepted_path)
+    """Keep accepted requests for the tool jobs and quarantine the rejected ones.
+
+    The de-duplicated requests are kept in memory for the two writes and
+    released afterwards.
+    """
+    df = distinct_requests(requests).withColumn("error", request_error()).cache()
+    df.filter(F.col("error").isNotNull()).write.mode("append").parquet(quarantine_path)
+    df.filter(F.col("error").isNull()).drop("error").write.mode("append").parquet(accepted_path)
+    df.unpersist()
 
 
 def route_modes(requests: DataFrame) -> DataFrame:

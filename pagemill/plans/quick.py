@@ -181,7 +181,12 @@ def quick_scrape_to_pages(requests: DataFrame, snaps: DataFrame, model_replies:
         store.write(page_rows, blocks)
     receipts = out.select(*QUICK_RECEIPT)
     empty = {c: F.lit(None).cast(receipts.schema[c].dataType) for c in QUICK_RECEIPT if c not in ("request_id", "error")}
-    return receipts.unionByName(invalid.select("request_id", *[v.alias(k) for k, v in empty.items()], "error"))
+    receipts = receipts.unionByName(invalid.select("request_id", *[v.alias(k) for k, v in empty.items()], "error"))
+    if store is not None:
+        written = store.write_receipts(receipts)
+        out.unpersist()
+        return written
+    return receipts
 
 
 def _table_cells(requests: DataFrame, snaps: DataFrame, model_replies: DataFrame, outputs: DataFrame,

@@ -50,6 +50,12 @@ class WorkspaceStore:
         blocks = self.spark.read.parquet(self.blocks_path)
         return blocks.join(pages.select("ws_page_id", "batch_id"), ["ws_page_id", "batch_id"], "left_semi")
 
+    def write_receipts(self, receipts: DataFrame) -> DataFrame:
+        """Append one run's receipts to ``receipts/`` and return that run's rows as written."""
+        batch = uuid.uuid4().hex
+        receipts.withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(self.root + "/receipts")
+        return self.spark.read.parquet(self.root + "/receipts").filter(F.col("batch_id") == batch).drop("batch_id")
+
     def write(self, pages: DataFrame, blocks: DataFrame) -> str:
         """Append new pages and their blocks; return the batch id."""
         batch = uuid.uuid4().hex
