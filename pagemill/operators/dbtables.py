@@ -163,3 +163,35 @@ SELECT database_id, prop_name, json_extract_string(v, '$.select.name') AS option
 FROM j WHERE json_extract_string(v, '$.type') = 'select'
 GROUP BY 1, 2, 3
 """
+
+PROPERTY_FILL_RATES_SQL = r"""
+WITH e AS (SELECT database_id, unnest(map_entries(properties)) AS e FROM db_rows),
+p AS (SELECT database_id, e.key AS prop_name, e.value AS v FROM e),
+k AS (SELECT database_id, prop_name, v,
+             CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN json_extract_string(v, '$.type') END AS kind
+      FROM p),
+val AS (SELECT database_id, prop_name,
+  CASE
+    WHEN kind IS NULL THEN NULL
+    WHEN kind = 'title' THEN
+      CASE WHEN json_type(v, '$.title') = 'NULL' THEN NULL
+           ELSE coalesce(array_to_string(list_transform(json_extract_string(v, '$.title[*].plain_text'),
+                                                        lambda x: coalesce(x, '')), ''), '') END
+    WHEN kind = 'rich_text' THEN
+      CASE WHEN json_type(v, '$.rich_text') = 'NULL' THEN NULL
+           ELSE coalesce(array_to_string(list_transform(json_extract_string(v, '$.rich_text[*].plain_text'),
+                                                        lambda x: coalesce(x, '')), ''), '') END
+    WHEN kind = 'url' THEN json_extract_string(v, '$.url')
+    WHEN kind = 'number' THEN json_extract_string(v, '$.number')
+    WHEN kind = 'select' THEN json_extract_string(v, '$.select.name')
+    WHEN kind = 'date' THEN json_extract_string(v, '$.date.start')
+    ELSE v END AS value
+  FROM k),
+filled AS (SELECT database_id, prop_name, count(*) AS n_filled FROM val
+           WHERE value IS NOT NULL AND value <> '' GROUP BY 1, 2),
+n AS (SELECT database_id, count(*) AS n_rows FROM db_rows GROUP BY 1),
+d AS (SELECT DISTINCT database_id, prop_name FROM db_schemas)
+SELECT d.database_id, d.prop_name, coalesce(n.n_rows, 0) AS n_rows, coalesce(f.n_filled, 0) AS n_filled,
+       CASE WHEN coalesce(n.n_rows, 0) > 0 THEN coalesce(f.n_filled, 0) / n.n_rows END AS fill_rate
+FROM d LEFT JOIN n USING (database_id) LEFT JOIN filled f USING (database_id, prop_name)
+"""

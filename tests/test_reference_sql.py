@@ -27,6 +27,7 @@ CASES = {
     "route_failures": (replies.run_route_failures, replies.ROUTE_FAILURES_SQL),
     "column_mapping": (dbtables.run_column_mapping, dbtables.COLUMN_MAPPING_SQL),
     "select_option_counts": (dbtables.run_select_option_counts, dbtables.SELECT_OPTION_COUNTS_SQL),
+    "property_fill_rates": (dbtables.run_property_fill_rates, dbtables.PROPERTY_FILL_RATES_SQL),
 }
 
 
