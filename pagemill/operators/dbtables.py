@@ -167,12 +167,12 @@ GROUP BY 1, 2, 3
 PROPERTY_FILL_RATES_SQL = r"""
 WITH e AS (SELECT database_id, unnest(map_entries(properties)) AS e FROM db_rows),
 p AS (SELECT database_id, e.key AS prop_name, e.value AS v FROM e),
-k AS (SELECT database_id, prop_name, v,
+k AS (SELECT database_id, prop_name, v, coalesce(json_valid(v) AND json_type(v) = 'OBJECT', false) AS is_object,
              CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN json_extract_string(v, '$.type') END AS kind
       FROM p),
 val AS (SELECT database_id, prop_name,
   CASE
-    WHEN kind IS NULL THEN NULL
+    WHEN NOT is_object THEN NULL
     WHEN kind = 'title' THEN
       CASE WHEN json_type(v, '$.title') = 'NULL' THEN NULL
            ELSE coalesce(array_to_string(list_transform(json_extract_string(v, '$.title[*].plain_text'),
@@ -195,3 +195,44 @@ SELECT d.database_id, d.prop_name, coalesce(n.n_rows, 0) AS n_rows, coalesce(f.n
        CASE WHEN coalesce(n.n_rows, 0) > 0 THEN coalesce(f.n_filled, 0) / n.n_rows END AS fill_rate
 FROM d LEFT JOIN n USING (database_id) LEFT JOIN filled f USING (database_id, prop_name)
 """
+
+FLATTEN_PROPERTIES_SQL = r"""
+WITH e AS (SELECT row_id, database_id, unnest(map_entries(properties)) AS e FROM db_rows),
+k AS (SELECT row_id, database_id, e.key AS prop_name, e.value AS v,
+             coalesce(json_valid(e.value) AND json_type(e.value) = 'OBJECT', false) AS is_object,
+             CASE WHEN json_valid(e.value) AND json_type(e.value) = 'OBJECT'
+                  THEN json_extract_string(e.value, '$.type') END AS kind
+      FROM e)
+SELECT row_id, database_id, prop_name, kind,
+  CASE
+    WHEN NOT is_object THEN NULL
+    WHEN kind = 'title' THEN
+      CASE WHEN json_type(v, '$.title') = 'NULL' THEN NULL
+           ELSE coalesce(array_to_string(list_transform(json_extract_string(v, '$.title[*].plain_text'),
+                                                        lambda x: coalesce(x, '')), ''), '') END
+    WHEN kind = 'rich_text' THEN
+      CASE WHEN json_type(v, '$.rich_text') = 'NULL' THEN NULL
+           ELSE coalesce(array_to_string(list_transform(json_extract_string(v, '$.rich_text[*].plain_text'),
+                                                        lambda x: coalesce(x, '')), ''), '') END
+    WHEN kind = 'url' THEN json_extract_string(v, '$.url')
+    WHEN kind = 'number' THEN json_extract_string(v, '$.number')
+    WHEN kind = 'select' THEN json_extract_string(v, '$.select.name')
+    WHEN kind = 'date' THEN json_extract_string(v, '$.date.start')
+    ELSE CAST(json(v) AS VARCHAR) END AS value
+FROM k
+"""
+
+QUERY_TABLE_ROWS_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, database_id, page_size FROM scrape_requests
+           WHERE tool = 'query_table' AND coalesce(database_id, '') <> ''),
+lim AS (SELECT request_id, database_id,
+               CASE WHEN page_size IS NULL OR page_size = 0 THEN 20 WHEN page_size < 0 THEN 0
+                    ELSE least(page_size, 100) END AS n FROM r),
+ranked AS (SELECT row_id, database_id, url, row_number() OVER (PARTITION BY database_id ORDER BY row_id) AS rn
+           FROM db_rows),
+picked AS (SELECT l.request_id, k.row_id, k.url AS row_url, count(*) OVER (PARTITION BY l.request_id) AS n_rows
+           FROM lim l JOIN ranked k ON k.database_id = l.database_id AND k.rn <= l.n),
+flat AS (""" + FLATTEN_PROPERTIES_SQL + r""")
+SELECT p.request_id, p.row_id, p.row_url, f.prop_name, f.value, CAST(p.n_rows AS INTEGER) AS n_rows
+FROM picked p JOIN flat f ON f.row_id = p.row_id
+"""

@@ -28,6 +28,8 @@ CASES = {
     "column_mapping": (dbtables.run_column_mapping, dbtables.COLUMN_MAPPING_SQL),
     "select_option_counts": (dbtables.run_select_option_counts, dbtables.SELECT_OPTION_COUNTS_SQL),
     "property_fill_rates": (dbtables.run_property_fill_rates, dbtables.PROPERTY_FILL_RATES_SQL),
+    "flatten_properties": (dbtables.run_flatten_properties, dbtables.FLATTEN_PROPERTIES_SQL),
+    "query_table_rows": (dbtables.run_query_table_rows, dbtables.QUERY_TABLE_ROWS_SQL),
 }
 
 
