@@ -118,3 +118,16 @@ SELECT request_id, attempt,
             ELSE 'Extractor HTTP ' || CAST(http_status AS VARCHAR) END AS error
 FROM c
 """
+
+REPLY_TEXTS_SQL = r"""
+SELECT request_id, attempt,
+  regexp_replace(coalesce(
+    CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+              AND json_type(body, '$.content') = 'ARRAY'
+         THEN array_to_string(list_transform(json_extract(body, '$.content[*]'),
+              lambda c: CASE WHEN json_type(c, '$.text') = 'VARCHAR' THEN json_extract_string(c, '$.text') ELSE '' END),
+              '') END, ''),
+    '^[\t\n\x{0B}\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x{0B}\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$',
+    '', 'g') AS text
+FROM model_replies
+"""

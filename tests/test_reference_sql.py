@@ -25,6 +25,7 @@ CASES = {
     "workspace_tree": (workspace.run_workspace_tree, workspace.WORKSPACE_TREE_SQL),
     "reply_outcomes_daily": (replies.run_reply_outcomes_daily, replies.REPLY_OUTCOMES_DAILY_SQL),
     "route_failures": (replies.run_route_failures, replies.ROUTE_FAILURES_SQL),
+    "reply_texts": (replies.run_reply_texts, replies.REPLY_TEXTS_SQL),
     "column_mapping": (dbtables.run_column_mapping, dbtables.COLUMN_MAPPING_SQL),
     "select_option_counts": (dbtables.run_select_option_counts, dbtables.SELECT_OPTION_COUNTS_SQL),
     "property_fill_rates": (dbtables.run_property_fill_rates, dbtables.PROPERTY_FILL_RATES_SQL),
