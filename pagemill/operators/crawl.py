@@ -48,7 +48,7 @@ def serialized_host(href) -> "F.Column":
 
 def page_link_rows(cur: DataFrame, limit: int = pages.DIGEST_LINK_LIMIT) -> DataFrame:
     """url_key, host, pos, href, resolved for the first ``limit`` links outside noise."""
-    df = tables.spread(cur.select("url_key", "url", "host", "html"))
+    df = cur.select("url_key", "url", "host", "html")
     df = df.select("url_key", "host", udfs.scan_page("url", "html", ["links"]).alias("p"))
     return df.select("url_key", "host", F.posexplode(pages._clean_links(F.col("p.links"), limit, True)).alias("pos", "l")) \
         .select("url_key", "host", "pos", "l.href", "l.resolved")
@@ -103,7 +103,7 @@ def crawl_health_by_host(snaps: DataFrame) -> DataFrame:
 
 def full_text(cur: DataFrame, key: str = "url_key") -> DataFrame:
     """key, host and the whole normalized body text (no cut) of each page."""
-    df = tables.spread(cur.select(key, "url", "host", "html"))
+    df = cur.select(key, "url", "host", "html")
     df = df.select(key, "host", udfs.scan_page("url", "html", ["body_text"]).alias("p"))
     return df.select(key, "host", C.normalize_space("p.body_text").alias("text"))
 
@@ -142,7 +142,7 @@ def snapshot_change_log(snaps: DataFrame) -> DataFrame:
 
 
 def image_alt_coverage(snaps: DataFrame) -> DataFrame:
-    cur = tables.spread(current_ok(snaps).select("url_key", "url", "host", "html"))
+    cur = current_ok(snaps).select("url_key", "url", "host", "html")
     df = cur.select("host", udfs.scan_page("url", "html", ["images"]).alias("p"))
     imgs = df.select("host", pages._clean_images(F.col("p.images"), pages.DIGEST_IMAGE_LIMIT).alias("imgs"))
     per_page = imgs.select("host", F.size("imgs").alias("n"),
@@ -177,7 +177,7 @@ def top_linked_hosts(snaps: DataFrame, k: int = 10) -> DataFrame:
 
 
 def page_languages(snaps: DataFrame) -> DataFrame:
-    cur = tables.spread(current_ok(snaps).select("url_key", "url", "host", "html"))
+    cur = current_ok(snaps).select("url_key", "url", "host", "html")
     df = cur.select("host", udfs.scan_page("url", "html", ["lang"]).alias("p"))
     lang = F.lower(C.js_trim("p.lang"))
     df = df.select("host", F.when(lang != "", lang).alias("lang"))

@@ -52,7 +52,7 @@ def prompt_column(url, query, digest):
 def build_prompts(requests: DataFrame, snaps: DataFrame) -> DataFrame:
     reqs = quick_requests(requests.filter(C.non_empty("url"))).select("request_id", "url", "query")
     df = matched_snapshots(reqs, snaps).filter(C.ok_status("http_status"))
-    df = tables.spread(df).select("request_id", "snap_id", "url", "query",
+    df = df.select("request_id", "snap_id", "url", "query",
                                   udfs.scan_page("snap_url", "html", pages.DIGEST_FIELDS).alias("p"))
     return df.select("request_id", "snap_id",
                      prompt_column(F.col("url"), F.col("query"), pages.digest_column(F.col("p"))).alias("prompt"))
@@ -108,7 +108,7 @@ def run_extractor(prompts: DataFrame, extractor: Callable[[pd.Series], pd.DataFr
             yield pd.DataFrame({"request_id": b["request_id"].values, "status": out["status"].astype("int32").values,
                                 "body": out["body"].values})
 
-    return tables.spread(prompts.select("request_id", "prompt")).mapInPandas(apply, EXTRACTOR_OUT)
+    return prompts.select("request_id", "prompt").mapInPandas(apply, EXTRACTOR_OUT)
 
 
 # ------------------------------------------------------------------ routing
@@ -127,7 +127,7 @@ def quick_results(reqs: DataFrame, snaps: DataFrame, model_replies: DataFrame) -
     use_model = (F.col("route") == "model") & F.col("result").isNotNull()
     # Only requests that fall back to the free extractor need their page parsed.
     page = F.when(~use_model | use_model.isNull(), F.col("html"))
-    df = tables.spread(df).withColumn("p", udfs.scan_page("snap_url", page, pages.ARTICLE_FIELDS))
+    df = df.withColumn("p", udfs.scan_page("snap_url", page, pages.ARTICLE_FIELDS))
     art = pages.article_columns(F.col("p"), F.col("url"))
     article_json = F.to_json(F.struct(art["success"].alias("success"), art["title"].alias("title"),
                                       art["extracted"].alias("extracted"), art["summary"].alias("summary"),

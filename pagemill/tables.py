@@ -44,21 +44,17 @@ def path(base: str, name: str) -> str:
     return base.rstrip("/") + "/" + name + ".parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work enough tasks.
+def spread(scan: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work on a table scan enough tasks.
 
     A table stored as one large row group scans as a single task; parsing it
     would then run on one core.  Such a scan is repartitioned across the
     cluster's cores.  A larger scan already has enough splits, and a
-    shuffle of all its HTML would cost more than it saves.  Input that
-    comes out of a shuffle is left alone: its partition count is set by
-    adaptive execution, which favours parallelism when coalescing, and
-    asking for it here would run the shuffle stages twice.
+    shuffle of all its HTML would cost more than it saves.  Pass only
+    scans: the partition count of data coming out of a shuffle is set by
+    adaptive execution, which favours parallelism when coalescing.
     """
-    plan = df._jdf.queryExecution().executedPlan()
-    if plan.nodeName().startswith("AdaptiveSparkPlan") or "Exchange" in plan.toString():
-        return df
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    want = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < want:
+        return scan.repartition(want)
+    return scan
