@@ -140,7 +140,11 @@ def run_filter_table_rows(spark, base):
 
 
 def run_query_table_rows(spark, base):
-    return query_table_rows(tables.read(spark, base, tables.REQUESTS), tables.read(spark, base, tables.DB_ROWS))
+    """Quarantine table queries without a table id; answer the others."""
+    from ..session import scratch_dir
+    requests = tables.read(spark, base, tables.REQUESTS)
+    rejected_table_queries(requests).write.mode("append").parquet(scratch_dir(spark, "query_table_rows") + "/quarantine")
+    return query_table_rows(requests, tables.read(spark, base, tables.DB_ROWS))
 
 
 # Reference SQL (DuckDB, one view per stored table) stating what the jobs

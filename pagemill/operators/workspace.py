@@ -241,8 +241,11 @@ def run_workspace_tree(spark, base):
 
 
 def run_get_page_previews(spark, base):
-    return get_page_previews(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.WS_PAGES),
-                             _t(spark, base, tables.WS_BLOCKS))
+    """Quarantine get-page requests without a page id; answer the others."""
+    from ..session import scratch_dir
+    requests = _t(spark, base, tables.REQUESTS)
+    rejected_get_pages(requests).write.mode("append").parquet(scratch_dir(spark, "get_page_previews") + "/quarantine")
+    return get_page_previews(requests, _t(spark, base, tables.WS_PAGES), _t(spark, base, tables.WS_BLOCKS))
 
 
 def write_appends(requests: DataFrame, pages: DataFrame, blocks: DataFrame, root: str) -> None:
