@@ -286,8 +286,6 @@ class _Scanner(_hp.HTMLParser):
             self._open_link(attrs)
             self.stack.append(("a", False))
             return
-        if tag == "image" and "src" in attrs:
-            pass
         self._push(tag)
 
     def _open_link(self, attrs):
