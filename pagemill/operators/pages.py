@@ -4,6 +4,9 @@ main content, digests and model-free article results.
 Every job parses each page once (``udfs.scan_page``) into a struct holding only
 the parts it needs; limits, noise filters, trimming and formatting are native
 expressions on that struct, so they run inside whole-stage code generation.
+Main content (article text without boilerplate) is chosen inside the scan
+from the block segments it records, because a per-segment rule written as
+nested array lambdas would be interpreted, and evaluated once per reference.
 Noise elements are script, style, noscript, iframe and svg.
 """
 
