@@ -19,21 +19,31 @@ from pyspark.sql import functions as F
 from .. import tables
 from ..functions import columns as C
 
-# (feature name, pattern counted in the lower-cased HTML)
-STRUCTURE = [
-    ("li", r"<li[\s>]"), ("ul", r"<ul[\s>]"), ("ol", r"<ol[\s>]"), ("pre", r"<pre[\s>]"), ("code", r"<code[\s>]"),
-    ("table", r"<table[\s>]"), ("th", r"<th[\s>]"), ("td", r"<td[\s>]"), ("post", r"class=\"[^\"]*post"),
-    ("user", r"class=\"[^\"]*user"), ("price", r"price"), ("p", r"<p[\s>]"), ("h2", r"<h2[\s>]"),
-    ("h3", r"<h3[\s>]"), ("a", r"<a[\s>]"), ("img", r"<img[\s>]"), ("article", r"<article[\s>]"),
-    ("main", r"<main[\s>]"), ("aside", r"<aside[\s>]"), ("form", r"<form[\s>]"), ("span", r"<span[\s>]"),
-]
-FEATURES = [name for name, _ in STRUCTURE] + ["length", "status"]
+# Elements counted as features, by tag name, in the lower-cased HTML.
+TAG_FEATURES = ["li", "ul", "ol", "pre", "code", "table", "th", "td", "p", "h2", "h3", "a", "img", "article",
+                "main", "aside", "form", "span"]
+# Other features: (feature name, pattern counted in the lower-cased HTML).
+TEXT_FEATURES = [("post", r"class=\"[^\"]*post"), ("user", r"class=\"[^\"]*user"), ("price", r"price")]
+FEATURES = TAG_FEATURES + [name for name, _ in TEXT_FEATURES] + ["length", "status"]
 
 
 def structure(snaps: DataFrame) -> DataFrame:
+    """Log-scaled structural counts of each snapshot's HTML.
+
+    All start tags of interest are found in one regular-expression pass
+    (an alternation of the tag names); their counts are then taken from
+    that array, so the HTML is scanned four times in all rather than once
+    per feature.
+    """
     html = F.lower(F.coalesce(F.col("html"), F.lit("")))
-    cols = [F.log1p(F.size(F.regexp_extract_all(html, F.lit(pat), 0))).alias(name) for name, pat in STRUCTURE]
-    cols.append(F.log1p(F.length(html)).alias("length"))
+    tags = F.regexp_extract_all(html, F.lit("<(" + "|".join(TAG_FEATURES) + r")[\s>]"), 1)
+    snaps = snaps.select("snap_id", "http_status", html.alias("h"), tags.alias("tags"))
+    def is_tag(name):
+        return lambda t: t == F.lit(name)
+
+    cols = [F.log1p(F.size(F.filter("tags", is_tag(name)))).alias(name) for name in TAG_FEATURES]
+    cols += [F.log1p(F.size(F.regexp_extract_all("h", F.lit(pat), 0))).alias(name) for name, pat in TEXT_FEATURES]
+    cols.append(F.log1p(F.length("h")).alias("length"))
     cols.append(F.coalesce(F.col("http_status"), F.lit(0)).cast("double").alias("status"))
     return snaps.select("snap_id", *cols)
 
