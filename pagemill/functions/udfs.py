@@ -449,7 +449,8 @@ def _minhash_udf(k: int, num_hashes: int, seed: int):
     arrow_type = _arrow_type(SHINGLES)
 
     def one(text):
-        words = text.split() if text else []
+        # The text is whitespace-normalized, so words are separated by single spaces.
+        words = [w for w in text.split(" ") if w] if text else []
         if len(words) < k:
             return None
         hashes = {xxhash.xxh64_intdigest(" ".join(words[i:i + k])) for i in range(len(words) - k + 1)}
