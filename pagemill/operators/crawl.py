@@ -31,6 +31,19 @@ def current(snaps: DataFrame) -> DataFrame:
     return keyed(snaps).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def current_for(snaps: DataFrame, keys: DataFrame) -> DataFrame:
+    """The current snapshot of each url_key that appears in ``keys``.
+
+    Snapshots of other URLs are dropped by a semi-join before the window,
+    so only snapshots of the asked-for URLs are sorted; when ``keys`` is
+    small, adaptive execution broadcasts it and the snapshots are not
+    shuffled for the semi-join at all.
+    """
+    asked = keyed(snaps).join(keys.select("url_key"), "url_key", "left_semi")
+    w = Window.partitionBy("url_key").orderBy(F.col("fetched_at").desc(), F.col("snap_id").desc())
+    return asked.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
 def current_ok(snaps: DataFrame) -> DataFrame:
     return current(snaps).filter(C.ok_status("http_status"))
 

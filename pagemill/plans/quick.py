@@ -39,7 +39,7 @@ def quick_requests(requests: DataFrame) -> DataFrame:
 def matched_snapshots(reqs: DataFrame, snaps: DataFrame) -> DataFrame:
     """Requests joined to the newest snapshot of their url_key (left join)."""
     keyed = reqs.withColumn("url_key", udfs.url_key("url"))
-    cur = crawl.current(snaps.select(*crawl.SNAPSHOT_COLUMNS)).select(
+    cur = crawl.current_for(snaps.select(*crawl.SNAPSHOT_COLUMNS), keyed).select(
         "url_key", "snap_id", F.col("url").alias("snap_url"), "http_status", "html")
     return keyed.join(cur, "url_key", "left")
 

@@ -1,9 +1,10 @@
 """Fetch pages for requests from the stored crawl instead of the network.
 
 A request's URL matches the snapshots with the same ``url_key``; the newest
-one (latest ``fetched_at``, then greatest ``snap_id``) answers it.  The
-current snapshots are already hash-partitioned by ``url_key`` after their
-window, so the join only shuffles the requests.
+one (latest ``fetched_at``, then greatest ``snap_id``) answers it.  Only
+snapshots of requested URLs enter the window (a semi-join on ``url_key``),
+and the current snapshots come out of it hash-partitioned by ``url_key``,
+so the final join only shuffles the requests.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ NO_SNAPSHOT = "Fetch failed: no stored snapshot for this URL"
 def fetch_stored_pages(requests: DataFrame, snaps: DataFrame, tools=SCRAPE_TOOLS) -> DataFrame:
     reqs = R.distinct_requests(requests.filter(F.col("tool").isin(*tools) & C.non_empty("url")))
     reqs = reqs.select("request_id", "url", udfs.url_key("url").alias("url_key"))
-    cur = crawl.current(snaps.select(*crawl.SNAPSHOT_COLUMNS)).select(
+    cur = crawl.current_for(snaps.select(*crawl.SNAPSHOT_COLUMNS), reqs).select(
         "url_key", "snap_id", "http_status", "html", F.lit(True).alias("_hit"))
     df = reqs.join(cur, "url_key", "left")
     ok = C.ok_status(F.col("http_status"))
