@@ -98,14 +98,20 @@ def workspace_page_previews(pages: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def page_block_stats(pages: DataFrame, blocks: DataFrame) -> DataFrame:
-    by_type = blocks.groupBy("ws_page_id", "type").agg(F.count(F.lit(1)).alias("n"))
-    types = by_type.groupBy("ws_page_id").agg(F.map_from_entries(F.collect_list(F.struct("type", "n"))).alias("n_by_type"))
-    stats = blocks.groupBy("ws_page_id").agg(
-        F.count(F.lit(1)).alias("n_blocks"),
-        F.sum(F.coalesce(F.char_length("text"), F.lit(0))).cast("long").alias("n_chars"),
-        F.max("pos").alias("max_pos"))
-    df = pages.select("ws_page_id").join(stats, "ws_page_id", "left").join(types, "ws_page_id", "left")
-    n = F.coalesce("n_blocks", F.lit(0))
+    """Block count, characters, last position, gaps and per-type counts of each page.
+
+    One pass over the blocks: counts per (page, type) are aggregated first
+    (partially, before the shuffle, so a page holding a large share of all
+    blocks sends one row per type and map task), then rolled up per page.
+    """
+    per_type = blocks.groupBy("ws_page_id", "type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.char_length("text"), F.lit(0))).alias("chars"),
+        F.max("pos").alias("top"))
+    stats = per_type.groupBy("ws_page_id").agg(
+        F.sum("n").alias("n_blocks"), F.sum("chars").alias("n_chars"), F.max("top").alias("max_pos"),
+        F.map_from_entries(F.collect_list(F.struct("type", "n"))).alias("n_by_type"))
+    df = pages.select("ws_page_id").join(stats, "ws_page_id", "left")
+    n = F.coalesce("n_blocks", F.lit(0)).cast("long")
     return df.select(
         "ws_page_id", n.alias("n_blocks"), F.coalesce("n_chars", F.lit(0)).cast("long").alias("n_chars"), "max_pos",
         F.coalesce(F.col("max_pos") + 1 != n, F.lit(False)).alias("has_gaps"),
