@@ -105,11 +105,15 @@ def request_volume_by_tool(requests: DataFrame) -> DataFrame:
     late = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) > F.lit(3600 * 10 ** 6)
     df = requests.select("tool", "request_id", _utc_hour(F.col("submitted_at")).alias("hour"),
                          request_error().isNotNull().alias("rejected"), late.alias("late"))
-    return df.groupBy("tool", "hour").agg(
-        F.count(F.lit(1)).alias("n_deliveries"),
-        F.countDistinct("request_id").alias("n_requests"),
-        F.countDistinct(F.when(F.col("rejected"), F.col("request_id"))).alias("n_rejected"),
-        F.countDistinct(F.when(F.col("late"), F.col("request_id"))).alias("n_late"))
+    # Deliveries of one request collapse to one row first; the hourly counts
+    # are then plain counts, with no distinct-aggregate expansion.
+    per_request = df.groupBy("tool", "hour", "request_id").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.max("rejected").alias("rejected"), F.max("late").alias("late"))
+    return per_request.groupBy("tool", "hour").agg(
+        F.sum("deliveries").alias("n_deliveries"),
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(F.col("rejected"), 1)).alias("n_rejected"),
+        F.count(F.when(F.col("late"), 1)).alias("n_late"))
 
 
 def request_latency_quantiles(requests: DataFrame, accuracy: int = 10000) -> DataFrame:
