@@ -164,7 +164,10 @@ def workspace_tree(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
 def get_page_previews(requests: DataFrame, pages: DataFrame, blocks: DataFrame) -> DataFrame:
     reqs = R.distinct_requests(requests.filter((F.col("tool") == "get_page") & C.non_empty("page_id"))) \
         .select("request_id", F.col("page_id").alias("ws_page_id"))
-    pv = workspace_page_previews(pages, blocks).withColumn("_found", F.lit(True))
+    # Only the requested pages' blocks are ranked and joined into previews.
+    asked = reqs.select("ws_page_id")
+    pv = workspace_page_previews(pages.join(asked, "ws_page_id", "left_semi"),
+                                 blocks.join(asked, "ws_page_id", "left_semi")).withColumn("_found", F.lit(True))
     df = reqs.join(pv, "ws_page_id", "left")
     found = F.col("_found").isNotNull()
     return df.select(
