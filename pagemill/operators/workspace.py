@@ -210,7 +210,8 @@ def append_text_blocks(requests: DataFrame, pages: DataFrame, blocks: DataFrame)
     counts = ok.select("request_id", "ws_page_id", "received_at", "appended")
     day = F.floor(F.unix_micros("received_at") / F.lit(86400 * 10 ** 6))
     before = sum_before_in_group(counts, "ws_page_id", day, ["received_at", "request_id"], "appended", "before")
-    last = blocks.groupBy("ws_page_id").agg((F.max("pos") + 1).alias("start"))
+    last = blocks.join(counts.select("ws_page_id"), "ws_page_id", "left_semi") \
+        .groupBy("ws_page_id").agg((F.max("pos") + 1).alias("start"))
     first = before.join(last, "ws_page_id", "left").select(
         "request_id", (F.coalesce("start", F.lit(0)) + F.col("before")).alias("first"))
     df = ok.join(first, "request_id")
