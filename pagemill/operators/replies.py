@@ -42,7 +42,11 @@ def last_replies(replies: DataFrame) -> DataFrame:
 
 
 def route_failures(replies: DataFrame) -> DataFrame:
-    df = last_replies(replies.select("request_id", "attempt", "http_status", "replied_at", "body"))
+    return route_last(last_replies(replies.select("request_id", "attempt", "http_status", "replied_at", "body")))
+
+
+def route_last(df: DataFrame) -> DataFrame:
+    """Route of each request from its last reply (one row per request_id)."""
     msg = udfs.reply_parts("body")["error_message"]
     df = df.select("request_id", "attempt", "http_status", F.coalesce(msg, F.lit("")).alias("msg"))
     ok = C.ok_status(F.col("http_status")) & F.col("http_status").isNotNull()

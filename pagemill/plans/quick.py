@@ -121,8 +121,11 @@ def quick_results(reqs: DataFrame, snaps: DataFrame, model_replies: DataFrame) -
     extractor's result from its stored page.
     """
     df = matched_snapshots(reqs, snaps)
-    routes = replies.route_failures(model_replies).select("request_id", "route", "note", F.col("error").alias("model_error"))
-    parsed = replies.parse_replies(replies.last_replies(model_replies)).select("request_id", "result")
+    # Routes and parsed results come from the same last replies, so the
+    # window that picks them runs once.
+    last = replies.last_replies(model_replies)
+    routes = replies.route_last(last).select("request_id", "route", "note", F.col("error").alias("model_error"))
+    parsed = replies.parse_replies(last).select("request_id", "result")
     df = df.join(routes, "request_id", "left").join(parsed, "request_id", "left")
     use_model = (F.col("route") == "model") & F.col("result").isNotNull()
     # Only requests that fall back to the free extractor need their page parsed.
