@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +23,37 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return tables.read(spark, folder, name)
 
 
+_SPACE = re.compile(rb"[ \t-\r]")
+
+
+def slices(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """``data`` in pieces of about ``size`` bytes, cut only at white space."""
+    at = 0
+    while at < len(data):
+        cut = _SPACE.search(data, at + size)
+        stop = cut.start() if cut else len(data)
+        yield data[at:stop]
+        at = stop
+
+
+#: Rows sent to a Python worker at a time.
+BATCH_ROWS = 1000
+
+
 def map_batches(df: DataFrame, func, schema: str) -> DataFrame:
-    """``mapInArrow`` with this package available on the workers."""
+    """``mapInArrow`` with this package available on the workers.
+
+    Texts can be long, so the session's Arrow batches are set to ``BATCH_ROWS``
+    rows: Spark's default would hold ten times as many texts at once, on both
+    sides.
+    """
+    def each(batches):
+        yield from func(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(func, schema)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df.mapInArrow(each, schema)
 
 
 def staged(df: DataFrame, job: str) -> DataFrame:

@@ -17,7 +17,7 @@ reach the driver.
 from __future__ import annotations
 
 import os
-import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import DOCUMENTS, map_batches, read, staged
+from .common import DOCUMENTS, map_batches, read, slices, staged
 
 WINDOW = 4096
 VOCABULARY = "word_bpe_49k.json"
 #: Token that ends every document.
 END = 2
 #: Bytes of text tokenized at a time, and different words whose tokens a worker remembers.
-SLICE, REMEMBERED = 1 << 21, 1_000_000
-_SPACE = re.compile(rb"[ \t-\r]")
+SLICE, REMEMBERED = 1 << 20, 500_000
+#: Words passed to the tokenizer at a time.
+ENCODED = 10_000
 
 
 class WordTokenizer:
@@ -48,6 +49,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token ends a run of letters or other characters.
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -55,26 +60,69 @@ class WordTokenizer:
         self.places[None] = 0
         self.flat, self.start, self.size = np.array([END], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
+    def _encoded(self, words: list[str], plain: bool) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids and their number per word; ``plain`` words are all letters, so many are encoded as one text."""
+        ids, sizes = [], []
+        for at in range(0, len(words), ENCODED):
+            some = words[at:at + ENCODED]
+            if plain:
+                own = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+                ends = np.flatnonzero(self.last[own])
+                if len(ends) == len(some):
+                    ids.append(own)
+                    sizes.append(np.diff(ends, prepend=-1))
+                    continue
+            each = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.array([i for e in each for i in e], np.uint32))
+            sizes.append(np.fromiter(map(len, each), np.int64, len(each)))
+        return ids, sizes
+
     def _learn(self) -> None:
-        words, self.places.new = self.places.new, []
-        if not words:
-            return
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.start = np.concatenate([self.start, len(self.flat) + np.cumsum(size) - size])
-        self.size = np.concatenate([self.size, size])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for e in ids for i in e), np.uint32, int(size.sum()))])
+        """Finds the ids of the new words; letters before punctuation are looked up as words of their own."""
+        first, new = len(self.start), self.places.new
+        letters, others, joined, at = ([], []), ([], []), [], 0
+        while at < len(new):
+            word = new[at].decode("utf-8", "replace")
+            stem = word.rstrip(string.punctuation)
+            if stem != word and stem.isalpha():
+                cut = len(stem.encode())
+                joined.append((first + at, self.places[new[at][:cut]], self.places[new[at][cut:]]))
+            else:
+                places, words = letters if word.isalpha() else others
+                places.append(first + at)
+                words.append(word)
+            at += 1
+        new.clear()
+        self.start, self.size = (np.concatenate([x, np.zeros(at, np.int64)]) for x in (self.start, self.size))
+        flat = [self.flat]
+        for (places, words), plain in ((letters, True), (others, False)):
+            if words:
+                ids, sizes = self._encoded(words, plain)
+                self.size[places] = sizes = np.concatenate(sizes)
+                self.start[places] = sum(map(len, flat)) + np.cumsum(sizes) - sizes
+                flat += ids
+        self.flat = np.concatenate(flat)
+        if joined:
+            places, stems, ends = np.array(joined).T
+            parts = np.column_stack([stems, ends]).ravel()
+            self.size[places] = self.size[stems] + self.size[ends]
+            self.start[places] = len(self.flat) + np.cumsum(self.size[places]) - self.size[places]
+            self.flat = np.concatenate([self.flat, self._gathered(parts)])
+
+    def _gathered(self, places: np.ndarray) -> np.ndarray:
+        """The ids of known words in a row."""
+        size = self.size[places]
+        ends = np.cumsum(size)
+        return self.flat[np.repeat(self.start[places] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
 
     def ids(self, words: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many each word has; None is the end of a document."""
         if len(self.places) > REMEMBERED:
             self._forget()
         at = np.array(list(map(self.places.__getitem__, words)), np.int64)
-        self._learn()
-        size = self.size[at]
-        ends = np.cumsum(size)
-        return self.flat[np.repeat(self.start[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)], size
+        if self.places.new:
+            self._learn()
+        return self._gathered(at), self.size[at]
 
     def documents(self, texts: list[str | None]):
         """The ids of each text, with its end token, in order."""
@@ -90,13 +138,8 @@ class WordTokenizer:
             data = data if b"<|" in data else data.lower()
             if len(data) > SLICE:
                 yield from flush()
-                words, ends, size, parts, at = [], [], 0, [], 0
-                while at < len(data):
-                    cut = _SPACE.search(data, at + SLICE)
-                    stop = cut.start() if cut else len(data)
-                    parts.append(self.ids(data[at:stop].split())[0])
-                    at = stop
-                yield np.concatenate([*parts, np.array([END], np.uint32)])
+                words, ends, size = [], [], 0
+                yield np.concatenate([*(self.ids(part.split())[0] for part in slices(data, SLICE)), np.array([END], np.uint32)])
                 continue
             words += data.split()
             words.append(None)
@@ -121,34 +164,20 @@ class _Places(dict):
         return place
 
 
-_TOKENIZERS: dict[str, WordTokenizer] = {}
-
-
-def _tokenizer(path: str) -> WordTokenizer:
-    if path not in _TOKENIZERS:
-        _TOKENIZERS[path] = WordTokenizer(path)
-    return _TOKENIZERS[path]
-
-
 def tokenized(docs: DataFrame, path: str) -> DataFrame:
     """Each document's ids and its place in its source's queue within its own task (``part``)."""
     def each(batches):
         part, given = TaskContext.get().partitionId(), {}
-        encode = _tokenizer(path).documents
+        encode = WordTokenizer(path).documents
         for b in batches:
-            sources = b.column(1).to_pylist()
-            for at in range(0, b.num_rows, 512):
-                own = sources[at:at + 512]
-                ids = list(encode(b.column(2).slice(at, 512).to_pylist()))
-                start = []
-                for source, x in zip(own, ids):
-                    start.append(given.get(source, 0))
-                    given[source] = start[-1] + len(x)
-                yield pa.RecordBatch.from_arrays(
-                    [b.column(0).slice(at, 512), pa.array(own, pa.string()), pa.array([part] * len(own), pa.int32()),
-                     pa.array(start, pa.int64()), pa.array([len(x) for x in ids], pa.int64()),
-                     pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
-                    ["doc_id", "source", "part", "start", "tokens", "ids"])
+            ids, start = list(encode(b.column(2).to_pylist())), []
+            for source, x in zip(b.column(1).to_pylist(), ids):
+                start.append(given.get(source, 0))
+                given[source] = start[-1] + len(x)
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), b.column(1), pa.array([part] * len(ids), pa.int32()), pa.array(start, pa.int64()),
+                 pa.array([len(x) for x in ids], pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
+                ["doc_id", "source", "part", "start", "tokens", "ids"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("")),
                                    F.col("text").cast("string")), each,
@@ -181,13 +210,15 @@ class Schedule:
             rows = rows[missing[rows] > 0]
         return out
 
-    def pieces(self, queue: int, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Row, place in the queue, length, window and offset there of the pieces of some documents of a queue."""
-        around = np.array([start.min() + 1, (start + size).max()]) / self.shares[queue]
-        low, high = np.interp(around, self.rounds, self.filled) // self.window
+    def around(self, queue: int, first: int, last: int) -> tuple[int, int]:
+        """A range of windows that surely holds a queue's tokens from ``first`` to ``last``."""
+        low, high = np.interp(np.array([first + 1, last + 1]) / self.shares[queue], self.rounds, self.filled) // self.window
         slack = 2 + len(self.lengths) // self.window
-        windows = np.arange(max(0, int(low) - slack), int(high) + slack + 2)
-        taken = self.taken(windows)
+        return max(0, int(low) - slack), int(high) + slack + 2
+
+    @staticmethod
+    def pieces(queue: int, start: np.ndarray, size: np.ndarray, windows: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Row, place in the queue, length, window and offset there of the pieces of some documents of a queue."""
         edges = taken[:, queue]
         first, last = np.searchsorted(edges, start, "right") - 1, np.searchsorted(edges, start + size - 1, "right") - 1
         n = last - first + 1
@@ -232,9 +263,13 @@ def pack(docs: DataFrame, path: str, mixture: dict[str, float] | None = None, wi
         for b in batches:
             sources = np.array([queue[s] for s in b.column(1).to_pylist()], np.int64)
             start, size = (b.column(i).to_numpy() for i in (2, 3))
-            for q in np.unique(sources):
-                rows = np.flatnonzero(sources == q)
-                row, begin, length, sequence, offset = schedule.pieces(int(q), start[rows], size[rows])
+            present = {int(q): np.flatnonzero(sources == q) for q in np.unique(sources)}
+            ranges = {q: schedule.around(q, start[r].min(), (start[r] + size[r]).max() - 1) for q, r in present.items()}
+            windows = np.unique(np.concatenate([np.arange(*r) for r in ranges.values()]))
+            taken = schedule.taken(windows)
+            for q, rows in present.items():
+                own = slice(*np.searchsorted(windows, ranges[q]))
+                row, begin, length, sequence, offset = schedule.pieces(q, start[rows], size[rows], windows[own], taken[own])
                 row = rows[row]
                 begin = begin - start[row]
                 ids = [memoryview(b.column(4)[r].as_buffer()) for r in rows]
