@@ -29,11 +29,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near duplicates, once if its row is repeated."""
     groups = staged(near_duplicates.near_duplicates(docs).select("doc_id", "component_id"), "pipeline_groups")
-    rest = _without(docs, groups.filter("doc_id != component_id").select("doc_id"))
-    repeated = staged(groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1")
-                      .select(F.col("doc_id").alias("_repeated_id")), "pipeline_repeated")
-    again = F.col("doc_id") == F.col("_repeated_id")
-    return rest.join(repeated, again, "left_anti").union(rest.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
+    repeated = staged(groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id"),
+                      "pipeline_repeated")
+    once = _without(docs, groups.filter("doc_id != component_id").select("doc_id").union(repeated))
+    again = docs.join(repeated.toDF("_repeated_id"), F.col("doc_id") == F.col("_repeated_id"), "left_semi")
+    return once.union(again.dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
