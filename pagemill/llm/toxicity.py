@@ -72,6 +72,7 @@ class Insults:
                 break
             toxic, clean = self.counts[state]
             share = (toxic + STRENGTH * share) / (toxic + clean + STRENGTH)
+        share = min(share, 1 - 1e-6)
         evidence = np.log(share / (1 - share)) - np.log(self.base / (1 - self.base))
         return float(max(evidence, INSULT_EVIDENCE if word in INSULTS else 0))
 
