@@ -1,26 +1,17 @@
-"""Build the current-pages table from the crawl, three weeks of fetches per batch."""
+"""Keep the current-pages table up to date with the crawl."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from .. import tables
 from ..session import scratch_dir
 from ..sources.current_pages import CurrentPages
 
 
-def current_pages_upsert(snaps: DataFrame, store: CurrentPages, days_per_batch: int = 21) -> DataFrame:
-    """Merge the snapshots in three-week batches, newest first, and return the table.
-
-    Merging newest first shows that late, older rows never replace newer
-    ones.  Batch ids are the batch numbers, so rerunning after a stop skips
-    the batches already merged.
-    """
-    week = F.floor(F.unix_date(F.to_date(F.col("fetched_at"))) / F.lit(days_per_batch))
-    weeks = [r[0] for r in snaps.select(week.alias("w")).distinct().orderBy(F.col("w").desc()).collect()]
-    for w in weeks:
-        store.merge(snaps.filter(week == F.lit(w)), "week-%d" % w)
+def current_pages_upsert(snaps: DataFrame, store: CurrentPages) -> DataFrame:
+    """Merge every snapshot that the table has not seen yet, however late, and return the table."""
+    store.merge(snaps)
     return store.table()
 
 

@@ -1,14 +1,14 @@
 """The current-pages table: per url_key the newest crawl snapshot.
 
-Batches of snapshots merge into the table by key as upserts.  Each merge
-reads the committed version, keeps per key the newest row (latest
-``fetched_at``, then greatest ``snap_id``) of the old rows and the batch,
-adds the batch's fetch counts, and writes a new version folder.  A commit
-log (one small Parquet row per merge, naming the batch id and the version
-folder) makes a version visible.  Merging a batch id that is already in the
-log is a no-op, so a job restarted after a stop can replay its batches and
-end with the same table; a version folder left by an interrupted merge is
-never read.  Any batch split and order gives the same final table.
+Keys are hashed into a fixed number of buckets.  A merge drops the snapshots
+that were merged before (their ids are kept beside the table), then rewrites
+only the buckets that the others fall into: per key the newest row (latest
+``fetched_at``, then greatest ``snap_id``) of the old rows and the new ones,
+with the fetch counts added up.  A commit log names the version folder of
+each bucket; it is written last, in one file, and makes the merge visible.
+So offering snapshots again changes nothing, a job restarted after a stop ends
+with the same table, folders left by an interrupted merge are never read, and
+any batches in any order give the same rows.
 """
 
 from __future__ import annotations
@@ -22,42 +22,58 @@ from ..functions import udfs
 from .workspace_store import _exists
 
 COLUMNS = ["url_key", "snap_id", "fetched_at", "http_status", "html", "n_fetches"]
+BUCKETS = 64
 
 
 class CurrentPages:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.log_path = self.root + "/_commits"
 
-    def _log(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.log_path) if _exists(self.spark, self.log_path) else None
+    def _versions(self) -> list:
+        """Newest committed (bucket, path, version) of every bucket; at most ``buckets`` rows."""
+        if not _exists(self.spark, self.log_path):
+            return []
+        log = self.spark.read.parquet(self.log_path)
+        return log.groupBy("bucket").agg(F.max_by("path", "version").alias("path"), F.max("version").alias("version")).collect()
+
+    def _read(self, part: str, versions: list) -> DataFrame | None:
+        paths = ["%s/%s/bucket=%d" % (v["path"], part, v["bucket"]) for v in versions]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def table(self) -> DataFrame | None:
-        log = self._log()
-        if log is None:
-            return None
-        last = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return self.spark.read.parquet(last[0]["path"]) if last else None
-
-    def merge(self, snaps: DataFrame, batch_id: str) -> bool:
-        """Upsert one batch of snapshots; False when the batch was merged before."""
-        log = self._log()
-        version = 0
-        if log is not None:
-            if log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
-                return False
-            version = (log.agg(F.max("version")).first()[0] or 0) + 1
+        rows = self._read("pages", self._versions())
+        return None if rows is None else rows.select(*COLUMNS)
+
+    def merge(self, snaps: DataFrame) -> bool:
+        """Upsert the snapshots not merged before; False when there are none."""
+        versions = self._versions()
         batch = snaps.select("url", "snap_id", "fetched_at", "http_status", "html") \
             .withColumn("url_key", udfs.url_key("url")).withColumn("n_fetches", F.lit(1).cast("long")).select(*COLUMNS)
-        current = self.table()
-        rows = batch if current is None else current.select(*COLUMNS).unionByName(batch)
+        seen = self._read("seen", versions)
+        if seen is not None:
+            batch = batch.join(seen, "snap_id", "left_anti")
+        bucket = F.pmod(F.xxhash64("url_key"), F.lit(self.buckets)).cast("int").alias("bucket")
+        path = "%s/%s" % (self.root, uuid.uuid4().hex)
+        batch.select(*COLUMNS, bucket).write.parquet(path + "/new")
+        batch = self.spark.read.parquet(path + "/new")
+        touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+        if not touched:
+            return False
+        old = [v for v in versions if v["bucket"] in touched]
+        rows, ids = batch, batch.select("snap_id", "bucket")
+        if old:
+            rows = rows.unionByName(self._read("pages", old).select(*COLUMNS).select("*", bucket))
+            for v in old:
+                ids = ids.unionByName(self._read("seen", [v]).select("snap_id", F.lit(v["bucket"]).alias("bucket")))
         w = Window.partitionBy("url_key").orderBy(F.col("fetched_at").desc(), F.col("snap_id").desc())
         totals = rows.groupBy("url_key").agg(F.sum("n_fetches").alias("total"))
         newest = rows.drop("n_fetches").withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-        merged = newest.join(totals, "url_key").select(*COLUMNS[:-1], F.col("total").alias("n_fetches"))
-        path = "%s/v%06d-%s" % (self.root, version, uuid.uuid4().hex[:8])
-        merged.write.parquet(path)
-        entry = self.spark.createDataFrame([(version, batch_id, path)], "version long, batch_id string, path string")
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        newest.join(totals, "url_key").withColumnRenamed("total", "n_fetches").write.partitionBy("bucket").parquet(path + "/pages")
+        ids.write.partitionBy("bucket").parquet(path + "/seen")
+        version = max((v["version"] for v in versions), default=0) + 1
+        entries = self.spark.createDataFrame([(b, path, version) for b in touched], "bucket int, path string, version long")
+        entries.coalesce(1).write.mode("append").parquet(self.log_path)
         return True

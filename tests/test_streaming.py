@@ -105,8 +105,8 @@ def test_current_pages_upsert_is_order_free_and_replay_safe(spark, odd_dir, scra
     store = CurrentPages(spark, os.path.join(scratch, "current"))
     parts = s.randomSplit([1.0, 1.0, 1.0], seed=3)
     for i in (2, 0, 1):
-        assert store.merge(parts[i], f"b{i}")
-    assert not store.merge(parts[0], "b0")
+        assert store.merge(s if i == 1 else parts[i])  # the last offer repeats all earlier snapshots
+    assert not store.merge(parts[0])
     keyed = crawl.keyed(s)
     counts = keyed.groupBy("url_key").agg(F.count(F.lit(1)).alias("n_fetches"))
     want = crawl.current(s).join(counts, "url_key").select(
