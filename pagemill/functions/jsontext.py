@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 KINDS = ("string", "number", "boolean", "array", "object", "null")
 
@@ -28,7 +29,12 @@ def loads_lenient(text):
 
 class _Strict(json.JSONDecoder):
     def __init__(self):
-        super().__init__(parse_constant=_reject_constant)
+        super().__init__(parse_constant=_reject_constant, parse_int=_integer)
+
+
+def _integer(digits):
+    """An integer; one too long for Python's parser is far outside JavaScript's exact range anyway."""
+    return int(digits) if len(digits) < 400 else float(digits)
 
 
 def _reject_constant(name):
@@ -71,7 +77,7 @@ def _as_js(value):
 
 
 def _is_index(key: str) -> bool:
-    return key.isdigit() and key.isascii() and (key == "0" or key[0] != "0") and int(key) < 2 ** 32 - 1
+    return len(key) <= 10 and key.isdigit() and key.isascii() and (key == "0" or key[0] != "0") and int(key) < 2 ** 32 - 1
 
 
 def js_items(obj: dict):
@@ -125,8 +131,23 @@ def js_number(x) -> str:
     return sign + s
 
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _str(s: str) -> str:
-    return json.dumps(s, ensure_ascii=False)
+    """A JSON string; half of a surrogate pair, which no encoding can hold, stays an escape."""
+    return _SURROGATE.sub(lambda m: "\\u%04x" % ord(m[0]), json.dumps(s, ensure_ascii=False))
+
+
+def encodable(value):
+    """``value`` with every half surrogate pair in its texts replaced by U+FFFD."""
+    if isinstance(value, str):
+        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    if isinstance(value, (list, tuple)):
+        return type(value)(encodable(v) for v in value)
+    if isinstance(value, dict):
+        return {k: encodable(v) for k, v in value.items()}
+    return value
 
 
 def dumps(value, indent: int = 0, _level: int = 0, js_order: bool = True) -> str:

@@ -153,6 +153,14 @@ def scan_page(url, html, fields) -> Column:
 
 # ---------------------------------------------------------------- JSON
 
+def _column(values, arrow_type) -> pa.Array:
+    """An Arrow array of ``values``; JSON texts cut inside a character get U+FFFD there."""
+    try:
+        return pa.array(values, type=arrow_type)
+    except UnicodeEncodeError:
+        return pa.array(jsontext.encodable(values), type=arrow_type)
+
+
 def _arrow_type(dt):
     if isinstance(dt, T.StructType):
         return pa.struct([pa.field(f.name, _arrow_type(f.dataType)) for f in dt.fields])
@@ -188,7 +196,7 @@ def _canonical_udf(tag_source):
     arrow_type = _arrow_type(PARSED_JSON)
 
     def canonical(text: pa.Array) -> pa.Array:
-        return pa.array([_canonical(t, tag_source) for t in text.to_pylist()], type=arrow_type)
+        return _column([_canonical(t, tag_source) for t in text.to_pylist()], arrow_type)
 
     return F.arrow_udf(canonical, PARSED_JSON).asNondeterministic()
 
@@ -299,7 +307,7 @@ def _result_udf():
     arrow_type = _arrow_type(RESULT)
 
     def results(text: pa.Array) -> pa.Array:
-        return pa.array([_result_record(t) for t in text.to_pylist()], type=arrow_type)
+        return _column([_result_record(t) for t in text.to_pylist()], arrow_type)
 
     return F.arrow_udf(results, RESULT).asNondeterministic()
 
@@ -341,7 +349,7 @@ def _reply_udf():
     arrow_type = _arrow_type(REPLY)
 
     def replies(body: pa.Array) -> pa.Array:
-        return pa.array([_reply_record(b) for b in body.to_pylist()], type=arrow_type)
+        return _column([_reply_record(b) for b in body.to_pylist()], arrow_type)
 
     return F.arrow_udf(replies, REPLY).asNondeterministic()
 
@@ -399,7 +407,7 @@ def _property_udf():
     arrow_type = _arrow_type(PROPERTY)
 
     def props(text: pa.Array) -> pa.Array:
-        return pa.array([_property_record(t) for t in text.to_pylist()], type=arrow_type)
+        return _column([_property_record(t) for t in text.to_pylist()], arrow_type)
 
     return F.arrow_udf(props, PROPERTY).asNondeterministic()
 
@@ -423,7 +431,7 @@ def _property_map_udf():
         out = []
         for m in maps.to_pylist():
             out.append(None if m is None else [(k, _property_record(v)["value"]) for k, v in m])
-        return pa.array(out, type=arrow_type)
+        return _column(out, arrow_type)
 
     return F.arrow_udf(props, T.MapType(T.StringType(), T.StringType())).asNondeterministic()
 
