@@ -103,12 +103,12 @@ def current_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_blocks(spark: SparkSession, root: str) -> DataFrame:
-    """Blocks of every page as of the newest batch that rendered it."""
+    """Blocks of every page as of the newest receipt of its request; none if that is an error."""
     log = _log(spark, root + "/blocks")
     if log is None:
         return spark.createDataFrame([], "ws_page_id string, pos int, type string, text string")
-    newest = log.groupBy("ws_page_id").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, ["ws_page_id", "batch_id"], "left_semi").drop("batch_id")
+    newest = _log(spark, root + "/receipts").groupBy("request_id").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, ["request_id", "batch_id"], "left_semi").drop("batch_id")
 
 
 def run_stream_deep_receipts(spark, base):

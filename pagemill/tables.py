@@ -27,34 +27,27 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1, schema=None) -> DataFrame:
     """The table ``name`` under ``base`` as a file stream.
 
-    Files named ``<name>*.parquet`` arriving in ``base`` are picked up in
-    arrival order, ``files_per_batch`` per micro-batch; files of other
-    tables in the same folder are skipped.  Without ``schema`` it is read
-    from the files already present.
+    Files named ``<name>*.parquet`` arriving in ``base``, or part files in
+    folders of such a name, are picked up in arrival order,
+    ``files_per_batch`` per micro-batch; other tables in the same folder are
+    skipped.  Without ``schema`` it is read from the files already present.
     """
     ship_package(spark)
-    glob = name + "*.parquet"
+    files = base.rstrip("/") + "/" + name + "*.parquet"
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", glob).parquet(base).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", glob).parquet(base))
+        schema = spark.read.parquet(files).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
 
 
 def path(base: str, name: str) -> str:
     return base.rstrip("/") + "/" + name + ".parquet"
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work on a table scan enough tasks.
+def spread(scan: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``scan`` dealt over ``tasks`` tasks, or as it is stored without a number.
 
-    A table stored as one large row group scans as a single task; parsing it
-    would then run on one core.  Such a scan is repartitioned across the
-    cluster's cores.  A larger scan already has enough splits, and a
-    shuffle of all its HTML would cost more than it saves.  Pass only
-    scans: the partition count of data coming out of a shuffle is set by
-    adaptive execution, which favours parallelism when coalescing.
+    A table stored as one large row group scans as a single task, which
+    leaves CPU-heavy parsing to one core.  Tables of many files need no
+    change, and dealing them out again would shuffle all their HTML.
     """
-    want = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < want:
-        return scan.repartition(want)
-    return scan
+    return scan if tasks is None else scan.repartition(tasks)
