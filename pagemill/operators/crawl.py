@@ -5,7 +5,7 @@ fragment).  The *current page* of a key is its snapshot with the latest
 ``fetched_at``, ties by greatest ``snap_id``; it is chosen with a
 ``row_number`` window filtered to 1, which Spark plans as a per-partition
 group limit before the shuffle, so only one row per key and map task crosses
-the network.  Pages are parsed after that reduction, never before.
+the network.  Jobs that read page content parse it before that shuffle.
 """
 
 from __future__ import annotations
@@ -48,6 +48,20 @@ def current_ok(snaps: DataFrame) -> DataFrame:
     return current(snaps).filter(C.ok_status("http_status"))
 
 
+def current_ok_parsed(snaps: DataFrame, fields) -> DataFrame:
+    """``url_key``, ``host`` and the parsed parts ``p`` of every current page with a success status.
+
+    Pages are parsed before the current ones are picked, so the shuffle
+    carries the parts asked for and never the HTML.
+    """
+    page = F.when(C.ok_status("http_status"), F.col("html"))
+    df = keyed(snaps.select(*SNAPSHOT_COLUMNS)).select(
+        "url_key", "host", "fetched_at", "snap_id", "http_status", udfs.scan_page("url", page, fields).alias("p"))
+    w = Window.partitionBy("url_key").orderBy(F.col("fetched_at").desc(), F.col("snap_id").desc())
+    return df.withColumn("_rn", F.row_number().over(w)).filter((F.col("_rn") == 1) & C.ok_status("http_status")) \
+        .select("url_key", "host", "p")
+
+
 def fragmentless(href) -> "F.Column":
     """url_key of an already serialized URL: everything before the first '#'."""
     return F.regexp_replace(href, "#.*$", "")
@@ -59,34 +73,29 @@ def serialized_host(href) -> "F.Column":
     return F.when(h != "", h)
 
 
-def page_link_rows(cur: DataFrame, limit: int = pages.DIGEST_LINK_LIMIT) -> DataFrame:
-    """url_key, host, pos, href, resolved for the first ``limit`` links outside noise."""
-    df = cur.select("url_key", "url", "host", "html")
-    df = df.select("url_key", "host", udfs.scan_page("url", "html", ["links"]).alias("p"))
-    return df.select("url_key", "host", F.posexplode(pages._clean_links(F.col("p.links"), limit, True)).alias("pos", "l")) \
+def page_link_rows(snaps: DataFrame, limit: int = pages.DIGEST_LINK_LIMIT) -> DataFrame:
+    """url_key, host, pos, href, resolved for the first ``limit`` links outside noise of current ok pages."""
+    return current_ok_parsed(snaps, ["links"]).select("url_key", "host", F.posexplode(pages._clean_links(F.col("p.links"), limit, True)).alias("pos", "l")) \
         .select("url_key", "host", "pos", "l.href", "l.resolved")
 
 
-def web_links(cur_ok: DataFrame) -> DataFrame:
+def web_links(snaps: DataFrame) -> DataFrame:
     """Links with an http(s) target: src_host (the snapshot's host), dst_host, url_key."""
-    links = page_link_rows(cur_ok).filter(F.col("resolved"))
+    links = page_link_rows(snaps).filter(F.col("resolved"))
     return links.select("url_key", F.col("host").alias("src_host"), serialized_host("href").alias("dst_host")) \
         .filter(F.col("dst_host").isNotNull())
 
 
 def host_link_graph(snaps: DataFrame) -> DataFrame:
-    links = web_links(current_ok(snaps))
+    links = web_links(snaps)
     return links.groupBy("src_host", "dst_host").agg(
         F.count(F.lit(1)).alias("n_links"), F.countDistinct("url_key").alias("n_pages"))
 
 
 def broken_link_report(snaps: DataFrame) -> DataFrame:
-    # Both branches read the same window's shuffle, which Spark reuses.
-    cur = current(snaps)
-    ok = cur.filter(C.ok_status("http_status"))
-    failed = cur.filter(~C.ok_status("http_status") | F.col("http_status").isNull()) \
+    failed = current(snaps.drop("html")).filter(~C.ok_status("http_status") | F.col("http_status").isNull()) \
         .select(F.col("url_key").alias("target_key"), F.col("http_status").alias("target_status"))
-    links = page_link_rows(ok).filter(F.col("resolved")).withColumn("target_key", fragmentless(F.col("href")))
+    links = page_link_rows(snaps).filter(F.col("resolved")).withColumn("target_key", fragmentless(F.col("href")))
     return links.join(failed, "target_key").select("url_key", "pos", "href", "target_status")
 
 
@@ -114,11 +123,9 @@ def crawl_health_by_host(snaps: DataFrame) -> DataFrame:
     )
 
 
-def full_text(cur: DataFrame, key: str = "url_key") -> DataFrame:
-    """key, host and the whole normalized body text (no cut) of each page."""
-    df = cur.select(key, "url", "host", "html")
-    df = df.select(key, "host", udfs.scan_page("url", "html", ["body_text"]).alias("p"))
-    return df.select(key, "host", C.normalize_space("p.body_text").alias("text"))
+def full_text(snaps: DataFrame) -> DataFrame:
+    """url_key, host and the whole normalized body text (no cut) of current ok pages."""
+    return current_ok_parsed(snaps, ["body_text"]).select("url_key", "host", C.normalize_space("p.body_text").alias("text"))
 
 
 def duplicate_page_content(snaps: DataFrame) -> DataFrame:
@@ -127,7 +134,7 @@ def duplicate_page_content(snaps: DataFrame) -> DataFrame:
     Pages are grouped by a SHA-256 of the text, so only 32 bytes per page are
     shuffled instead of the text itself.
     """
-    texts = full_text(current_ok(snaps)).filter(F.col("text") != "")
+    texts = full_text(snaps).filter(F.col("text") != "")
     hashed = texts.select("url_key", "host", F.sha2("text", 256).alias("h"))
     return hashed.groupBy("h").agg(
         F.count(F.lit(1)).alias("n_pages"), F.min("url_key").alias("rep_url_key"),
@@ -137,7 +144,7 @@ def duplicate_page_content(snaps: DataFrame) -> DataFrame:
 
 def snapshot_change_log(snaps: DataFrame) -> DataFrame:
     """Per re-fetched URL, whether status or visible text changed since the previous fetch."""
-    df = tables.spread(keyed(snaps.select(*SNAPSHOT_COLUMNS)))
+    df = keyed(snaps.select(*SNAPSHOT_COLUMNS))
     df = df.select("snap_id", "url_key", "fetched_at", "http_status",
                    udfs.scan_page("url", "html", ["body_text"]).alias("p"))
     df = df.select("snap_id", "url_key", "fetched_at", "http_status",
@@ -155,8 +162,7 @@ def snapshot_change_log(snaps: DataFrame) -> DataFrame:
 
 
 def image_alt_coverage(snaps: DataFrame) -> DataFrame:
-    cur = current_ok(snaps).select("url_key", "url", "host", "html")
-    df = cur.select("host", udfs.scan_page("url", "html", ["images"]).alias("p"))
+    df = current_ok_parsed(snaps, ["images"])
     imgs = df.select("host", pages._clean_images(F.col("p.images"), pages.DIGEST_IMAGE_LIMIT).alias("imgs"))
     per_page = imgs.select("host", F.size("imgs").alias("n"),
                            F.size(F.filter("imgs", lambda i: C.js_trim(i["alt"]) == "")).alias("missing"))
@@ -175,13 +181,13 @@ def linked_hosts_approx(snaps: DataFrame, lg_k: int = 12) -> DataFrame:
     1.6% for the default), merged map-side, so no host's set of destinations
     is ever held whole.
     """
-    links = web_links(current_ok(snaps))
+    links = web_links(snaps)
     return links.groupBy("src_host").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("dst_host", lg_k)).alias("n_dst_hosts"))
 
 
 def top_linked_hosts(snaps: DataFrame, k: int = 10) -> DataFrame:
-    links = web_links(current_ok(snaps)).filter(F.col("dst_host") != F.col("src_host"))
+    links = web_links(snaps).filter(F.col("dst_host") != F.col("src_host"))
     agg = links.groupBy("dst_host").agg(F.count(F.lit(1)).alias("n_links"),
                                         F.countDistinct("src_host").alias("n_src_hosts"))
     top = agg.orderBy(F.col("n_links").desc(), F.col("dst_host")).limit(k)
@@ -190,8 +196,7 @@ def top_linked_hosts(snaps: DataFrame, k: int = 10) -> DataFrame:
 
 
 def page_languages(snaps: DataFrame) -> DataFrame:
-    cur = current_ok(snaps).select("url_key", "url", "host", "html")
-    df = cur.select("host", udfs.scan_page("url", "html", ["lang"]).alias("p"))
+    df = current_ok_parsed(snaps, ["lang"])
     lang = F.lower(C.js_trim("p.lang"))
     df = df.select("host", F.when(lang != "", lang).alias("lang"))
     agg = df.groupBy("host", "lang").agg(F.count(F.lit(1)).alias("n_pages"))
@@ -200,9 +205,8 @@ def page_languages(snaps: DataFrame) -> DataFrame:
 
 def link_graph(snaps: DataFrame):
     """(nodes, edges) of the page-to-page graph among current ok pages."""
-    cur = current_ok(snaps)
-    nodes = cur.select("url_key")
-    links = page_link_rows(cur).filter(F.col("resolved")) \
+    nodes = current_ok(snaps.drop("html")).select("url_key")
+    links = page_link_rows(snaps).filter(F.col("resolved")) \
         .select(F.col("url_key").alias("src"), fragmentless(F.col("href")).alias("dst"))
     edges = links.filter(F.col("src") != F.col("dst")).distinct() \
         .join(nodes.withColumnRenamed("url_key", "dst"), "dst", "left_semi")
@@ -224,11 +228,28 @@ def link_rank(snaps: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_it
     dangling mass (the rank of pages without out-links, spread evenly).
     Lineage is cut with reliable checkpoints every ``checkpoint_every``
     iterations; between them each iteration's ranks are cached, so plans
-    stay short.
+    stay short.  Adaptive execution is off meanwhile: a checkpoint taken under
+    it forgets how its rows are partitioned, and every iteration would then
+    shuffle all edges again.
     """
     spark = snaps.sparkSession
     from ..session import scratch_dir
     spark.sparkContext.setCheckpointDir(scratch_dir(spark, "link_rank"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        return _iterate_ranks(spark, snaps, damping, tol, max_iter, checkpoint_every)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def contributions(weighted: DataFrame, ranks: DataFrame) -> DataFrame:
+    """What every page receives from the pages linking to it; edges stay where they are."""
+    return weighted.join(ranks.select(F.col("url_key").alias("src"), "rank"), "src") \
+        .groupBy(F.col("dst").alias("url_key")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+
+
+def _iterate_ranks(spark, snaps: DataFrame, damping: float, tol: float, max_iter: int, checkpoint_every: int) -> DataFrame:
     nodes, edges = link_graph(snaps)
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = edges.checkpoint()
@@ -248,8 +269,7 @@ def link_rank(snaps: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_it
     ranks = base.withColumn("rank", F.lit(1.0 / n))
     dangling = static.filter(F.col("out_degree") == 0).count() / n
     for i in range(max_iter):
-        contrib = weighted.join(ranks.select(F.col("url_key").alias("src"), "rank"), "src") \
-            .groupBy(F.col("dst").alias("url_key")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        contrib = contributions(weighted, ranks)
         new_rank = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
         new = base.join(contrib, "url_key", "left").select("url_key", "out_degree", new_rank.alias("rank"))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()

@@ -32,7 +32,7 @@ THRESHOLD = 0.8
 
 def near_duplicate_pages(snaps: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS,
                          rows: int = ROWS) -> DataFrame:
-    texts = crawl.full_text(crawl.current_ok(snaps))
+    texts = crawl.full_text(snaps)
     sig = texts.select("url_key", udfs.shingle_minhash(F.lower(F.col("text")), SHINGLE, bands * rows).alias("s")) \
         .filter(F.col("s").isNotNull()).select("url_key", F.col("s.sh").alias("sh"), F.col("s.mh").alias("mh"))
     # Signatures are written once to the checkpoint folder: every later step
