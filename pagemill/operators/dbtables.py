@@ -91,24 +91,29 @@ def page_limit(page_size):
             .when(page_size < 0, F.lit(0)).otherwise(F.least(page_size, F.lit(MAX_PAGE_SIZE))))
 
 
-def query_table_rows(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each table query's first rows by row_id, properties flattened, with the count returned.
-
-    Rows are ranked per table with a window limited to the largest page
-    size; Spark applies that limit per partition before the shuffle, so a
-    table holding most rows still sends at most 100 rows per map task.
+def query_table_rows(requests: DataFrame, rows: DataFrame, predicate: Column | str | None = None) -> DataFrame:
+    """Each table query's first matching rows by row_id, properties flattened, with the count returned.
+
+    ``predicate`` is a filter as in ``filter_table_rows``: it may use the
+    stored columns and ``props``, and is applied before the limit.  Only rows
+    of requested tables are read.  They are ranked per table with a window
+    limited to the largest page size, which Spark applies per partition before
+    the shuffle, so a table holding most rows still sends at most 100 rows per
+    map task.  Each row is flattened once, before it meets the requests.
     """
     reqs = R.distinct_requests(requests.filter((F.col("tool") == "query_table") & C.non_empty("database_id"))) \
         .select("request_id", "database_id", page_limit(F.col("page_size")).alias("n"))
+    asked = rows.join(reqs.select("database_id").distinct(), "database_id", "left_semi")
+    if predicate is not None:
+        asked = asked.withColumn("props", udfs.property_values("properties")).filter(predicate)
     w = Window.partitionBy("database_id").orderBy("row_id")
-    ranked = rows.select("row_id", "database_id", "url", "properties") \
-        .withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= MAX_PAGE_SIZE)
-    picked = reqs.join(ranked, "database_id").filter(F.col("rn") <= F.col("n"))
+    ranked = asked.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= MAX_PAGE_SIZE)
+    if predicate is None:
+        ranked = ranked.withColumn("props", udfs.property_values("properties"))
+    picked = reqs.join(ranked.select("database_id", "row_id", "url", "props", "rn"), "database_id").filter(F.col("rn") <= F.col("n"))
     counted = picked.withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy("request_id")).cast("int"))
-    df = counted.select("request_id", "row_id", F.col("url").alias("row_url"), "n_rows",
-                        F.explode("properties").alias("prop_name", "json"))
-    return df.select("request_id", "row_id", "row_url", "prop_name",
-                     udfs.property_value("json")["value"].alias("value"), "n_rows")
+    return counted.select("request_id", "row_id", F.col("url").alias("row_url"),
+                          F.explode("props").alias("prop_name", "value"), "n_rows")
 
 
 def rejected_table_queries(requests: DataFrame) -> DataFrame:

@@ -25,15 +25,13 @@ ARTICLE_TEXT_LIMIT = 12000
 DIGEST_META_LIMIT = 10
 DIGEST_LINK_LIMIT = 50
 DIGEST_IMAGE_LIMIT = 20
-ARTICLE_LINK_LIMIT = 30
-ARTICLE_IMAGE_LIMIT = 30
 HEADING_LIMIT = 50
 SUMMARY_FALLBACK_CHARS = 220
 
 
 def scanned(snaps: DataFrame, fields, key: str = "snap_id") -> DataFrame:
     """``key``, ``url`` and the parsed struct ``p`` with ``fields``."""
-    df = tables.spread(snaps.select(key, "url", "html"))
+    df = snaps.select(key, "url", "html")
     return df.select(key, "url", udfs.scan_page("url", "html", fields).alias("p"))
 
 
@@ -55,8 +53,9 @@ def _clean_metas(metas, limit):
     return F.filter(F.transform(first, lambda m: m["content"]), lambda c: c != "")
 
 
-def _clean_headings(headings, limit):
-    return F.filter(F.transform(F.slice(headings, 1, limit), lambda h: C.js_trim(h)), lambda h: h != "")
+def _clean_headings(headings, limit=None):
+    first = headings if limit is None else F.slice(headings, 1, limit)
+    return F.filter(F.transform(first, lambda h: C.js_trim(h)), lambda h: h != "")
 
 
 def _title(p):
@@ -148,12 +147,12 @@ ARTICLE_FIELDS = ["title", "main", "links", "images", "headings"]
 
 
 def article_columns(p, url):
-    """Columns of a model-free article result from a parsed page."""
-    content, excerpt = _main_parts(p, ARTICLE_TEXT_LIMIT)
-    headings = _clean_headings(p["headings"], HEADING_LIMIT)
-    links = F.transform(F.slice(p["links"], 1, ARTICLE_LINK_LIMIT),
+    """Columns of a model-free article result from a parsed page, with its whole content."""
+    content, excerpt = p["main"]["content"], p["main"]["excerpt"]
+    headings = _clean_headings(p["headings"])
+    links = F.transform(p["links"],
                         lambda l: F.struct(C.js_trim(l["label"]).alias("text"), l["href"].alias("href")))
-    images = F.transform(F.slice(p["images"], 1, ARTICLE_IMAGE_LIMIT),
+    images = F.transform(p["images"],
                          lambda i: F.struct(i["alt"].alias("alt"), i["src"].alias("src")))
     title = C.first_non_empty(_title(p), url)
     extracted = F.struct(url.alias("url"), headings.alias("headings"), content.alias("content"),
@@ -187,7 +186,8 @@ def article_blocks(snaps: DataFrame) -> DataFrame:
 
     The article result is written as JSON text in the quick-result shape and
     rendered by the same rules as crawler results (header callout, summary,
-    one section per payload field, item count).  One row per block.
+    one section per payload field, item count), but with no limit on text or
+    items.  One row per block.
     """
     df = scanned(snaps, ARTICLE_FIELDS)
     cols = article_columns(F.col("p"), F.col("url"))
@@ -196,7 +196,7 @@ def article_blocks(snaps: DataFrame) -> DataFrame:
                              cols["item_count"].alias("itemCount"), cols["model"].alias("model")),
                     {"ignoreNullFields": "false"})
     parsed = df.select("snap_id", "url", cols["title"].alias("title"), udfs.result_parts(doc).alias("r"))
-    blocks = results.all_blocks(F.col("r"), F.col("url"), F.lit(None).cast("string"))
+    blocks = results.all_blocks(F.col("r"), F.col("url"), F.lit(None).cast("string"), F.lit(True))
     return parsed.select("snap_id", "title", F.posexplode(blocks).alias("pos", "b")) \
         .select("snap_id", "title", "pos", "b.type", "b.text")
 

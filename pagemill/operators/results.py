@@ -95,12 +95,14 @@ def payload_fields(outputs: DataFrame) -> DataFrame:
         C.field_label(F.col("f.key")).alias("label"))
 
 
-def _string_pieces(f):
-    return C.chunks(f["text"], BLOCK_TEXT_LIMIT, STRING_FIELD_LIMIT)
+def _string_pieces(f, whole=None):
+    first = C.cut(f["text"], STRING_FIELD_LIMIT)
+    return C.chunks(first if whole is None else F.when(whole, f["text"]).otherwise(first), BLOCK_TEXT_LIMIT)
 
 
-def _array_items(f):
-    items = F.filter(F.slice(f["items"], 1, ARRAY_ITEM_LIMIT), lambda i: ~i["falsy"])
+def _array_items(f, whole=None):
+    first = F.slice(f["items"], 1, ARRAY_ITEM_LIMIT)
+    items = F.filter(first if whole is None else F.when(whole, f["items"]).otherwise(first), lambda i: ~i["falsy"])
     return F.transform(items, lambda i: C.cut(i["text"], BLOCK_TEXT_LIMIT))
 
 
@@ -173,11 +175,11 @@ def footer_blocks(r):
                     F.array(block("divider", F.lit(""))))
 
 
-def field_blocks(f):
-    """Heading and content blocks of one payload field."""
+def field_blocks(f, whole=None):
+    """Heading and content blocks of one payload field; ``whole`` lifts the limits on text and items."""
     heading = F.array(block("heading_3", C.field_label(f["key"])))
-    strings = F.transform(_string_pieces(f), lambda t: block("paragraph", t))
-    arrays = F.transform(_array_items(f), lambda t: block("bulleted_list_item", t))
+    strings = F.transform(_string_pieces(f, whole), lambda t: block("paragraph", t))
+    arrays = F.transform(_array_items(f, whole), lambda t: block("bulleted_list_item", t))
     objects = F.transform(_object_blocks(f), lambda b: block(b["type"], b["text"],
                                                              language=None).withField(
         "language", F.when(b["type"] == "code", F.lit("json"))))
@@ -188,8 +190,13 @@ def field_blocks(f):
     return F.concat(heading, body)
 
 
-def all_blocks(r, url, query):
-    fields = F.flatten(F.transform(kept_fields(r), field_blocks))
+def all_blocks(r, url, query, whole=None):
+    """Header, one section per payload field and footer.
+
+    Where the boolean column ``whole`` is true, sections hold all of a text or
+    list: article results carry a page's content, which must not be cut.
+    """
+    fields = F.flatten(F.transform(kept_fields(r), lambda f: field_blocks(f, whole)))
     return F.concat(header_blocks(r, url, query), fields, footer_blocks(r))
 
 

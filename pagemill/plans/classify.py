@@ -24,7 +24,7 @@ TAG_FEATURES = ["li", "ul", "ol", "pre", "code", "table", "th", "td", "p", "h2",
                 "main", "aside", "form", "span"]
 # Other features: (feature name, pattern counted in the lower-cased HTML).
 TEXT_FEATURES = [("post", r"class=\"[^\"]*post"), ("user", r"class=\"[^\"]*user"), ("price", r"price")]
-FEATURES = TAG_FEATURES + [name for name, _ in TEXT_FEATURES] + ["length", "status"]
+FEATURES = TAG_FEATURES + [name for name, _ in TEXT_FEATURES] + ["length"]
 
 
 def structure(snaps: DataFrame) -> DataFrame:
@@ -37,14 +37,13 @@ def structure(snaps: DataFrame) -> DataFrame:
     """
     html = F.lower(F.coalesce(F.col("html"), F.lit("")))
     tags = F.regexp_extract_all(html, F.lit("<(" + "|".join(TAG_FEATURES) + r")[\s>]"), 1)
-    snaps = snaps.select("snap_id", "http_status", html.alias("h"), tags.alias("tags"))
+    snaps = snaps.select("snap_id", html.alias("h"), tags.alias("tags"))
     def is_tag(name):
         return lambda t: t == F.lit(name)
 
     cols = [F.log1p(F.size(F.filter("tags", is_tag(name)))).alias(name) for name in TAG_FEATURES]
     cols += [F.log1p(F.size(F.regexp_extract_all("h", F.lit(pat), 0))).alias(name) for name, pat in TEXT_FEATURES]
     cols.append(F.log1p(F.length("h")).alias("length"))
-    cols.append(F.coalesce(F.col("http_status"), F.lit(0)).cast("double").alias("status"))
     return snaps.select("snap_id", *cols)
 
 

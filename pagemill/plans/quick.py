@@ -36,11 +36,16 @@ def quick_requests(requests: DataFrame) -> DataFrame:
     return R.distinct_requests(requests.filter(quick))
 
 
-def matched_snapshots(reqs: DataFrame, snaps: DataFrame) -> DataFrame:
-    """Requests joined to the newest snapshot of their url_key (left join)."""
+def matched_pages(reqs: DataFrame, snaps: DataFrame, fields) -> DataFrame:
+    """Requests joined to the newest snapshot of their url_key, parsed into ``p`` (left join).
+
+    Each page is parsed before the join, so a URL requested many times is
+    parsed once, and its HTML is not copied to the requests.
+    """
     keyed = reqs.withColumn("url_key", udfs.url_key("url"))
+    page = F.when(C.ok_status("http_status"), F.col("html"))
     cur = crawl.current_for(snaps.select(*crawl.SNAPSHOT_COLUMNS), keyed).select(
-        "url_key", "snap_id", F.col("url").alias("snap_url"), "http_status", "html")
+        "url_key", "snap_id", "http_status", udfs.scan_page("url", page, fields).alias("p"))
     return keyed.join(cur, "url_key", "left")
 
 
@@ -51,9 +56,7 @@ def prompt_column(url, query, digest):
 
 def build_prompts(requests: DataFrame, snaps: DataFrame) -> DataFrame:
     reqs = quick_requests(requests.filter(C.non_empty("url"))).select("request_id", "url", "query")
-    df = matched_snapshots(reqs, snaps).filter(C.ok_status("http_status"))
-    df = df.select("request_id", "snap_id", "url", "query",
-                                  udfs.scan_page("snap_url", "html", pages.DIGEST_FIELDS).alias("p"))
+    df = matched_pages(reqs, snaps, pages.DIGEST_FIELDS).filter(C.ok_status("http_status"))
     return df.select("request_id", "snap_id",
                      prompt_column(F.col("url"), F.col("query"), pages.digest_column(F.col("p"))).alias("prompt"))
 
@@ -120,17 +123,11 @@ def quick_results(reqs: DataFrame, snaps: DataFrame, model_replies: DataFrame) -
     reply, or whose reply failed for lack of credit, gets the free article
     extractor's result from its stored page.
     """
-    df = matched_snapshots(reqs, snaps)
-    # Routes and parsed results come from the same last replies, so the
-    # window that picks them runs once.
+    df = matched_pages(reqs, snaps, pages.ARTICLE_FIELDS)
     last = replies.last_replies(model_replies)
     routes = replies.route_last(last).select("request_id", "route", "note", F.col("error").alias("model_error"))
     parsed = replies.parse_replies(last).select("request_id", "result")
     df = df.join(routes, "request_id", "left").join(parsed, "request_id", "left")
-    use_model = (F.col("route") == "model") & F.col("result").isNotNull()
-    # Only requests that fall back to the free extractor need their page parsed.
-    page = F.when(~use_model | use_model.isNull(), F.col("html"))
-    df = df.withColumn("p", udfs.scan_page("snap_url", page, pages.ARTICLE_FIELDS))
     art = pages.article_columns(F.col("p"), F.col("url"))
     article_json = F.to_json(F.struct(art["success"].alias("success"), art["title"].alias("title"),
                                       art["extracted"].alias("extracted"), art["summary"].alias("summary"),
@@ -179,9 +176,10 @@ def quick_scrape_to_pages(requests: DataFrame, snaps: DataFrame, model_replies:
         page_rows = good.select("ws_page_id", "request_id", "page_url", F.lit("page_id").alias("parent_type"),
                                 F.col("parent_page_id").alias("parent_id"), F.lit("title").alias("title_property"),
                                 C.cut("title", deep.TITLE_LIMIT).alias("title"))
-        blocks = good.select("ws_page_id", F.posexplode(results.all_blocks(r, F.col("url"), F.col("query")))
+        blocks = good.select("ws_page_id", F.posexplode(results.all_blocks(r, F.col("url"), F.col("query"), F.col("source") == "readability"))
                              .alias("pos", "b")).select("ws_page_id", "pos", "b.type", "b.text", "b.icon", "b.language")
         store.write(page_rows, blocks)
+        store.write_rejected(invalid.union(out.filter(~ok).select("request_id", "error")))
     receipts = out.select(*QUICK_RECEIPT)
     empty = {c: F.lit(None).cast(receipts.schema[c].dataType) for c in QUICK_RECEIPT if c not in ("request_id", "error")}
     receipts = receipts.unionByName(invalid.select("request_id", *[v.alias(k) for k, v in empty.items()], "error"))
@@ -194,26 +192,12 @@ def quick_scrape_to_pages(requests: DataFrame, snaps: DataFrame, model_replies:
 
 def _table_cells(requests: DataFrame, snaps: DataFrame, model_replies: DataFrame, outputs: DataFrame,
                  schemas: DataFrame) -> DataFrame:
-    """Table-scrape requests by route, with their parsed result ``r`` and the ``cells`` they fill."""
-    reqs = R.distinct_requests(requests.filter(
-        (F.col("tool") == "scrape_to_table") & C.non_empty("url") & C.non_empty("database_id")))
-    quick_mode = F.col("mode").eqNullSafe(F.lit("quick"))
-    base_cols = ["request_id", "url", "query", "database_id"]
-    q = quick_results(reqs.filter(quick_mode).select(*base_cols), snaps, model_replies) \
-        .filter(F.col("error").isNull()).select(*base_cols, udfs.result_parts("result_json").alias("r"),
-                                                F.lit("quick").alias("route"))
-    d = deep.deep_results(reqs.filter(~quick_mode).select(*base_cols), outputs).filter(F.col("r").isNotNull()) \
-        .select(*base_cols, "r", F.lit("deep").alias("route"))
-    df = q.unionByName(d).join(dbtables.column_mapping(schemas), "database_id")
-    r = F.col("r")
-    title = C.cut(C.first_non_empty(F.when(r["title"].isNotNull(), r["title"]), F.col("url")), deep.TITLE_LIMIT)
-    summary_ok = (r["summary_kind"] == "string") & r["summary"].isNotNull()
-    cells = F.array(
-        F.struct(F.col("title_column").alias("column"), title.alias("value")),
-        F.struct(F.col("url_column").alias("column"), F.col("url").alias("value")),
-        F.struct(F.col("summary_column").alias("column"), F.when(summary_ok, C.cut(r["summary"], deep.TITLE_LIMIT)).alias("value")))
-    cells = F.filter(cells, lambda c: c["column"].isNotNull() & c["value"].isNotNull())
-    return df.select("request_id", "database_id", "route", "url", "query", "r", cells.alias("cells"))
+    """Table-scrape requests of both routes with their parsed result and the cells they fill."""
+    reqs = deep.table_requests(requests)
+    quick = quick_results(reqs.filter("route = 'quick'").drop("route"), snaps, model_replies).filter(F.col("error").isNull()) \
+        .withColumn("route", F.lit("quick")).select(*reqs.columns, udfs.result_parts("result_json").alias("r"))
+    crawled = deep.deep_results(reqs.filter("route = 'deep'"), outputs).filter(F.col("r").isNotNull()).select(*reqs.columns, "r")
+    return deep.table_cells(quick.unionByName(crawled), schemas)
 
 
 def scrape_to_table_rows(requests: DataFrame, snaps: DataFrame, model_replies: DataFrame, outputs: DataFrame,
@@ -224,27 +208,14 @@ def scrape_to_table_rows(requests: DataFrame, snaps: DataFrame, model_replies: D
     free-extractor result.  Both routes are unioned before the column
     mapping, which is read once per table from its declared schema.
     """
-    df = _table_cells(requests, snaps, model_replies, outputs, schemas)
-    return df.select("request_id", "database_id", "route", F.explode("cells").alias("c")).select(
-        "request_id", "database_id", "route", F.col("c.column").alias("column"), F.col("c.value").alias("value"))
+    return deep.exploded_cells(_table_cells(requests, snaps, model_replies, outputs, schemas))
 
 
 def write_table_rows(requests: DataFrame, snaps: DataFrame, model_replies: DataFrame, outputs: DataFrame,
-                     schemas: DataFrame, root: str) -> None:
-    """Append one row per table-scrape request (filled columns as a map) and its body blocks.
-
-    Blocks are written first and rows last, so a row is only visible with
-    its body; rows are appended, never upserted.
-    """
-    df = _table_cells(requests, snaps, model_replies, outputs, schemas) \
-        .withColumn("ws_page_id", page_id(F.col("request_id"))).cache()
-    df.select("ws_page_id", F.posexplode(results.all_blocks(F.col("r"), F.col("url"), F.col("query"))).alias("pos", "b")) \
-        .select("ws_page_id", "pos", "b.type", "b.text", "b.icon", "b.language") \
-        .write.mode("append").parquet(root + "/blocks")
-    df.select("ws_page_id", "request_id", "database_id", "route",
-              F.map_from_entries(F.transform("cells", lambda c: F.struct(c["column"], c["value"]))).alias("properties")) \
-        .write.mode("append").parquet(root + "/rows")
-    df.unpersist()
+                     schemas: DataFrame, root: str) -> DataFrame:
+    """Append one row per table-scrape request and its body under ``root``; return the receipts."""
+    return deep.write_cells(_table_cells(requests, snaps, model_replies, outputs, schemas),
+                            deep.unknown_tables(deep.table_requests(requests), schemas), root)
 
 
 def _t(spark, base, name):
@@ -274,5 +245,4 @@ def run_scrape_to_table_rows(spark, base):
     write_table_rows(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.SNAPSHOTS),
                      _t(spark, base, tables.REPLIES), _t(spark, base, tables.OUTPUTS),
                      _t(spark, base, tables.DB_SCHEMAS), root)
-    rows = spark.read.parquet(root + "/rows")
-    return rows.select("request_id", "database_id", "route", F.explode("properties").alias("column", "value"))
+    return deep.exploded_cells(spark.read.parquet(root + "/rows"))

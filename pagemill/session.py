@@ -36,11 +36,15 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir``, which a cluster sets to
-    shared storage.  When it is unset (a laptop or a test) a folder under the
-    system temporary directory is configured once for the session.
+    shared storage.  When it is unset on a single machine (a laptop or a test)
+    a folder under the system temporary directory is configured once for the
+    session; on a cluster that would be a different disk for every executor,
+    so it is an error there.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         base = os.path.join(os.environ.get("TMPDIR", "/tmp"), "pagemill-checkpoints")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)

@@ -60,6 +60,10 @@ class WorkspaceStore:
         receipts.withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(self.root + "/receipts")
         return self.spark.read.parquet(self.root + "/receipts").filter(F.col("batch_id") == batch).drop("batch_id")
 
+    def write_rejected(self, rejected: DataFrame) -> None:
+        """Append ``request_id`` and ``error`` of requests without a page to ``quarantine/``."""
+        rejected.write.mode("append").parquet(self.root + "/quarantine")
+
     def write(self, pages: DataFrame, blocks: DataFrame) -> str:
         """Append new pages and their blocks; return the batch id."""
         batch = uuid.uuid4().hex
