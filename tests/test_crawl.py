@@ -117,19 +117,19 @@ def test_link_rank_matches_power_iteration(spark, sf_small):
         assert got[k]["out_degree"] == len(out[i])
 
 
-def test_page_type_classifier_held_out_accuracy(spark, sf_small):
-    s = tables.read(spark, sf_small, tables.SNAPSHOTS)
-    labels = tables.read(spark, sf_small, tables.LABELS)
+def test_page_type_classifier_held_out_accuracy(spark, sf_large):
+    s = tables.read(spark, sf_large, tables.SNAPSHOTS)
+    labels = tables.read(spark, sf_large, tables.LABELS)
     pred = classify.page_type_classifier(s, labels, holdout=(F.col("snap_id") % 5 == 0))
     held = classify.clean_labels(labels).filter(F.col("snap_id") % 5 == 0)
     scored = held.join(pred, "snap_id").collect()
-    assert scored
+    assert len(scored) > 20
     agree = sum(1 for r in scored if r["label"] == r["page_type"])
     assert agree / len(scored) >= 0.85
 
 
 def test_duplicate_groups_match_exact_grouping(spark, odd_dir):
-    texts = crawl.full_text(crawl.current_ok(snaps(spark, odd_dir))).collect()
+    texts = crawl.full_text(snaps(spark, odd_dir)).collect()
     groups = defaultdict(list)
     for r in texts:
         if r["text"]:
