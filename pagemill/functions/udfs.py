@@ -246,19 +246,21 @@ def _text_or_none(v):
     return jsontext.as_text(v)
 
 
+def _payload(obj):
+    """What was extracted: ``data``, else ``extracted``, else nothing."""
+    for value in (obj.get("data"), obj.get("extracted")):
+        if not jsontext.falsy(value):
+            return value
+    return {}
+
+
 def _result_record(text):
     try:
         value = jsontext.loads_strict(text)
     except (ValueError, RecursionError, TypeError):
         return None
     obj = value if isinstance(value, dict) else {}
-    data, extracted = obj.get("data"), obj.get("extracted")
-    if not jsontext.falsy(data):
-        payload = data
-    elif not jsontext.falsy(extracted):
-        payload = extracted
-    else:
-        payload = {}
+    data, payload = obj.get("data"), _payload(obj)
     if isinstance(payload, dict):
         entries = jsontext.js_items(payload)
     elif isinstance(payload, list):
@@ -479,3 +481,76 @@ def shingle_minhash(c, k: int = 5, num_hashes: int = 40, seed: int = 17) -> Colu
     MinHash signature under ``num_hashes`` multiply-add hash functions.
     Null for texts with fewer than k words."""
     return _minhash_udf(k, num_hashes, seed)(F.col(c) if isinstance(c, str) else c)
+
+
+# ---------------------------------------------------------------- single values
+
+LEAF = T.StructType([T.StructField("pointer", T.StringType()), T.StructField("kind", T.StringType()),
+                     T.StructField("value", T.StringType())])
+
+
+def _leaves(text):
+    """Every leaf of a result's payload with its JSON Pointer; null for text that is not strict JSON."""
+    try:
+        value = jsontext.loads_strict(text)
+    except (ValueError, RecursionError):
+        return None
+    out, work = [], [("", _payload(value if isinstance(value, dict) else {}))]
+    while work:
+        at, v = work.pop()
+        if isinstance(v, dict) and v:
+            work += [(at + "/" + k.replace("~", "~0").replace("/", "~1"), x) for k, x in v.items()]
+        elif isinstance(v, list) and v:
+            work += [(at + "/" + str(i), x) for i, x in enumerate(v)]
+        else:
+            out.append({"pointer": at, "kind": jsontext.kind(v),
+                        "value": None if v is None or isinstance(v, (dict, list)) else jsontext.as_text(v)})
+    return out
+
+
+@functools.lru_cache(maxsize=None)
+def _leaves_udf():
+    arrow_type = pa.list_(_arrow_type(LEAF))
+
+    def leaves(text: pa.Array) -> pa.Array:
+        return _column([_leaves(t) for t in text.to_pylist()], arrow_type)
+
+    return F.arrow_udf(leaves, T.ArrayType(LEAF)).asNondeterministic()
+
+
+def payload_leaves(c) -> Column:
+    """All single values of a result's payload: pointer, kind and value."""
+    return _leaves_udf()(F.col(c) if isinstance(c, str) else c)
+
+
+def _answer_value(text):
+    """(whether to show it, the value) of a stored property in a table answer."""
+    value = jsontext.loads_lenient(text)
+    if not isinstance(value, dict):
+        return True, None
+    kind = value.get("type")
+    inner = value.get(kind) if isinstance(kind, str) else None
+    if kind in ("title", "rich_text"):
+        return True, _runs_text(inner)
+    if kind in ("url", "number"):
+        return True, inner
+    if kind in ("select", "date"):
+        return inner is not None, inner.get("name" if kind == "select" else "start") if isinstance(inner, dict) else None
+    return True, jsontext.dumps(value, js_order=False)
+
+
+@functools.lru_cache(maxsize=None)
+def _answer_udf():
+    def answers(maps: pa.Array) -> pa.Array:
+        out = []
+        for m in maps.to_pylist():
+            shown = {k: _answer_value(v) for k, v in m or []}
+            out.append(jsontext.dumps({k: v for k, (show, v) in shown.items() if show}, js_order=False))
+        return _column(out, pa.string())
+
+    return F.arrow_udf(answers, T.StringType()).asNondeterministic()
+
+
+def answer_properties(c) -> Column:
+    """A row's ``properties`` map as one JSON object of plain values."""
+    return _answer_udf()(F.col(c) if isinstance(c, str) else c)

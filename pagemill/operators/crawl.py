@@ -17,7 +17,10 @@ from .. import tables
 from ..functions import columns as C
 from ..functions import udfs
 from . import pages
+from . import requests as R
 
+SCRAPE_TOOLS = ("scrape_to_page", "scrape_quick_to_page", "scrape_to_table")
+ALL_LINKS = 2 ** 31 - 1
 SNAPSHOT_COLUMNS = ["snap_id", "url", "host", "fetched_at", "http_status", "html"]
 
 
@@ -99,6 +102,45 @@ def broken_link_report(snaps: DataFrame) -> DataFrame:
     return links.join(failed, "target_key").select("url_key", "pos", "href", "target_status")
 
 
+def crawl_frontier(snaps: DataFrame) -> DataFrame:
+    """Pages that current pages link to but that were never crawled, with how widely each is linked.
+
+    All links outside noise count, once per page and target.  Pages are
+    counted per host first, so a target linked from everywhere is summed from
+    one row per host.
+    """
+    links = page_link_rows(snaps, ALL_LINKS).filter(F.col("resolved") & F.col("href").rlike("^https?://")) \
+        .select("url_key", "host", fragmentless(F.col("href")).alias("target")).distinct()
+    crawled = keyed(snaps.select("url")).select(F.col("url_key").alias("target")).distinct()
+    per_host = links.join(crawled, "target", "left_anti").groupBy("target", "host").agg(F.count(F.lit(1)).alias("n"))
+    return per_host.groupBy(F.col("target").alias("url_key")).agg(F.sum("n").alias("n_pages"), F.count(F.lit(1)).alias("n_hosts"))
+
+
+def outdated_scrapes(requests: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Scrape requests whose source page has changed or gone since, and those whose page is the same.
+
+    Requests and snapshots of a URL are put in order of time, so each request
+    finds the snapshot it was made from by looking back once, however many
+    requests and snapshots the URL has.
+    """
+    valid = R.split_requests(requests)[0].filter(F.col("tool").isin(*SCRAPE_TOOLS))
+    asked = valid.select("request_id", udfs.url_key("url").alias("url_key"), F.col("submitted_at").alias("at"))
+    page = F.struct("snap_id", "http_status", F.sha2(C.normalize_space(udfs.scan_page("url", "html", ["body_text"])["body_text"]), 256)
+                    .alias("text"))
+    seen = keyed(snaps.select(*SNAPSHOT_COLUMNS)).join(asked.select("url_key").distinct(), "url_key", "left_semi") \
+        .select(F.lit(None).cast("string").alias("request_id"), "url_key", F.col("fetched_at").alias("at"), page.alias("page"))
+    both = seen.unionByName(asked.withColumn("page", F.lit(None).cast(seen.schema["page"].dataType)))
+    # At equal times snapshots come first, in order of their ids.
+    order = Window.partitionBy("url_key").orderBy("at", F.col("page").isNull(), "page.snap_id")
+    latest = seen.groupBy("url_key").agg(F.max_by("page", F.struct("at", "page.snap_id")).alias("latest"))
+    found = both.withColumn("base", F.last("page", True).over(order)).filter(F.col("request_id").isNotNull()) \
+        .filter(C.ok_status("base.http_status")).join(latest, "url_key")
+    gone = ~F.coalesce(C.ok_status("latest.http_status"), F.lit(False))
+    state = F.when(gone, "gone").when(F.col("base.text") != F.col("latest.text"), "changed").otherwise("same")
+    return found.select("request_id", F.col("base.snap_id").alias("base_snap_id"), F.col("latest.snap_id").alias("latest_snap_id"),
+                        state.alias("state"))
+
+
 def _utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86400 * 10 ** 6)).cast("int"))
 
@@ -289,6 +331,14 @@ def _snaps(spark, base):
     return tables.read(spark, base, tables.SNAPSHOTS).select(*SNAPSHOT_COLUMNS)
 
 
+def run_crawl_frontier(spark, base):
+    return crawl_frontier(_snaps(spark, base))
+
+
+def run_outdated_scrapes(spark, base):
+    return outdated_scrapes(tables.read(spark, base, tables.REQUESTS), _snaps(spark, base))
+
+
 def run_host_link_graph(spark, base):
     return host_link_graph(_snaps(spark, base))
 

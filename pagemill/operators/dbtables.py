@@ -116,11 +116,42 @@ def query_table_rows(requests: DataFrame, rows: DataFrame, predicate: Column | s
                           F.explode("props").alias("prop_name", "value"), "n_rows")
 
 
+def filtered_table_answers(requests: DataFrame, rows: DataFrame, predicate: Column | str | None = None) -> DataFrame:
+    """One answer per table query: its first matching rows as a JSON array, and their number.
+
+    ``predicate`` may use the stored columns of a row; it is applied before
+    the limit.  At most 100 rows per table are kept and turned into JSON, once
+    each, before they meet the requests.  Queries without a match get an empty
+    array.
+    """
+    reqs = R.distinct_requests(requests.filter((F.col("tool") == "query_table") & C.non_empty("database_id"))) \
+        .select("request_id", "database_id", page_limit(F.col("page_size")).alias("n"))
+    asked = rows.join(reqs.select("database_id").distinct(), "database_id", "left_semi")
+    asked = asked if predicate is None else asked.filter(predicate)
+    w = Window.partitionBy("database_id").orderBy("row_id")
+    first = asked.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= MAX_PAGE_SIZE)
+    head = F.to_json(F.struct(F.col("row_id").alias("id"), "url"), {"ignoreNullFields": "false"})
+    item = F.concat(F.expr("substring(head, 1, length(head) - 1)"), F.lit(',"properties":'), "properties", F.lit("}"))
+    items = first.select("database_id", "rn", head.alias("head"), udfs.answer_properties("properties").alias("properties")) \
+        .groupBy("database_id").agg(F.array_sort(F.collect_list(F.struct("rn", item.alias("item")))).alias("items"))
+    found = F.coalesce(F.slice("items", 1, F.col("n")), F.array().cast("array<struct<rn:int,item:string>>"))
+    return reqs.join(items, "database_id", "left").select(
+        "request_id", F.size(found).alias("n_rows"),
+        F.concat(F.lit("["), F.array_join(F.transform(found, lambda i: i["item"]), ","), F.lit("]")).alias("rows"))
+
+
 def rejected_table_queries(requests: DataFrame) -> DataFrame:
     df = R.distinct_requests(requests.filter(F.col("tool") == "query_table"))
     return df.filter(~C.non_empty("database_id")).select("request_id", F.lit("database_id is required").alias("error"))
 
 
+def run_filtered_table_answers(spark, base):
+    """Answers with the rows whose select property 'Status' is 'Done'."""
+    status = F.col("properties")["Status"]
+    done = (F.get_json_object(status, "$.type") == "select") & (F.get_json_object(status, "$.select.name") == "Done")
+    return filtered_table_answers(tables.read(spark, base, tables.REQUESTS), tables.read(spark, base, tables.DB_ROWS), done)
+
+
 def run_column_mapping(spark, base):
     return column_mapping(tables.read(spark, base, tables.DB_SCHEMAS))
 

@@ -230,10 +230,29 @@ def text_to_pages(requests: DataFrame) -> DataFrame:
     return ok.select("request_id", F.posexplode(_line_blocks(F.col("content"))).alias("pos", "text"))
 
 
+def workspace_markdown(pages: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every workspace page with all its blocks as one Markdown document."""
+    text, kind = F.coalesce("text", F.lit("")), F.col("type")
+    quote = F.concat(F.lit("> "), F.coalesce(F.concat("icon", F.lit(" ")), F.lit("")), F.replace(text, F.lit("\n"), F.lit("\n> ")))
+    part = (F.when(kind == "heading_2", F.concat(F.lit("## "), text)).when(kind == "heading_3", F.concat(F.lit("### "), text))
+            .when(kind == "bulleted_list_item", F.concat(F.lit("- "), text)).when(kind == "callout", quote)
+            .when(kind == "code", F.concat(F.lit("```"), F.coalesce("language", F.lit("")), F.lit("\n"), text, F.lit("\n```")))
+            .when(kind == "divider", F.lit("---")).otherwise(text))
+    body = blocks.dropDuplicates(["ws_page_id", "pos"]).groupBy("ws_page_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", part.alias("part")))).alias("parts"))
+    head = F.array(F.concat(F.lit("# "), F.coalesce("title", F.lit(""))))
+    rest = F.coalesce(F.transform("parts", lambda p: p["part"]), F.array().cast("array<string>"))
+    return pages.join(body, "ws_page_id", "left").select("ws_page_id", F.array_join(F.concat(head, rest), "\n\n").alias("markdown"))
+
+
 def _t(spark, base, name):
     return tables.read(spark, base, name)
 
 
+def run_workspace_markdown(spark, base):
+    return workspace_markdown(_t(spark, base, tables.WS_PAGES), _t(spark, base, tables.WS_BLOCKS))
+
+
 def run_block_batches(spark, base):
     return block_batches(_t(spark, base, tables.WS_BLOCKS))
 
@@ -292,6 +311,24 @@ def run_text_to_pages(spark, base):
 # Reference SQL (DuckDB, one view per stored table) stating what the jobs
 # above return; the tests compare each job with its statement.
 
+WORKSPACE_MARKDOWN_SQL = r"""
+WITH b AS (SELECT DISTINCT ws_page_id, pos, type, coalesce(text, '') AS t, icon, coalesce(language, '') AS lang FROM workspace_blocks),
+parts AS (SELECT ws_page_id, string_agg(CASE type
+    WHEN 'heading_2' THEN '## ' || t WHEN 'heading_3' THEN '### ' || t WHEN 'bulleted_list_item' THEN '- ' || t
+    WHEN 'callout' THEN '> ' || coalesce(icon || ' ', '') || replace(t, chr(10), chr(10) || '> ')
+    WHEN 'code' THEN '```' || lang || chr(10) || t || chr(10) || '```' WHEN 'divider' THEN '---' ELSE t END,
+    chr(10) || chr(10) ORDER BY pos) AS body FROM b GROUP BY ws_page_id)
+SELECT p.ws_page_id, '# ' || coalesce(p.title, '') || coalesce(chr(10) || chr(10) || parts.body, '') AS markdown
+FROM workspace_pages p LEFT JOIN parts USING (ws_page_id)
+"""
+
+CREATE_PAGE_RECEIPTS_SQL = r"""
+SELECT DISTINCT request_id,
+       CASE WHEN ok THEN CAST(least(200, len(list_filter(string_split_regex(coalesce(content, ''), '\n+'), lambda x: x <> ''))) AS INTEGER) END AS n_blocks,
+       CASE WHEN NOT ok THEN 'parent_page_id and title are required' END AS error
+FROM (SELECT *, coalesce(parent_page_id, '') <> '' AND coalesce(title, '') <> '' AS ok FROM scrape_requests WHERE tool = 'create_page')
+"""
+
 BLOCK_BATCHES_SQL = r"""
 WITH ranked AS (SELECT ws_page_id, pos, row_number() OVER (PARTITION BY ws_page_id ORDER BY pos) - 1 AS rk
                 FROM workspace_blocks)

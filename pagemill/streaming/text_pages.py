@@ -49,6 +49,20 @@ def write_batch(batch: DataFrame, store: WorkspaceStore, quarantine_path: str) -
     reqs.unpersist()
 
 
+def create_page_receipts(requests: DataFrame, store: WorkspaceStore, quarantine_path: str) -> DataFrame:
+    """Write a page per accepted create-page request; one receipt per request, with the page as it is stored.
+
+    A rerun finds its pages in the store and returns the same receipts.
+    """
+    asked = requests.filter(F.col("tool") == "create_page")
+    write_batch(asked, store, quarantine_path)
+    reqs = W.text_page_requests(asked).select("request_id", "error")
+    pages, blocks = store.pages(), store.blocks()
+    n = blocks.groupBy("ws_page_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    written = pages.join(n, "ws_page_id", "left").select("request_id", "ws_page_id", "page_url", F.coalesce("n", F.lit(0)).alias("n_blocks"))
+    return reqs.join(written, "request_id", "left").select("request_id", "ws_page_id", "page_url", "n_blocks", "error")
+
+
 def start(spark: SparkSession, base: str, root: str, once: bool = True, files_per_batch: int = 1):
     """Start the stream over the request files arriving in ``base``; state and output go under ``root``."""
     stream = tables.read_stream(spark, base, tables.REQUESTS, files_per_batch) \
@@ -77,3 +91,10 @@ def run_stream_text_to_pages(spark, base):
     q = start(spark, base, root)
     q.awaitTermination()
     return written_blocks(spark, root)
+
+
+def run_create_page_receipts(spark, base):
+    from ..session import scratch_dir
+    root = scratch_dir(spark, "create_page_receipts")
+    return create_page_receipts(tables.read(spark, base, tables.REQUESTS), WorkspaceStore(spark, root + "/workspace"),
+                                root + "/quarantine")

@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 
 from pagemill.operators import dbtables, replies, requests, workspace
+from pagemill.streaming import text_pages
 
 from .conftest import assert_same, duck
 
@@ -16,6 +17,9 @@ CASES = {
     "validate_requests": (requests.run_validate_requests, requests.VALIDATE_REQUESTS_SQL),
     "text_runs": (requests.run_text_runs, requests.TEXT_RUNS_SQL),
     "request_volume_by_tool": (requests.run_request_volume_by_tool, requests.REQUEST_VOLUME_BY_TOOL_SQL),
+    "workspace_markdown": (workspace.run_workspace_markdown, workspace.WORKSPACE_MARKDOWN_SQL),
+    "create_page_receipts": (lambda spark, folder: text_pages.run_create_page_receipts(spark, folder).drop("ws_page_id", "page_url"),
+                             workspace.CREATE_PAGE_RECEIPTS_SQL),
     "block_batches": (workspace.run_block_batches, workspace.BLOCK_BATCHES_SQL),
     "workspace_page_previews": (workspace.run_workspace_page_previews, workspace.WORKSPACE_PAGE_PREVIEWS_SQL),
     "page_block_stats": (workspace.run_page_block_stats, workspace.PAGE_BLOCK_STATS_SQL),
