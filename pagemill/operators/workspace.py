@@ -290,6 +290,20 @@ def write_appends(requests: DataFrame, pages: DataFrame, blocks: DataFrame, root
         .write.mode("append").parquet(root + "/blocks")
 
 
+def append_to_store(requests: DataFrame, store) -> None:
+    """Add append requests to the pages of a ``WorkspaceStore``, where every later read finds them.
+
+    Requests that were applied before are skipped, so a rerun appends nothing twice.
+    """
+    done = store.appends()
+    if done is not None:
+        requests = requests.join(done.select("request_id"), "request_id", "left_anti")
+    new = append_text_blocks(requests, store.pages(), store.blocks())
+    none = F.lit(None).cast("string")
+    store.append(new.select("request_id", "ws_page_id", "pos", F.lit("paragraph").alias("type"), "text", none.alias("icon"),
+                            none.alias("language")))
+
+
 def run_append_text_blocks(spark, base):
     from ..session import scratch_dir
     root = scratch_dir(spark, "append_text_blocks")

@@ -5,7 +5,8 @@ the ``batch_id`` of the write that produced it.  A write appends blocks
 first and pages last; a page row is the commit record of its blocks, so a
 reader takes blocks only from the batch that committed their page.  Pages
 already present are skipped, so rerunning a job after a stop adds no
-second page or block for a request.
+second page or block for a request.  Later additions to a page are committed
+the same way, by a row in ``appends/`` for each request that adds blocks.
 """
 
 from __future__ import annotations
@@ -52,7 +53,24 @@ class WorkspaceStore:
         if pages is None or not _exists(self.spark, self.blocks_path):
             return None
         blocks = self.spark.read.parquet(self.blocks_path)
-        return blocks.join(pages.select("ws_page_id", "batch_id"), ["ws_page_id", "batch_id"], "left_semi")
+        committed = pages.select("ws_page_id", "batch_id")
+        appends = self.appends()
+        if appends is not None:
+            committed = committed.union(appends.select("ws_page_id", "batch_id"))
+        return blocks.join(committed, ["ws_page_id", "batch_id"], "left_semi")
+
+    def appends(self) -> DataFrame | None:
+        """``request_id``, ``ws_page_id`` and ``batch_id`` of the requests that have added blocks to pages."""
+        path = self.root + "/appends"
+        return self.spark.read.parquet(path) if _exists(self.spark, path) else None
+
+    def append(self, blocks: DataFrame) -> None:
+        """Add blocks (with their ``request_id``) to stored pages: blocks first, their commit rows last."""
+        batch = F.lit(uuid.uuid4().hex).alias("batch_id")
+        blocks = blocks.cache()
+        blocks.select(*BLOCK_COLUMNS, batch).write.mode("append").parquet(self.blocks_path)
+        blocks.select("request_id", "ws_page_id", batch).distinct().write.mode("append").parquet(self.root + "/appends")
+        blocks.unpersist()
 
     def write_receipts(self, receipts: DataFrame) -> DataFrame:
         """Append one run's receipts to ``receipts/`` and return that run's rows as written."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagemill import tables
+from pagemill.operators import workspace
 from pagemill.plans import deep
 from pagemill.sources.workspace_store import BLOCK_COLUMNS, WorkspaceStore
 
@@ -50,3 +51,19 @@ def test_blocks_without_a_committed_page_are_not_read(spark, root):
                                    "ws_page_id string, pos int, type string, text string, icon string, language string")
     store.write(pages, blocks)
     assert [r["text"] for r in store.blocks().collect()] == ["kept"]
+
+
+def test_appended_blocks_belong_to_the_page(spark, root):
+    store = WorkspaceStore(spark, root)
+    store.write(spark.createDataFrame([("p1", "r1", "u", "page_id", "root", "title", "T")],
+                                      "ws_page_id string, request_id string, page_url string, parent_type string, "
+                                      "parent_id string, title_property string, title string"),
+                spark.createDataFrame([("p1", 0, "paragraph", "first", None, None)],
+                                      "ws_page_id string, pos int, type string, text string, icon string, language string"))
+    asked = spark.createDataFrame([("a", "append_blocks", "p1", "x\ny", 2), ("b", "append_blocks", "p1", "early", 1),
+                                   ("c", "append_blocks", "none", "z", 1)],
+                                  "request_id string, tool string, page_id string, content string, at int") \
+        .withColumn("received_at", F.timestamp_seconds("at"))
+    for _ in range(2):
+        workspace.append_to_store(asked, store)
+        assert [r.text for r in store.blocks().orderBy("pos").collect()] == ["first", "early", "x", "y"]
