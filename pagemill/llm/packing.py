@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import string
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -165,10 +166,14 @@ class _Places(dict):
 
 
 def tokenized(docs: DataFrame, path: str) -> DataFrame:
-    """Each document's ids and its place in its source's queue within its own task (``part``)."""
+    """Each document's ids and its place in its source's queue within its own task (``part``).
+
+    Ids take two bytes each where the vocabulary allows it, else four.
+    """
     def each(batches):
         part, given = TaskContext.get().partitionId(), {}
-        encode = WordTokenizer(path).documents
+        tokenizer = WordTokenizer(path)
+        encode, kind = tokenizer.documents, "<u2" if len(tokenizer.last) <= 1 << 16 else "<u4"
         for b in batches:
             ids, start = list(encode(b.column(2).to_pylist())), []
             for source, x in zip(b.column(1).to_pylist(), ids):
@@ -176,7 +181,7 @@ def tokenized(docs: DataFrame, path: str) -> DataFrame:
                 given[source] = start[-1] + len(x)
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), b.column(1), pa.array([part] * len(ids), pa.int32()), pa.array(start, pa.int64()),
-                 pa.array([len(x) for x in ids], pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
+                 pa.array([len(x) for x in ids], pa.int64()), pa.array([x.astype(kind).tobytes() for x in ids], pa.binary())],
                 ["doc_id", "source", "part", "start", "tokens", "ids"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("")),
@@ -210,11 +215,13 @@ class Schedule:
             rows = rows[missing[rows] > 0]
         return out
 
-    def around(self, queue: int, first: int, last: int) -> tuple[int, int]:
-        """A range of windows that surely holds a queue's tokens from ``first`` to ``last``."""
-        low, high = np.interp(np.array([first + 1, last + 1]) / self.shares[queue], self.rounds, self.filled) // self.window
+    def around(self, queue: int, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Windows among which the tokens of some documents of a queue surely are."""
+        rounds = np.stack([start + 1, start + size]) / self.shares[queue]
+        low, high = np.interp(rounds, self.rounds, self.filled).astype(np.int64) // self.window
         slack = 2 + len(self.lengths) // self.window
-        return max(0, int(low) - slack), int(high) + slack + 2
+        low, n = np.maximum(low - slack, 0), high - low + 2 * slack
+        return np.unique(np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum()))
 
     @staticmethod
     def pieces(queue: int, start: np.ndarray, size: np.ndarray, windows: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -230,12 +237,14 @@ class Schedule:
         return tuple(x[keep] for x in (row, begin, end - begin, windows[at], before + begin - edges[at]))
 
 
-def pack(docs: DataFrame, path: str, mixture: dict[str, float] | None = None, window: int = WINDOW) -> DataFrame:
+def pack(docs: DataFrame, path: str, mixture: dict[str, float] | None = None, window: int = WINDOW,
+         checksums: bool = False) -> DataFrame:
     """Documents as token pieces placed in windows (``sequence_id``) of at most ``window`` tokens.
 
     One row per piece: ``doc_id``, ``start`` (its document's tokens before
     it), ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``,
-    ``sequence_id``, ``offset`` and ``source``.  ``docs`` needs ``doc_id``,
+    ``sequence_id``, ``offset`` and ``source``.  With ``checksums``, the column
+    ``ids_crc32`` takes the place of ``ids``.  ``docs`` needs ``doc_id``,
     ``source`` and ``text``; other columns are ignored.  ``path`` names the
     vocabulary file.  ``mixture`` gives target weights by source; sources
     without one weigh as little as the smallest given.  By default targets are
@@ -256,6 +265,8 @@ def pack(docs: DataFrame, path: str, mixture: dict[str, float] | None = None, wi
     least = min(mixture.values()) if mixture else 0
     shares = [mixture.get(s, least) if mixture else lengths[s] for s in names]
 
+    name = "ids_crc32" if checksums else "ids"
+
     def each(batches):
         if not names:
             return
@@ -264,26 +275,25 @@ def pack(docs: DataFrame, path: str, mixture: dict[str, float] | None = None, wi
             sources = np.array([queue[s] for s in b.column(1).to_pylist()], np.int64)
             start, size = (b.column(i).to_numpy() for i in (2, 3))
             present = {int(q): np.flatnonzero(sources == q) for q in np.unique(sources)}
-            ranges = {q: schedule.around(q, start[r].min(), (start[r] + size[r]).max() - 1) for q, r in present.items()}
-            windows = np.unique(np.concatenate([np.arange(*r) for r in ranges.values()]))
+            windows = np.unique(np.concatenate([schedule.around(q, start[r], size[r]) for q, r in present.items()]))
             taken = schedule.taken(windows)
             for q, rows in present.items():
-                own = slice(*np.searchsorted(windows, ranges[q]))
-                row, begin, length, sequence, offset = schedule.pieces(q, start[rows], size[rows], windows[own], taken[own])
+                row, begin, length, sequence, offset = schedule.pieces(q, start[rows], size[rows], windows, taken)
                 row = rows[row]
                 begin = begin - start[row]
-                ids = [memoryview(b.column(4)[r].as_buffer()) for r in rows]
+                ids = [np.frombuffer(b.column(4)[r].as_buffer(), f"<u{len(b.column(4)[r].as_buffer()) // size[r]}") for r in rows]
                 place = np.searchsorted(rows, row)
-                cut = [ids[p][4 * s:4 * (s + n)] for p, s, n in zip(place.tolist(), begin.tolist(), length.tolist())]
+                cut = [ids[p][s:s + n].astype("<u4").tobytes() for p, s, n in zip(place.tolist(), begin.tolist(), length.tolist())]
+                content = pa.array(list(map(zlib.crc32, cut)), pa.int64()) if checksums else pa.array(cut, pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [b.column(0).take(pa.array(row)), pa.array(begin), pa.array(length), pa.array(cut, pa.binary()),
+                    [b.column(0).take(pa.array(row)), pa.array(begin), pa.array(length), content,
                      pa.array(size[row]), pa.array(sequence), pa.array(offset), b.column(1).take(pa.array(row))],
-                    ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "source"])
+                    ["doc_id", "start", "length", name, "doc_tokens", "sequence_id", "offset", "source"])
 
     placed = own.join(sums.select("source", "part", "before"), ["source", "part"]) \
         .select("doc_id", "source", (F.col("start") + F.col("before")).alias("start"), "tokens", "ids")
-    return map_batches(placed, each, "doc_id long, start long, length long, ids binary, doc_tokens long, "
-                                     "sequence_id long, offset long, source string")
+    return map_batches(placed, each, f"doc_id long, start long, length long, {name} {'long' if checksums else 'binary'}, "
+                                     "doc_tokens long, sequence_id long, offset long, source string")
 
 
 def vocabulary() -> str:
@@ -292,4 +302,4 @@ def vocabulary() -> str:
 
 
 def run_packing(spark, folder):
-    return pack(read(spark, folder, DOCUMENTS), vocabulary()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(read(spark, folder, DOCUMENTS), vocabulary(), checksums=True)
