@@ -58,7 +58,7 @@ def current_ok_parsed(snaps: DataFrame, fields) -> DataFrame:
     carries the parts asked for and never the HTML.
     """
     page = F.when(C.ok_status("http_status"), F.col("html"))
-    df = keyed(snaps.select(*SNAPSHOT_COLUMNS)).select(
+    df = keyed(tables.spread(snaps.select(*SNAPSHOT_COLUMNS))).select(
         "url_key", "host", "fetched_at", "snap_id", "http_status", udfs.scan_page("url", page, fields).alias("p"))
     w = Window.partitionBy("url_key").orderBy(F.col("fetched_at").desc(), F.col("snap_id").desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter((F.col("_rn") == 1) & C.ok_status("http_status")) \
@@ -186,7 +186,7 @@ def duplicate_page_content(snaps: DataFrame) -> DataFrame:
 
 def snapshot_change_log(snaps: DataFrame) -> DataFrame:
     """Per re-fetched URL, whether status or visible text changed since the previous fetch."""
-    df = keyed(snaps.select(*SNAPSHOT_COLUMNS))
+    df = keyed(tables.spread(snaps.select(*SNAPSHOT_COLUMNS)))
     df = df.select("snap_id", "url_key", "fetched_at", "http_status",
                    udfs.scan_page("url", "html", ["body_text"]).alias("p"))
     df = df.select("snap_id", "url_key", "fetched_at", "http_status",

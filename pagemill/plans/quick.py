@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from .. import tables
 from ..functions import columns as C
 from ..functions import udfs
-from ..operators import crawl, dbtables, pages, replies, results
+from ..operators import crawl, pages, replies, results
 from ..operators import requests as R
 from ..sources.workspace_store import PAGE_URL_PREFIX, WorkspaceStore, page_id
 from . import deep

@@ -10,15 +10,18 @@ import zipfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pagemill") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pagemill",
+                  scan_tasks: int | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     On a cluster, pass the cluster's master and a shuffle partition count of
     roughly input bytes / 128 MB; AQE coalesces small partitions and splits
-    skewed ones at run time.
+    skewed ones at run time.  ``scan_tasks`` deals table scans out before their
+    pages are parsed; set it only for tables stored as a single file.
     """
+    builder = SparkSession.builder if scan_tasks is None else SparkSession.builder.config("pagemill.scan.tasks", str(scan_tasks))
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

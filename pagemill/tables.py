@@ -17,6 +17,8 @@ DB_SCHEMAS = "db_schemas"
 DB_ROWS = "db_rows"
 TOPICS = "research_topics"
 
+SCAN_TASKS = "pagemill.scan.tasks"
+
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored under the folder ``base``."""
@@ -43,11 +45,13 @@ def path(base: str, name: str) -> str:
     return base.rstrip("/") + "/" + name + ".parquet"
 
 
-def spread(scan: DataFrame, tasks: int | None = None) -> DataFrame:
-    """``scan`` dealt over ``tasks`` tasks, or as it is stored without a number.
+def spread(scan: DataFrame) -> DataFrame:
+    """``scan`` dealt over as many tasks as the setting ``SCAN_TASKS`` says, or as it is stored without it.
 
     A table stored as one large row group scans as a single task, which
-    leaves CPU-heavy parsing to one core.  Tables of many files need no
-    change, and dealing them out again would shuffle all their HTML.
+    leaves CPU-heavy parsing to one core; the setting is for such tables.
+    Tables of many files need none, and dealing them out again would shuffle
+    all their HTML.
     """
-    return scan if tasks is None else scan.repartition(tasks)
+    tasks = scan.sparkSession.conf.get(SCAN_TASKS, None)
+    return scan.repartition(int(tasks)) if tasks else scan

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from pagemill import tables
 from pagemill.operators import crawl, dbtables, pages, replies, results
 from pagemill.plans import classify, current, deep, quick, research
 from pagemill.sources.current_pages import CurrentPages
