@@ -15,8 +15,12 @@ from pagemill.llm.common import BENCHMARK, DOCUMENTS, LABELS, read, staged
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not in the one column of ``dropped``; rows without an id stay."""
-    gone = dropped.toDF("_dropped_id").distinct()
+    """Rows of ``docs`` whose id is not in the one column of ``dropped``; rows without an id stay.
+
+    Both sides are dealt by id: a third of all ids may be dropped, too many to
+    send to every task.
+    """
+    gone = dropped.toDF("_dropped_id").distinct().hint("merge")
     return docs.join(gone, F.col("doc_id") == F.col("_dropped_id"), "left_anti")
 
 
