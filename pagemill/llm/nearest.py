@@ -80,15 +80,15 @@ def _search(keep: int):
             for i in range(len(q)):
                 footrule = np.abs(places - asked[i]).sum(axis=1, dtype=np.int32)
                 near = np.argpartition(footrule, n - 1)[:n]
-                score = v[near] @ q[i]
+                score = (v[near] * q[i]).sum(axis=1)  # unlike a matrix product, the same for equal rows everywhere
                 best = np.argsort(-score, kind="stable")
                 # Ties with the last place stay in, so that the smallest ids can win them.
                 for k in best[score[best] >= score[best[min(keep, n) - 1]] - 1e-12]:
                     out[0].append(query_ids[i][0])
                     out[1].append(ids[near[k]])
-                    out[2].append(posts["v"][int(near[k])].values)
-        vectors = pa.array([x.to_numpy() for x in out[2]], pa.list_(pa.float64()))
-        return pa.table([pa.array(out[0], pa.int64()), pa.array(out[1], pa.list_(pa.int64())), vectors], ["query", "ids", "v"])
+                    out[2].append(score[k])
+        return pa.table([pa.array(out[0], pa.int64()), pa.array(out[1], pa.list_(pa.int64())), pa.array(out[2], pa.float64())],
+                        ["query", "ids", "score"])
 
     return each
 
@@ -106,7 +106,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     stored = staged(_distinct(_usable(vectors), neighbours + 1), "nearest_vectors")
     asked = staged(_usable(queries).dropDuplicates(), "nearest_queries")
     chosen = stored.orderBy(F.xxhash64("ids")).limit(PIVOTS).select("v").collect()
-    result = "query long, ids array<long>, v array<double>"
     if not chosen:
         return asked.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     pivots = _unit(np.array([r[0] for r in chosen], float))
@@ -119,16 +118,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     columns = ["file", "part", "ids", "v", "places"]
     found = posts.select(columns).groupBy("file", "part").cogroup(visits.select(columns).groupBy("file", "part")) \
-        .applyInArrow(_search(neighbours + 1), result)
-    best = found.select("query", F.explode("ids").alias("vec_id"), F.col("v").alias("w")).dropDuplicates(["query", "vec_id"])
+        .applyInArrow(_search(neighbours + 1), "query long, ids array<long>, score double")
+    best = found.select("query", F.explode("ids").alias("vec_id"), "score").dropDuplicates(["query", "vec_id"])
     each_query = asked.join(alike.select("v", F.col("ids")[0].alias("query")), "v").withColumnRenamed("vec_id", "query_id")
     pairs = each_query.join(best, "query").filter("query_id != vec_id")
-    # Scaled by their largest number, so that squares neither overflow nor vanish.
-    size = lambda c: F.array_max(F.transform(c, F.abs))
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x / size(a) * (y / size(b))), F.lit(0.0), lambda s, x: s + x)
-    score = dot("v", "w") / F.sqrt(dot("v", "v") * dot("w", "w"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return pairs.withColumn("score", score).withColumn("rank", rank).filter(F.col("rank") <= neighbours) \
+    return pairs.withColumn("rank", rank).filter(F.col("rank") <= neighbours) \
         .select("query_id", "rank", "vec_id", "score")
 
 
