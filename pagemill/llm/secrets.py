@@ -30,7 +30,8 @@ _ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SHORTEST_VALUE = 6
-_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u\{?([0-9A-Fa-f]{4,6})\}?|\\x([0-9A-Fa-f]{2})|&#(?:[xX]([0-9A-Fa-f]{1,6})|([0-9]{1,7}));")
+_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u(?:([0-9A-Fa-f]{4})|\{([0-9A-Fa-f]{1,6})\})|\\x([0-9A-Fa-f]{2})"
+                      r"|&#(?:[xX]([0-9A-Fa-f]{1,6})|([0-9]{1,7}));")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _UNREADABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 #: A compressed run that unpacks to more bytes is reported whole (kind ``packed``) instead of being scanned.
@@ -69,7 +70,7 @@ def _unescaped(layer: _Layer) -> _Layer | None:
         if m[0][0] == "%":
             new = bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")
         else:
-            new = _character(m[1] or m[2] or m[3] or m[4], 10 if m[4] else 16)
+            new = _character(m[m.lastindex], 10 if m[5] else 16)
         parts += [layer.text[at:m.start()], new]
         if not isinstance(layer.starts, int):
             starts.append(layer.starts[at:m.start()])
