@@ -2,9 +2,10 @@
 
 A worklist starts with the text itself.  Every layer taken from it is scanned
 for secrets, then unwrapped: URL, Unicode and character-reference escapes are
-decoded in place, and runs of base64 are decoded on their own, decompressed if
-they hold gzip or zlib data, and kept if they are readable text.  New layers
-go back to the worklist until none is left.  A layer whose content was already
+decoded in place, and runs of base64, also those wrapped over several lines,
+are decoded on their own and decompressed if they hold gzip or zlib data.
+Bytes that are not readable text are replaced, so they hide nothing around
+them.  New layers go back to the worklist until none is left.  A layer whose content was already
 seen at the same place is dropped, so self-reproducing data ends too.  Spans
 are always positions in the original text: each layer knows which original
 characters every one of its own characters came from.
@@ -13,9 +14,9 @@ characters every one of its own characters came from.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _SHORTEST_VALUE = 6
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u(?:([0-9A-Fa-f]{4})|\{([0-9A-Fa-f]{1,6})\})|\\x([0-9A-Fa-f]{2})"
                       r"|&#(?:[xX]([0-9A-Fa-f]{1,6})|([0-9]{1,7}));")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run of base64 with the lines that follow it; line ends may be escaped as in JSON.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:(?:\r|\\r)?(?:\n|\\n)[A-Za-z0-9+/_-]+)*+={0,2}")
+_LINE_END = re.compile(r"(?:\r|\\r)?(?:\n|\\n)")
+_SHORTEST_RUN = 16
 _UNREADABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 #: A compressed run that unpacks to more bytes is reported whole (kind ``packed``) instead of being scanned.
 LARGEST_LAYER = 64 << 20
@@ -90,24 +94,78 @@ def _unescaped(layer: _Layer) -> _Layer | None:
     return _Layer(text, np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]))
 
 
-def _unpacked(run: str) -> str | None:
-    """Readable text in a run of base64, decompressed if need be; raises OverflowError if it is too large."""
+def _unpacked(run: str) -> tuple[str, bool]:
+    """The text in a run of base64, decompressed if need be, and whether all of it is readable.
+
+    Raises OverflowError if it is too large.
+    """
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-        while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6 and int.from_bytes(data[:2]) % 31 == 0:
-            unpack = zlib.decompressobj(47)
+    whole = len(body) % 4 != 1
+    body = body if whole else body[:-1]
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6 and int.from_bytes(data[:2]) % 31 == 0:
+        unpack = zlib.decompressobj(47)
+        try:
             before, data = data, unpack.decompress(data, LARGEST_LAYER)
-            if unpack.unconsumed_tail:
-                raise OverflowError
-            if data == before:
-                return None
-        text = data.decode("utf-8")
-    except (binascii.Error, zlib.error, UnicodeDecodeError):
-        return None
-    return text if text and not _UNREADABLE.search(text) else None
+        except zlib.error:
+            break
+        if unpack.unconsumed_tail:
+            raise OverflowError
+        if data == before:
+            return "", True
+        whole = unpack.eof and not unpack.unused_data
+    text = data.decode("utf-8", "replace")
+    readable = _UNREADABLE.sub("\ufffd", text)
+    return readable, whole and "\ufffd" not in readable
+
+
+def _wrapped(block: str) -> list[list[tuple[int, int]]]:
+    """Groups of lines that an encoder may have wrapped: equally long ones and a shorter last one.
+
+    A first line that shares its line with other text may be shorter too; the
+    lines after it are then also a group without it.
+    """
+    ends = [m.span() for m in _LINE_END.finditer(block)]
+    lines = list(zip([0, *(e for _, e in ends)], [*(s for s, _ in ends), len(block)]))
+    size = [len(block[a:b].rstrip("=")) for a, b in lines]
+    groups, at = [], 0
+    while at < len(lines):
+        end = at + 1
+        while end < len(lines) and size[end] == size[at]:
+            end += 1
+        end += end < len(lines) and size[end] < size[at]
+        if at == 1 and size[0] < size[1]:
+            groups.append(lines[:end])
+        groups.append(lines[at:end])
+        at = end
+    return groups
+
+
+def _runs(block: str) -> Iterator[tuple[int, int, str | None]]:
+    """``(start, end, text)`` of what the base64 in ``block`` holds; the text is None if it is too large.
+
+    Lines that make readable text together are not decoded one by one.
+    """
+    def read(lines):
+        try:
+            text, whole = _unpacked("".join(block[a:b] for a, b in lines))
+        except OverflowError:
+            text, whole = None, True
+        return (lines[0][0], lines[-1][1], text), whole
+
+    for lines in _wrapped(block):
+        if len(lines) > 1:
+            joined, whole = read(lines)
+            if not whole:
+                # The last line may be a word of the text that follows.
+                shorter, whole = read(lines[:-1])
+                joined = shorter if whole else joined
+            yield joined
+            if whole:
+                continue
+        for line in lines:
+            if line[1] - line[0] >= _SHORTEST_RUN:
+                yield read([line])[0]
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, str, bool]]:
@@ -122,13 +180,12 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str, bool]]:
         if new:
             work.append(new)
         for m in _BASE64.finditer(layer.text):
-            try:
-                inner = _unpacked(m[0])
-            except OverflowError:
-                found.setdefault((*layer.span(*m.span()), "packed"), False)
-                continue
-            if inner:
-                work.append(_Layer(inner, *layer.span(*m.span())))
+            for start, end, inner in _runs(m[0]):
+                span = layer.span(m.start() + start, m.start() + end)
+                if inner is None:
+                    found.setdefault((*span, "packed"), False)
+                elif inner:
+                    work.append(_Layer(inner, *span))
 
     if _ESCAPES.search(text):
         places = np.arange(len(text) + 1)
