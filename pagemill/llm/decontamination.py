@@ -1,13 +1,15 @@
 """Passages of benchmark items inside documents, by the q-gram lemma.
 
 Texts are compared as lower-case letters and digits with single spaces, so
-case, punctuation and line breaks do not hide a copy.  Every benchmark item is
-cut into overlapping pieces of ``PIECE`` characters.  A stretch of text that
-matches a piece of m characters with at most e edits shares at least
-m - q + 1 - q * e of its q-grams, and all of them lie within e diagonals of
-each other.  So q-gram hits are counted per piece in overlapping bands of
-diagonals; stretches that reach the bound are aligned with the piece inside
-their band, and those within the edit budget are reported.
+case, punctuation and line breaks do not hide a copy.  A passage is any
+``PIECE`` characters of a benchmark item, or the whole of a shorter item.  A
+stretch of text that matches m characters with at most e edits shares at least
+m - q + 1 - q * e of their q-grams, and all of them lie within e diagonals of
+each other.  So q-gram hits are counted per item in overlapping bands of
+diagonals, in a window that slides along the text.  Where they reach the
+bound, that part of the item is aligned with the text inside the band, and
+every passage within the edit budget is reported, wherever in the item it
+starts.
 
 Documents are read once per block of benchmark text; a block has a fixed
 size, so what each task holds does not grow with either table.
@@ -24,7 +26,7 @@ from .common import BENCHMARK, DOCUMENTS, map_batches, read
 
 Q = 12
 PIECE = 80
-#: One edit is allowed for so many characters of a piece.
+#: One edit is allowed for so many characters of a passage.
 PER_EDIT = 20
 #: Items with fewer characters are too short to tell a copy from chance.
 SHORTEST = 24
@@ -32,6 +34,10 @@ SHORTEST = 24
 BLOCK = 2_000_000
 #: Width of a step between overlapping bands of diagonals, above the largest budget.
 STEP = PIECE // PER_EDIT + 1
+#: Diagonals that are aligned around a band.
+WIDTH = 4 * STEP
+#: No alignment; others are the offset of their start times ``WIDTH`` plus its column.
+NONE = np.int16(1 << 14)
 SLICE = 1 << 20
 _PLAIN = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 _KINDS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -54,41 +60,30 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(29)) + four[Q - 4:] * _KINDS[1]
 
 
-class Pieces:
-    """The pieces of a block of benchmark items and an index of their q-grams."""
+class Items:
+    """A block of benchmark items and an index of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, self.texts = [], []
-        grams, piece, offset = [], [], []
-        for item, text in items:
-            data = plain(text)
-            if len(data) < SHORTEST:
-                continue
-            last = max(0, len(data) - PIECE)
-            for at in sorted({*range(0, last, PIECE // 2), last}):
-                own = np.frombuffer(data[at:at + PIECE], np.uint8)
-                hashes = _grams(own)
-                grams.append(hashes)
-                piece.append(np.full(len(hashes), len(self.items)))
-                offset.append(np.arange(len(hashes)))
-                self.items.append(item)
-                self.texts.append(own)
-        self.size = np.array([len(t) for t in self.texts], np.int64)
+        kept = [(item, data) for item, data in ((i, plain(t)) for i, t in items) if len(data) >= SHORTEST]
+        self.ids = [item for item, _ in kept]
+        length = np.array([len(data) for _, data in kept], np.int64)
+        self.size = np.minimum(length, PIECE)
         self.edits = self.size // PER_EDIT
         self.least = np.maximum(1, self.size - Q + 1 - Q * self.edits)
+        grams = [_grams(np.frombuffer(data, np.uint8)) for _, data in kept]
         hashes = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.piece, self.offset = (np.concatenate(x)[order] if grams else np.zeros(0, np.int64) for x in (piece, offset))
+        self.item = np.repeat(np.arange(len(kept)), [len(g) for g in grams])[order]
+        self.offset = (np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.zeros(0, np.int64))[order]
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.hashes >> np.uint64(42)] = True
-        #: Texts as rows, padded with a byte that never equals a character of a document.
-        self.rows = np.full((len(self.texts), PIECE), 1, np.uint8)
-        for i, t in enumerate(self.texts):
-            self.rows[i, :len(t)] = t
+        #: All items in a row, each followed by bytes that never equal a character of a document.
+        self.text = np.frombuffer(b"".join(data + b"\1" * (2 * PIECE) for _, data in kept), np.uint8)
+        self.starts = np.cumsum(length + 2 * PIECE) - length - 2 * PIECE
 
     def _hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Position, piece and offset in the piece of every shared q-gram."""
+        """Position, item and offset in the item of every shared q-gram."""
         found = []
         for at in range(0, len(data), SLICE):
             grams = _grams(data[at:at + SLICE + Q - 1])
@@ -96,46 +91,77 @@ class Pieces:
             low = np.searchsorted(self.hashes, grams[pos], "left")
             n = np.searchsorted(self.hashes, grams[pos], "right") - low
             index = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            found.append((np.repeat(pos + at, n), self.piece[index], self.offset[index]))
+            found.append((np.repeat(pos + at, n), self.item[index], self.offset[index]))
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
-    def _candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces and first diagonals of the bands in which enough q-grams lie close together."""
-        pos, piece, offset = self._hits(data)
-        band = (pos - offset + PIECE) // STEP
-        pos, piece, band = np.tile(pos, 2), np.tile(piece, 2), np.concatenate([band, band - 1])
-        order = np.lexsort((pos, band, piece))
-        pos, piece, band = pos[order], piece[order], band[order]
-        ahead = np.arange(len(pos)) + self.least[piece] - 1
+    def _candidates(self, data: np.ndarray) -> np.ndarray:
+        """Items, bands and parts of the item (axis 0) where enough q-grams lie close together.
+
+        A part holds all passages that start in the same ``PIECE`` characters.
+        """
+        pos, item, offset = self._hits(data)
+        band = (pos - offset) // STEP
+        pos, item, offset, band = np.tile(pos, 2), np.tile(item, 2), np.tile(offset, 2), np.concatenate([band, band - 1])
+        order = np.lexsort((pos, band, item))
+        pos, item, offset, band = pos[order], item[order], offset[order], band[order]
+        ahead = np.arange(len(pos)) + self.least[item] - 1
         ok = ahead < len(pos)
         i, j = np.flatnonzero(ok), ahead[ok]
-        near = (piece[i] == piece[j]) & (band[i] == band[j]) & (pos[j] - pos[i] <= (self.size + self.edits)[piece[i]] - Q)
-        pairs = np.unique(np.stack([piece[i][near], band[i][near]]), axis=1)
-        return pairs[0], pairs[1] * STEP - PIECE
+        i = i[(item[i] == item[j]) & (band[i] == band[j]) & (pos[j] - pos[i] <= (self.size + self.edits)[item[i]] - Q)]
+        # The first q-gram of a passage lies at most a passage behind its start.
+        parts = np.concatenate([offset[i], np.maximum(offset[i] - PIECE + Q, 0)]) // PIECE
+        return np.unique(np.stack([np.tile(item[i], 2), np.tile(band[i], 2), parts]), axis=1)
 
     def search(self, data: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """``(piece, start, end, edits)`` for each piece found in ``data`` within its budget."""
-        piece, diagonal = self._candidates(data)
-        width, out = 4 * STEP, []
-        for at in range(0, len(piece), 4096):
-            p, first = piece[at:at + 4096], diagonal[at:at + 4096] - STEP
-            cost = np.zeros((len(p), width), np.int32)  # a match may start anywhere in the band
-            columns, done = np.arange(width), np.zeros((len(p), width), np.int32)
-            for i in range(PIECE):
-                at_text = first[:, None] + i + columns
-                inside = (at_text >= 0) & (at_text < len(data))
-                text = np.where(inside, data[np.clip(at_text, 0, len(data) - 1)], 0)
-                step = cost + (text != self.rows[p, i][:, None])
-                step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
-                cost = np.minimum.accumulate(step - columns, axis=1) + columns
-                done[self.size[p] == i + 1] = cost[self.size[p] == i + 1]
-            best = done.argmin(axis=1)
-            edits = done[np.arange(len(p)), best]
-            end = first + self.size[p] + best
-            for k in np.flatnonzero(edits <= self.edits[p]):
-                out.append((int(p[k]), max(0, int(end[k] - self.size[p[k]])), int(end[k]), int(edits[k])))
+        """``(item, start, end, edits)`` for each part of an item with a passage in ``data``.
+
+        ``data`` is texts separated by line ends, which no passage crosses.
+        """
+        found, out = self._candidates(data), []
+        for at in range(0, found.shape[1], 4096):
+            item, band, part = found[:, at:at + 4096]
+            first = part * PIECE + (band - 1) * STEP
+            places = first[:, None] + np.arange(2 * PIECE + WIDTH)
+            text = np.where((places >= 0) & (places < len(data)), data[np.clip(places, 0, len(data) - 1)], 10)
+            own = self.text[(self.starts[item] + part * PIECE)[:, None] + np.arange(2 * PIECE)]
+            start, end, edits = self._aligned(text, own, self.size[item], self.edits[item])
+            out += [(int(item[k]), int(first[k] + start[k]), int(first[k] + end[k]), int(edits[k])) for k in np.flatnonzero(end)]
         return out
 
+    @staticmethod
+    def _aligned(text: np.ndarray, own: np.ndarray, size: np.ndarray, budget: np.ndarray):
+        """First start, last end and least edits of the passages in each row; the end is 0 if there is none.
+
+        For every diagonal and number of edits, ``best`` is the earliest start
+        from which the characters so far can be aligned.  Starts and ends are
+        equal characters; edits left over stand for characters beyond them.
+        """
+        most = PIECE // PER_EDIT
+        best = np.full((most + 1, len(text), WIDTH), NONE)
+        start, end, edits = np.full(len(text), 1 << 14), np.zeros(len(text), np.int64), np.full(len(text), most + 1)
+        columns = np.arange(WIDTH, dtype=np.int16)
+        for i in range(own.shape[1]):
+            here = text[:, i:i + WIDTH]
+            same, bar = here == own[:, i, None], here == 10
+            step = np.empty_like(best)
+            step[0] = np.where(same, np.minimum(best[0], i * WIDTH + columns), NONE)
+            for e in range(1, most + 1):
+                step[e] = np.where(same, np.minimum(best[e], step[0]), np.where(bar, NONE, best[e - 1]))
+            for e in range(most + 1):
+                length = i + 1 - step[e] // WIDTH
+                rows, column = np.nonzero(same & (step[e] < NONE) & (length + (budget - e)[:, None] >= size[:, None]) & (budget >= e)[:, None])
+                if len(rows):
+                    old = step[e][rows, column].astype(np.int64)
+                    np.minimum.at(start, rows, old // WIDTH + old % WIDTH)
+                    np.maximum.at(end, rows, i + 1 + column)
+                    np.minimum.at(edits, rows, e + np.maximum(size[rows] - length[rows, column], 0))
+            after = text[:, i + 1:i + WIDTH] == 10
+            for e in range(1, most + 1):
+                step[e, :, :-1] = np.minimum(step[e, :, :-1], best[e - 1, :, 1:])
+                step[e, :, 1:] = np.minimum(step[e, :, 1:], np.where(after, NONE, step[e - 1, :, :-1]))
+            best = step
+        return start, end, edits
+
 
 def _original(text: str, start: int, end: int) -> tuple[int, int]:
     """Code-point span in ``text`` of the bytes ``start`` to ``end`` of ``plain(text)``."""
@@ -149,15 +175,15 @@ def _original(text: str, start: int, end: int) -> tuple[int, int]:
 
 def _search_block(items: list[tuple[int, str]]):
     def each(batches):
-        index = Pieces(items)
+        index = Items(items)
         for b in batches:
             texts = [plain(t.as_py()) for t in b.column(1)]
             starts = np.cumsum([0] + [len(t) + 1 for t in texts])
             found: dict[tuple[int, int], list[int]] = {}
-            for piece, start, end, edits in index.search(np.frombuffer(b"\n".join(texts), np.uint8)):
-                row = int(np.searchsorted(starts, (start + end) // 2, "right")) - 1
+            for item, start, end, edits in index.search(np.frombuffer(b"\n".join(texts), np.uint8)):
+                row = int(np.searchsorted(starts, start, "right")) - 1
                 span = max(start - starts[row], 0), min(end - starts[row], len(texts[row]))
-                key = row, index.items[piece]
+                key = row, index.ids[item]
                 old = found.get(key, [*span, edits])
                 found[key] = [min(old[0], span[0]), max(old[1], span[1]), min(old[2], edits)]
             rows = []
@@ -175,7 +201,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item of which it holds a passage.
 
     ``start`` and ``end`` are code points of the text from the first to the
-    last passage found; ``edits`` is the smallest edit count among the pieces.
+    last passage found; ``edits`` is the smallest edit count among the passages.
     Null or empty texts, and items under ``SHORTEST`` characters, match
     nothing.  Repeated rows of either table give repeated or merged rows of
     the same content.  Without benchmark items the result is empty.

@@ -34,6 +34,15 @@ def test_passages(documents, benchmark):
     assert found[3].start == 0 and found[3].end == len(upper)
 
 
+def test_passages_at_any_offset(documents, benchmark):
+    docs = {at: f"{prose(at + 20, 40)} . {ITEM[at:at + 82]} . {prose(at + 21, 40)}" for at in range(0, len(ITEM) - 82, 3)}
+    found = {r.doc_id: r for r in benchmark_passages(documents(docs.items()), benchmark).collect()}
+    assert sorted(found) == sorted(docs)
+    assert all(ITEM[at + 6:at + 76] in docs[at][r.start:r.end] and r.end - r.start < 110 for at, r in found.items())
+    # Half a passage at the end of one text and half at the start of the next are no copy.
+    assert benchmark_passages(documents([(1, "x " + ITEM[100:142]), (2, ITEM[142:184] + " x")]).coalesce(1), benchmark).count() == 0
+
+
 def test_odd_rows(odd_documents, documents, benchmark):
     assert benchmark_passages(odd_documents, benchmark).count() == 0
     assert benchmark_passages(documents([]), benchmark).count() == 0
