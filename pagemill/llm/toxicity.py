@@ -7,7 +7,9 @@ more often labelled toxic texts have a word that starts this way, where rare
 beginnings borrow from shorter ones.  So inflected and compound insults of any
 language are found once their stem is known.  The other four are short word
 lists that are composed with it: they decide what kind of clause an insult
-stands in (plain, aimed at someone, a threat, negated, or reported).
+stands in (plain, aimed at someone, a threat, negated, or reported).  A threat
+and its target in one clause also count without any insult, unless the threat
+is negated or reported.
 
 A text is judged by the evidence of its clauses of each kind, with weights
 fitted to the labelled texts around fixed prior weights; a word alone, without
@@ -42,14 +44,19 @@ INSULTS = ["clown", "disgusting", "dumb", "fool", "idiot", "loser", "moron", "pa
 INSULT_EVIDENCE = 4.0
 THREATS = {"kill", "hurt", "destroy", "beat", "die", "burn", "tuer", "mourir", "töten", "sterben", "matar", "morir"}
 TARGETS = {"you", "your", "you're", "he", "she", "they", "him", "them", "tu", "toi", "vous", "du", "dich", "ihr", "usted", "ustedes"}
+#: The threat that is also the German article, and the targets it therefore does not go with.
+ARTICLE, GERMAN_TARGETS = "die", {"du", "dich", "ihr"}
 NEGATIONS = {"not", "no", "never", "isn't", "aren't", "nicht", "kein", "keine", "jamais", "nunca"}
 REPORTS = {"said", "says", "wrote", "called", "quoted", "sagte", "schrieb", "dit", "écrit", "dijo", "escribió"}
 #: Kinds of clauses, and the weight of their evidence before fitting.
-KINDS = {"plain": 1.0, "aimed": 1.2, "threat": 1.5, "negated": 0.6, "reported": 0.6}
+KINDS = {"plain": 1.0, "aimed": 1.2, "threat": 1.5, "negated": 0.6, "reported": 0.6, "menace": 1.5}
+#: Evidence of a threat with its target, whatever else the clause says.
+MENACE_EVIDENCE = 4.0
 PRIOR_BIAS = -3.0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CLAUSE = re.compile(r"[.,;:!?\n\"()]+")
+_THREAT = re.compile(rf"\b(?:{'|'.join(sorted(THREATS))})\b")
 
 
 def _states(word: str) -> list[str]:
@@ -99,17 +106,34 @@ def clause_kind(words: list[str], at: int) -> str:
     return "aimed" if TARGETS & set(words) else "plain"
 
 
+def menace(words: list[str]) -> str | None:
+    """The kind of match that a threat and its target make in a clause, None if it has no such pair."""
+    targets = TARGETS.intersection(words)
+    found = None
+    for at, word in enumerate(words if targets else ()):
+        if word in THREATS and (word != ARTICLE or targets - GERMAN_TARGETS):
+            kind = clause_kind(words, at)
+            if kind == "threat":
+                return "menace"
+            found = kind
+    return found
+
+
 def clause_evidence(text: str | None, insults: Insults) -> list[float]:
-    """Per kind of clause, the damped sum of its clauses' strongest insults."""
+    """Per kind of clause, the damped sum of its clauses' strongest insults and of their threats."""
     text = (text or "").lower()
     sums = dict.fromkeys(KINDS, 0.0)
-    if any(map(insults, text.split())):
+    insulting, threatening = any(map(insults, text.split())), _THREAT.search(text)
+    if insulting or threatening:
         for clause in _CLAUSE.split(text):
             words = clause.split()
-            evidence = list(map(insults, words))
+            evidence = list(map(insults, words)) if insulting else []
             if any(evidence):
                 at = int(np.argmax(evidence))
                 sums[clause_kind(words, at)] += evidence[at]
+            kind = menace(words) if threatening else None
+            if kind:
+                sums[kind] += MENACE_EVIDENCE
     return [float(np.log1p(s)) for s in sums.values()]
 
 

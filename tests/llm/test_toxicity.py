@@ -37,6 +37,16 @@ def test_clause_kinds(clause, kind):
     assert clause_kind(clause.split(), clause.split().index("idiot")) == kind
 
 
+def test_threats_without_insults(spark, documents):
+    # All messages are made up for the test.
+    texts = ["I will kill you", "wait, they will burn your house!", "ich werde dich töten", "I will not kill you", "he said I will kill you",
+             "kill the process", "you know the way", "die Frau und du"]
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity_scores(documents(enumerate(texts)), labels).collect()}
+    assert [found[i].predicted for i in range(8)] == [1, 1, 1, 0, 0, 0, 0, 0]
+    assert found[5].score == found[6].score == found[7].score < found[3].score < found[0].score
+
+
 def test_odd_rows(spark, odd_documents, documents):
     labels = spark.createDataFrame([(5, 1), (None, 0), (1, None)], "doc_id long, toxic int")
     found = toxicity_scores(odd_documents, labels.limit(0)).collect()
