@@ -86,12 +86,14 @@ def _nodes(blocks: DataFrame) -> DataFrame:
     """Every distinct opening: ``digest``, ``parent``, ``depth``, ``size`` of its last text, ``n_convs`` and ``conv_id``."""
     different = staged(blocks.filter(F.size("prefixes") > 0).groupBy("start", "before", "prefixes", "sizes")
                        .agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id")), "trie_blocks")
-    forks = different.groupBy("before").count().filter("count > 1").select("before")
+    # All conversations start at the root, so first blocks are compared without asking whether they diverge.
+    first, later = different.filter("start = 0"), different.filter("start > 0")
+    forks = later.groupBy("before").count().filter("count > 1").select("before")
     turns = lambda df: df.select("start", "before", "prefixes", "n_convs", "conv_id", F.posexplode(F.arrays_zip("prefixes", "sizes"))) \
         .select(F.col("col.prefixes").alias("digest"), F.expr("IF(pos = 0, before, prefixes[pos - 1])").alias("parent"),
                 (F.col("start") + F.col("pos") + 1).alias("depth"), F.col("col.sizes").alias("size"), "n_convs", "conv_id")
-    agreed = turns(different.join(forks, "before", "left_anti"))
-    refined = turns(different.join(forks, "before", "left_semi")).groupBy("digest", "parent", "depth", "size") \
+    agreed = turns(later.join(forks, "before", "left_anti"))
+    refined = turns(first.unionByName(later.join(forks, "before", "left_semi"))).groupBy("digest", "parent", "depth", "size") \
         .agg(F.sum("n_convs").alias("n_convs"), F.min("conv_id").alias("conv_id"))
     root = blocks.filter("start = 0").agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id")).filter("n_convs > 0") \
         .select(F.lit(ROOT).alias("digest"), F.lit(None).cast("binary").alias("parent"), F.lit(0).cast("long").alias("depth"),
