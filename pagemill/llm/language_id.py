@@ -44,6 +44,8 @@ PRIOR = 1000.0
 SCALE = 64.0
 #: Characters taken from a text, words counted and words remembered at a time.
 SLICE, COUNTED, REMEMBERED = 1 << 20, 500_000, 500_000
+#: Words that wait to be scored together, and words in one lattice.
+WAITING, SCORED = 500_000, 20_000
 
 
 def vocabulary(path: str | None = None) -> tuple[bytes, ...]:
@@ -165,15 +167,25 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return map_batches(texts, each, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
+def _joined(batches):
+    """Batches of about ``SCORED`` rows, made of smaller ones."""
+    waiting = []
+    for b in batches:
+        waiting.append(b)
+        if sum(x.num_rows for x in waiting) >= SCORED:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if any(b.num_rows for b in waiting):
+        yield pa.concat_batches(waiting)
+
+
 def _piece_counts(words: DataFrame, vocab: tuple[bytes, ...], langs: list[str], scaled: np.ndarray) -> np.ndarray:
     """Expected uses of each piece in each language, a row per piece."""
     place = {lang: i for i, lang in enumerate(langs)}
 
     def each(batches):
         counts = np.zeros(scaled.size)
-        for b in batches:
-            if not b.num_rows:
-                continue
+        for b in _joined(batches):
             lattice = _pieces(vocab).lattice(b.column(1).to_pylist())
             lang = np.array([place[x] for x in b.column(0).to_pylist()])[lattice.word]
             weight = scaled[lattice.piece, lang]
@@ -203,6 +215,31 @@ def fit(texts: DataFrame, vocab: tuple[bytes, ...]) -> tuple[list[str], np.ndarr
     return langs, scaled
 
 
+class _WordScores:
+    """Log-probabilities of words per language; each different word is scored once while it is remembered."""
+
+    def __init__(self, pieces: Pieces, scaled: np.ndarray):
+        self.pieces, self.scaled = pieces, scaled
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.scores = np.zeros((0, self.scaled.shape[1]))
+
+    def add(self, totals: np.ndarray, texts: list[tuple[int, list[str]]]) -> None:
+        """Adds the scores of each text's words to its row of ``totals``."""
+        if len(self.place) > REMEMBERED:
+            self.forget()
+        new = [w for w in dict.fromkeys(w for _, words in texts for w in words) if w not in self.place]
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        parts = [self.pieces.lattice(new[at:at + SCORED]).log_scores(self.scaled) for at in range(0, len(new), SCORED)]
+        if parts:
+            self.scores = np.concatenate([self.scores, *parts])
+        for row, words in texts:
+            if words:
+                totals[row] += self.scores[[self.place[w] for w in words]].sum(axis=0)
+
+
 def predict_languages(docs: DataFrame, vocab: tuple[bytes, ...], folds: int = FOLDS) -> DataFrame:
     """Columns ``doc_id``, ``held_out``, ``lang_pred`` and ``score``, one row per row of ``docs``.
 
@@ -219,42 +256,28 @@ def predict_languages(docs: DataFrame, vocab: tuple[bytes, ...], folds: int = FO
     langs, scaled = fit(rows.filter("NOT held_out AND lang IS NOT NULL AND text IS NOT NULL").select("lang", "text"), vocab)
 
     def each(batches):
-        known: dict[str, int] = {}
-        scores = np.zeros((0, len(langs)))
+        memory = _WordScores(_pieces(vocab), scaled)
         for b in batches:
-            if len(known) > REMEMBERED:
-                known, scores = {}, scores[:0]
-            preds, probs = [], []
-            for text in b.column(2):
-                text, total = text.as_py(), np.zeros(len(langs))
-                for words in words_of(text or "") if langs else ():
-                    new = [w for w in dict.fromkeys(words) if w not in known]
-                    if new:
-                        known.update(zip(new, range(len(known), len(known) + len(new))))
-                        scores = _grown(scores, len(known))
-                        scores[len(known) - len(new):len(known)] = _pieces(vocab).lattice(new).log_scores(scaled)
-                    total += scores[[known[w] for w in words]].sum(axis=0)
-                if text is None or not langs:
-                    preds.append(UNKNOWN)
-                    probs.append(0.0)
-                    continue
-                best = int(total.argmax())
-                preds.append(langs[best])
-                probs.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(preds, pa.string()), pa.array(probs, pa.float64())],
-                                             ["doc_id", "held_out", "lang_pred", "score"])
+            totals, waiting, n_words = np.zeros((b.num_rows, len(langs))), [], 0
+            for i, text in enumerate(b.column(2)):
+                for words in words_of(text.as_py() or "") if langs else ():
+                    waiting.append((i, words))
+                    n_words += len(words)
+                    if n_words > WAITING:
+                        memory.add(totals, waiting)
+                        waiting, n_words = [], 0
+            memory.add(totals, waiting)
+            known = b.column(2).is_valid().to_numpy(zero_copy_only=False) & bool(langs)
+            best = totals.argmax(axis=1) if langs else np.zeros(b.num_rows, int)
+            score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1) if langs else np.zeros(b.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), b.column(1), pa.array([langs[i] if k else UNKNOWN for i, k in zip(best, known)], pa.string()),
+                 pa.array(np.where(known, score, 0.0))], ["doc_id", "held_out", "lang_pred", "score"])
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     return map_batches(rows.select("doc_id", "held_out", lettered.alias("text")), each,
                        "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def _grown(rows: np.ndarray, size: int) -> np.ndarray:
-    """``rows`` with room for ``size`` of them, at least doubled when it has to grow."""
-    if size <= len(rows):
-        return rows
-    return np.concatenate([rows, np.zeros((max(size, 2 * len(rows)) - len(rows), rows.shape[1]))])
-
-
 def run_languages(spark, folder):
     return predict_languages(read(spark, folder, DOCUMENTS), vocabulary())
