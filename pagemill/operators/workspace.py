@@ -76,6 +76,14 @@ def page_title(pages: DataFrame):
         .otherwise(F.lit(""))
 
 
+def first_blocks(blocks: DataFrame, n: int = PREVIEW_BLOCKS) -> DataFrame:
+    """``ws_page_id`` and ``b``, its first ``n`` blocks in order as ``(rn, text)``."""
+    w = Window.partitionBy("ws_page_id").orderBy("pos")
+    first = blocks.select("ws_page_id", "pos", F.coalesce("text", F.lit("")).alias("text")) \
+        .withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= n)
+    return first.groupBy("ws_page_id").agg(F.array_sort(F.collect_list(F.struct("rn", "text"))).alias("b"))
+
+
 def previews(blocks: DataFrame, n: int = PREVIEW_BLOCKS, chars: int = PREVIEW_CHARS) -> DataFrame:
     """ws_page_id, content_preview: the first ``n`` blocks' text joined by newlines, cut.
 
@@ -83,11 +91,7 @@ def previews(blocks: DataFrame, n: int = PREVIEW_BLOCKS, chars: int = PREVIEW_CH
     shuffle, so a page with very many blocks still moves only ``n`` rows per
     map task.
     """
-    w = Window.partitionBy("ws_page_id").orderBy("pos")
-    first = blocks.select("ws_page_id", "pos", F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= n)
-    agg = first.groupBy("ws_page_id").agg(F.array_sort(F.collect_list(F.struct("rn", "text"))).alias("b"))
-    return agg.select("ws_page_id", C.cut(F.array_join(F.transform("b", lambda x: x["text"]), "\n"), chars)
+    return first_blocks(blocks, n).select("ws_page_id", C.cut(F.array_join(F.transform("b", lambda x: x["text"]), "\n"), chars)
                       .alias("content_preview"))
 
 
@@ -277,39 +281,80 @@ def run_get_page_previews(spark, base):
     return get_page_previews(requests, _t(spark, base, tables.WS_PAGES), _t(spark, base, tables.WS_BLOCKS))
 
 
-def write_appends(requests: DataFrame, pages: DataFrame, blocks: DataFrame, root: str) -> None:
-    """Append the new paragraph blocks to ``root/blocks`` and rejected requests to ``root/quarantine``.
-
-    Rejections are written first and blocks last, each as one append.
-    """
-    append_requests(requests, pages).filter(F.col("error").isNotNull()) \
-        .select("request_id", "page_id", "error").write.mode("append").parquet(root + "/quarantine")
-    new = append_text_blocks(requests, pages, blocks)
-    new.select("ws_page_id", "pos", F.lit("paragraph").alias("type"), "text", F.lit(None).cast("string").alias("icon"),
-               F.lit(None).cast("string").alias("language"), "request_id", "appended") \
-        .write.mode("append").parquet(root + "/blocks")
-
-
 def append_to_store(requests: DataFrame, store) -> None:
     """Add append requests to the pages of a ``WorkspaceStore``, where every later read finds them.
 
-    Requests that were applied before are skipped, so a rerun appends nothing twice.
+    Rejected requests go to the store's quarantine.  Requests that were
+    applied before are skipped, so a rerun appends nothing twice.
     """
-    done = store.appends()
+    requests = requests.filter(F.col("tool") == "append_blocks")
+    asked = requests.select(F.col("page_id").alias("ws_page_id"))
+    done = store.appends(near=asked)
     if done is not None:
         requests = requests.join(done.select("request_id"), "request_id", "left_anti")
-    new = append_text_blocks(requests, store.pages(), store.blocks())
+    pages = store.pages(near=asked)
+    store.write_rejected(append_requests(requests, pages).filter(F.col("error").isNotNull()).select("request_id", "error"))
+    new = append_text_blocks(requests, pages, store.blocks(near=asked)).cache()
     none = F.lit(None).cast("string")
-    store.append(new.select("request_id", "ws_page_id", "pos", F.lit("paragraph").alias("type"), "text", none.alias("icon"),
+    times = R.distinct_requests(requests).select("request_id", "received_at")
+    store.append(new.select("request_id", "ws_page_id", "appended").distinct().join(times, "request_id"),
+                 new.select("request_id", "ws_page_id", "pos", F.lit("paragraph").alias("type"), "text", none.alias("icon"),
                             none.alias("language")))
+    new.unpersist()
 
 
-def run_append_text_blocks(spark, base):
+def page_reads_after_appends(requests: DataFrame, store) -> DataFrame:
+    """Answer get-page requests with the page as it stood when they arrived.
+
+    Appends and reads form one log per page, ordered by arrival.  How much of a
+    page a read sees follows from the number of blocks appended before it,
+    summed by day first, so a page that gets most requests is spread over many
+    tasks.  Blocks are only ever added at the end: what a read shows is the
+    start of the page as it stands now.
+    """
+    asked = R.distinct_requests(requests.filter((F.col("tool") == "get_page") & C.non_empty("page_id"))) \
+        .select("request_id", F.col("page_id").alias("ws_page_id"), "received_at", F.lit(0).alias("appended"))
+    appends = store.appends(near=asked)
+    events = asked.withColumn("read", F.lit(True))
+    if appends is not None:
+        events = events.unionByName(appends.withColumn("read", F.lit(False)))
+    day = F.floor(F.unix_micros("received_at") / F.lit(86400 * 10 ** 6))
+    reads = sum_before_in_group(events, "ws_page_id", day, ["received_at", "request_id"], "appended", "n_appended").filter("read")
+    blocks = store.blocks(near=asked).join(asked.select("ws_page_id"), "ws_page_id", "left_semi")
+    stored = blocks.filter("request_id IS NULL").groupBy("ws_page_id").agg(F.count("*").alias("n_stored"))
+    first = first_blocks(blocks).select("ws_page_id", F.transform("b", lambda x: C.cut(x["text"], PREVIEW_CHARS)).alias("texts"))
+    known = store.pages(near=asked).select("ws_page_id").join(stored, "ws_page_id", "left").join(first, "ws_page_id", "left") \
+        .withColumn("known", F.lit(True))
+    seen = F.col("n_appended") + F.coalesce("n_stored", F.lit(0))
+    shown = F.array_join(F.slice("texts", 1, F.least(seen, F.lit(PREVIEW_BLOCKS)).cast("int")), "\n")
+    only = lambda c: F.when(F.col("known"), c)
+    return reads.join(known, "ws_page_id", "left").select(
+        "request_id", only(F.col("ws_page_id")).alias("ws_page_id"), only(seen).cast("long").alias("n_blocks"),
+        only(F.col("n_appended")).cast("long").alias("n_appended"),
+        only(F.coalesce(C.cut(shown, PREVIEW_CHARS), F.lit(""))).alias("content_preview"),
+        F.when(F.col("known").isNull(), F.concat(F.lit("Page not found: "), F.col("ws_page_id"))).alias("error"))
+
+
+def _stored_workspace(spark, base, job: str):
+    """A store that stands on the stored workspace tables and keeps its additions in a folder of its own."""
     from ..session import scratch_dir
-    root = scratch_dir(spark, "append_text_blocks")
-    write_appends(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.WS_PAGES),
-                  _t(spark, base, tables.WS_BLOCKS), root)
-    return spark.read.parquet(root + "/blocks").select("request_id", "ws_page_id", "pos", "text", "appended")
+    from ..sources.workspace_store import WorkspaceStore
+    return WorkspaceStore(spark, scratch_dir(spark, job), _t(spark, base, tables.WS_PAGES), _t(spark, base, tables.WS_BLOCKS))
+
+
+def run_append_text_blocks(spark, base):
+    """Append to the stored workspace; return the added blocks as they stand on their pages."""
+    store = _stored_workspace(spark, base, "append_text_blocks")
+    append_to_store(_t(spark, base, tables.REQUESTS), store)
+    return store.blocks().filter(F.col("request_id").isNotNull()).join(store.appends().select("request_id", "appended"), "request_id") \
+        .select("request_id", "ws_page_id", "pos", "text", "appended")
+
+
+def run_page_reads_after_appends(spark, base):
+    store = _stored_workspace(spark, base, "page_reads_after_appends")
+    requests = _t(spark, base, tables.REQUESTS)
+    append_to_store(requests, store)
+    return page_reads_after_appends(requests, store)
 
 
 def run_text_to_pages(spark, base):
@@ -406,6 +451,24 @@ SELECT n.request_id, n.ws_page_id, CAST(coalesce(l.start, 0) + n.before + n.i -
 FROM (SELECT *, unnest(generate_series(1, len(p))) AS i FROM numbered) n LEFT JOIN last l USING (ws_page_id)
 """
 
+PAGE_READS_AFTER_APPENDS_SQL = r"""
+WITH added AS (""" + APPEND_TEXT_BLOCKS_SQL + r"""),
+r AS (SELECT DISTINCT request_id, tool, page_id, received_at FROM scrape_requests WHERE tool IN ('get_page', 'append_blocks')),
+asked AS (SELECT request_id, page_id, received_at FROM r WHERE tool = 'get_page' AND coalesce(page_id, '') <> ''),
+b AS (SELECT ws_page_id, pos, text, NULL AS at, NULL AS asker FROM workspace_blocks
+      UNION ALL SELECT a.ws_page_id, a.pos, a.text, r.received_at, a.request_id FROM added a JOIN r USING (request_id)),
+seen AS (SELECT asked.request_id, b.asker, coalesce(b.text, '') AS text, row_number() OVER (PARTITION BY asked.request_id ORDER BY b.pos) AS rn
+         FROM asked JOIN b ON b.ws_page_id = asked.page_id
+         AND (b.asker IS NULL OR (b.at, b.asker) < (asked.received_at, asked.request_id))),
+pv AS (SELECT request_id, count(*) AS n, count(asker) AS n_added,
+              substr(string_agg(text, chr(10) ORDER BY rn) FILTER (WHERE rn <= 50), 1, 3000) AS preview FROM seen GROUP BY 1)
+SELECT a.request_id, p.ws_page_id, CASE WHEN p.ws_page_id IS NOT NULL THEN coalesce(pv.n, 0) END AS n_blocks,
+       CASE WHEN p.ws_page_id IS NOT NULL THEN coalesce(pv.n_added, 0) END AS n_appended,
+       CASE WHEN p.ws_page_id IS NOT NULL THEN coalesce(pv.preview, '') END AS content_preview,
+       CASE WHEN p.ws_page_id IS NULL THEN 'Page not found: ' || a.page_id END AS error
+FROM asked a LEFT JOIN workspace_pages p ON p.ws_page_id = a.page_id LEFT JOIN pv USING (request_id)
+"""
+
 WORKSPACE_TREE_SQL = r"""
 WITH RECURSIVE par AS (
   SELECT ws_page_id, parent_id AS parent FROM workspace_pages

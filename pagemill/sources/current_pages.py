@@ -1,79 +1,54 @@
 """The current-pages table: per url_key the newest crawl snapshot.
 
-Keys are hashed into a fixed number of buckets.  A merge drops the snapshots
-that were merged before (their ids are kept beside the table), then rewrites
-only the buckets that the others fall into: per key the newest row (latest
-``fetched_at``, then greatest ``snap_id``) of the old rows and the new ones,
-with the fetch counts added up.  A commit log names the version folder of
-each bucket; it is written last, in one file, and makes the merge visible.
-So offering snapshots again changes nothing, a job restarted after a stop ends
-with the same table, folders left by an interrupted merge are never read, and
-any batches in any order give the same rows.
+A merge appends the snapshots that were not merged before to a log by
+``url_key``; it reads only the ids in the buckets it touches and rewrites
+nothing.  The table is the log seen through one window: per key the newest
+snapshot (latest ``fetched_at``, then greatest ``snap_id``) and the number of
+all.  So any batches in any order, repeated or not, give the same table.  Now
+and then the log is compacted: it keeps every snapshot's id and time, but the
+HTML of current pages only.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import udfs
-from .workspace_store import _exists
+from .commit_log import BUCKETS, MANY_BATCHES, CommitLog
 
-COLUMNS = ["url_key", "snap_id", "fetched_at", "http_status", "html", "n_fetches"]
-BUCKETS = 64
+COLUMNS = ["url_key", "snap_id", "fetched_at", "http_status", "html"]
+#: Snapshots a bucket should hold; compaction raises the number of buckets with the log.
+PER_BUCKET = 1_000_000
 
 
 class CurrentPages:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.log_path = self.root + "/_commits"
-
-    def _versions(self) -> list:
-        """Newest committed (bucket, path, version) of every bucket; at most ``buckets`` rows."""
-        if not _exists(self.spark, self.log_path):
-            return []
-        log = self.spark.read.parquet(self.log_path)
-        return log.groupBy("bucket").agg(F.max_by("path", "version").alias("path"), F.max("version").alias("version")).collect()
-
-    def _read(self, part: str, versions: list) -> DataFrame | None:
-        paths = ["%s/%s/bucket=%d" % (v["path"], part, v["bucket"]) for v in versions]
-        return self.spark.read.parquet(*paths) if paths else None
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = CommitLog(spark, root, "url_key")
 
     def table(self) -> DataFrame | None:
-        rows = self._read("pages", self._versions())
-        return None if rows is None else rows.select(*COLUMNS)
+        """One row per ``url_key`` with ``n_fetches``, or None before the first merge."""
+        rows = self.log.read("snapshots")
+        if rows is None:
+            return None
+        w = Window.partitionBy("url_key").orderBy(F.col("fetched_at").desc(), F.col("snap_id").desc())
+        newest = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+        return newest.join(rows.groupBy("url_key").agg(F.count("*").alias("n_fetches")), "url_key")
 
     def merge(self, snaps: DataFrame) -> bool:
-        """Upsert the snapshots not merged before; False when there are none."""
-        versions = self._versions()
-        batch = snaps.select("url", "snap_id", "fetched_at", "http_status", "html") \
-            .withColumn("url_key", udfs.url_key("url")).withColumn("n_fetches", F.lit(1).cast("long")).select(*COLUMNS)
-        seen = self._read("seen", versions)
+        """Add the snapshots not merged before; False when there are none."""
+        batch = snaps.withColumn("url_key", udfs.url_key("url")).select(*COLUMNS)
+        seen = self.log.read("snapshots", near=batch)
         if seen is not None:
-            batch = batch.join(seen, "snap_id", "left_anti")
-        bucket = F.pmod(F.xxhash64("url_key"), F.lit(self.buckets)).cast("int").alias("bucket")
-        path = "%s/%s" % (self.root, uuid.uuid4().hex)
-        batch.select(*COLUMNS, bucket).write.parquet(path + "/new")
-        batch = self.spark.read.parquet(path + "/new")
-        touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-        if not touched:
-            return False
-        old = [v for v in versions if v["bucket"] in touched]
-        rows, ids = batch, batch.select("snap_id", "bucket")
-        if old:
-            rows = rows.unionByName(self._read("pages", old).select(*COLUMNS).select("*", bucket))
-            for v in old:
-                ids = ids.unionByName(self._read("seen", [v]).select("snap_id", F.lit(v["bucket"]).alias("bucket")))
-        w = Window.partitionBy("url_key").orderBy(F.col("fetched_at").desc(), F.col("snap_id").desc())
-        totals = rows.groupBy("url_key").agg(F.sum("n_fetches").alias("total"))
-        newest = rows.drop("n_fetches").withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-        newest.join(totals, "url_key").withColumnRenamed("total", "n_fetches").write.partitionBy("bucket").parquet(path + "/pages")
-        ids.write.partitionBy("bucket").parquet(path + "/seen")
-        version = max((v["version"] for v in versions), default=0) + 1
-        entries = self.spark.createDataFrame([(b, path, version) for b in touched], "bucket int, path string, version long")
-        entries.coalesce(1).write.mode("append").parquet(self.log_path)
-        return True
+            batch = batch.join(seen.select("snap_id"), "snap_id", "left_anti")
+        merged = not self.log.is_empty("snapshots", self.log.write(snapshots=batch.select(*COLUMNS)))
+        if len(self.log.batches()) > MANY_BATCHES:
+            self.compact()
+        return merged
+
+    def compact(self) -> None:
+        """Merge the files of many small batches and drop the HTML of older snapshots."""
+        rows = self.log.read("snapshots")
+        current = self.table().select("snap_id", F.lit(True).alias("current"))
+        kept = rows.join(current, "snap_id", "left").withColumn("html", F.when(F.col("current"), F.col("html"))).select(*COLUMNS)
+        self.log.compact({"snapshots": kept}, max(BUCKETS, rows.count() // PER_BUCKET))

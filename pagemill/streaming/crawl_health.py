@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .. import tables
 from ..functions import columns as C
-from ..sources.current_pages import _exists
+from ..sources.commit_log import exists
 
 KEY = ["host", "window_start"]
 
@@ -47,7 +47,7 @@ def start(spark: SparkSession, base: str, sink_path: str, checkpoint: str, once:
 
 def current_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     """The table view: partial counts summed per (host, window_start)."""
-    if not _exists(spark, sink_path):
+    if not exists(spark, sink_path):
         return spark.createDataFrame([], "host string, window_start timestamp, n_fetches bigint, n_ok bigint")
     log = spark.read.parquet(sink_path)
     return log.groupBy(*KEY).agg(F.sum("n_fetches").alias("n_fetches"), F.sum("n_ok").alias("n_ok"))

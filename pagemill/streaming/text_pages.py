@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from .. import tables
 from ..functions import columns as C
 from ..operators import workspace as W
+from ..sources.commit_log import append_new
 from ..sources.workspace_store import PAGE_URL_PREFIX, WorkspaceStore, page_id
 
 TITLE_LIMIT = 2000
@@ -42,8 +43,7 @@ def pages_and_blocks(accepted: DataFrame):
 def write_batch(batch: DataFrame, store: WorkspaceStore, quarantine_path: str) -> None:
     """Validate one batch of requests and write its pages, blocks and rejections."""
     reqs = W.text_page_requests(batch).cache()
-    reqs.filter(F.col("error").isNotNull()).select("request_id", "error", "received_at") \
-        .write.mode("append").parquet(quarantine_path)
+    append_new(reqs.filter(F.col("error").isNotNull()).select("request_id", "error", "received_at"), quarantine_path, "request_id")
     pages, blocks = pages_and_blocks(reqs.filter(F.col("error").isNull()))
     store.write(pages, blocks)
     reqs.unpersist()
@@ -81,7 +81,7 @@ def written_blocks(spark: SparkSession, root: str) -> DataFrame:
     pages, blocks = store.pages(), store.blocks()
     if pages is None or blocks is None:
         return spark.createDataFrame([], "request_id string, pos int, text string")
-    return blocks.join(pages.select("ws_page_id", "request_id"), "ws_page_id").select(
+    return blocks.drop("request_id").join(pages.select("ws_page_id", "request_id"), "ws_page_id").select(
         "request_id", F.col("pos").cast("int").alias("pos"), "text")
 
 

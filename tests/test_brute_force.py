@@ -191,9 +191,10 @@ def test_topic_sources(spark, folder):
                 best[host] = (score, k)
         top = sorted(((s, k, h) for h, (s, k) in best.items()), key=lambda x: (-x[0], x[1]))[:3]
         want |= {(t["topic_id"], i + 1, k, h, s) for i, (s, k, h) in enumerate(top)}
-    got = {(r["topic_id"], r["rank"], r["url_key"], r["host"], r["score"])
-           for r in collect(research.topic_source_ranking(tables.read(spark, folder, tables.TOPICS), snaps(spark, folder)))}
-    assert got == want
+    # With the share at 0 all words count as common, at 1 none does.
+    for common in (0.02, 0.0, 0.3, 1.0):
+        ranking = research.topic_source_ranking(tables.read(spark, folder, tables.TOPICS), snaps(spark, folder), common=common)
+        assert {(r["topic_id"], r["rank"], r["url_key"], r["host"], r["score"]) for r in collect(ranking)} == want
 
 
 def test_fetch_stored_pages(spark, folder):

@@ -26,6 +26,7 @@ CASES = {
     "get_page_previews": (workspace.run_get_page_previews, workspace.GET_PAGE_PREVIEWS_SQL),
     "text_to_pages": (workspace.run_text_to_pages, workspace.TEXT_TO_PAGES_SQL),
     "append_text_blocks": (workspace.run_append_text_blocks, workspace.APPEND_TEXT_BLOCKS_SQL),
+    "page_reads_after_appends": (workspace.run_page_reads_after_appends, workspace.PAGE_READS_AFTER_APPENDS_SQL),
     "workspace_tree": (workspace.run_workspace_tree, workspace.WORKSPACE_TREE_SQL),
     "reply_outcomes_daily": (replies.run_reply_outcomes_daily, replies.REPLY_OUTCOMES_DAILY_SQL),
     "route_failures": (replies.run_route_failures, replies.ROUTE_FAILURES_SQL),

@@ -107,6 +107,10 @@ def test_current_pages_upsert_is_order_free_and_replay_safe(spark, odd_dir, scra
     for i in (2, 0, 1):
         assert store.merge(s if i == 1 else parts[i])  # the last offer repeats all earlier snapshots
     assert not store.merge(parts[0])
+    before = store.table().toPandas()
+    store.compact()
+    assert_same(store.table(), before, "compacted")
+    assert not store.merge(parts[0])
     keyed = crawl.keyed(s)
     counts = keyed.groupBy("url_key").agg(F.count(F.lit(1)).alias("n_fetches"))
     want = crawl.current(s).join(counts, "url_key").select(
