@@ -56,6 +56,11 @@ BOILERPLATE_NAMES = re.compile(
     r"social|related|promo|cookie)(?:$|[\s_-])", re.I)
 PARAGRAPHS = frozenset({"p", "pre", "blockquote", "li", "td", "dd"})
 
+# Elements that stand inside a passage of text; all others end one.
+INLINE = frozenset({"a", "abbr", "b", "code", "em", "i", "img", "small", "span", "strong", "sub", "sup", "u"})
+# Elements whose end also ends links left open inside them.
+CELLS = frozenset({"td", "th", "tr", "table", "caption", "object", "marquee"})
+
 ASCII_WS = "\t\n\x0c\r "
 _ENTITY_REF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)")
 
@@ -132,8 +137,15 @@ class _Scanner(_hp.HTMLParser):
         self.seg = []
         self.seg_links = 0
         self.raw_pending = None   # element whose raw text we are inside
+        self.cuts = []            # places in ``body`` where a passage ends
+        self.unclosed = []        # hrefs of links whose parent ended before them; they go on with the next text
+        self.first_line = False   # just after the start of an element that drops a first line end
 
     # -- helpers ---------------------------------------------------------
+    def _cut(self, tag):
+        if tag not in INLINE and (not self.cuts or self.cuts[-1] != len(self.body)):
+            self.cuts.append(len(self.body))
+
     def _flush(self):
         if self.seg:
             text = "".join(self.seg)
@@ -150,6 +162,8 @@ class _Scanner(_hp.HTMLParser):
         self.seg_links = 0
 
     def _push(self, tag, attrs=None):
+        self._cut(tag)
+        self.first_line = tag in ("pre", "listing", "textarea")
         boiler = False
         if attrs:
             for k, v in attrs:
@@ -166,6 +180,7 @@ class _Scanner(_hp.HTMLParser):
             # Text before a block's end belongs to that block.
             self._flush()
         tag, _ = self.stack.pop()
+        self._cut(tag)
         if tag in NOISE:
             self.noise -= 1
         if tag in ("svg", "math"):
@@ -185,7 +200,11 @@ class _Scanner(_hp.HTMLParser):
             t = self.stack[i][0]
             if t in names:
                 while len(self.stack) > i:
+                    if self.stack[-1][0] == "a" and len(self.stack) > i + 1 and self.open_links and not self.foreign:
+                        self.unclosed.append(self.open_links[-1][1])
                     self._pop()
+                if t in CELLS:
+                    self.unclosed = []
                 return True
             if t in stop:
                 return False
@@ -197,10 +216,21 @@ class _Scanner(_hp.HTMLParser):
             self.head_noscript = False
         self.mode = _MODE_IN_BODY
 
+    def _reopen_links(self):
+        """Links whose parent ended before them go on in the next one, as further links."""
+        if self.unclosed and not self.raw_pending:
+            hrefs, self.unclosed = [h for h in self.unclosed if h is not None][-1:], []
+            for href in hrefs:
+                self._push("a")
+                self._open_link({"href": href})
+
     # -- text ------------------------------------------------------------
     def _text(self, data):
+        if self.first_line:
+            data, self.first_line = data.removeprefix("\n"), False
         if not data or self.template:
             return
+        self._reopen_links()
         if self.mode != _MODE_IN_BODY and self.raw_pending is None:
             stripped = data.lstrip(ASCII_WS)
             if not stripped:
@@ -234,6 +264,7 @@ class _Scanner(_hp.HTMLParser):
             self._pop()
 
     def handle_starttag(self, tag, attrs):
+        self.first_line = False
         if self.template:
             if tag == "template":
                 self.template += 1
@@ -299,10 +330,9 @@ class _Scanner(_hp.HTMLParser):
             if "content" in attrs:
                 self.metas.append((attrs["content"], self.noise > 0))
             return
-        if tag in VOID:
-            return
-        if tag == "template":
-            self.template = 1
+        if tag in VOID or tag == "template":
+            self._cut(tag)
+            self.template = int(tag == "template")
             return
         self._push(tag, None)
         if tag == "title":
@@ -327,6 +357,7 @@ class _Scanner(_hp.HTMLParser):
             if self.stack and self.stack[-1][0] in HEADINGS:
                 self._pop()
         elif tag == "a":
+            self.unclosed = []
             if any(t == "a" for t, _ in self.stack):
                 self._pop_until(("a",))
         elif tag in ("td", "th"):
@@ -338,11 +369,14 @@ class _Scanner(_hp.HTMLParser):
                 self._pop()
         if tag in BLOCKS:
             self._flush()
+        elif tag != "a":
+            self._reopen_links()
         if tag == "img":
             if "src" in attrs:
                 self.images.append((attrs.get("alt", ""), attrs["src"], self.noise > 0))
             return
         if tag in VOID:
+            self._cut(tag)
             return
         if tag == "a" and "href" in attrs:
             self._push(tag, attrs.items())
@@ -364,6 +398,7 @@ class _Scanner(_hp.HTMLParser):
             self.raw_pending = tag
 
     def handle_endtag(self, tag):
+        self.first_line = False
         if self.template:
             if tag == "template":
                 self.template -= 1
@@ -387,7 +422,10 @@ class _Scanner(_hp.HTMLParser):
             return
         if tag == "br":
             self._flush()
+            self._cut(tag)
             return
+        if tag == "a":
+            self.unclosed = []
         if tag in HEADINGS:
             self._pop_until(HEADINGS)
             return
@@ -397,6 +435,7 @@ class _Scanner(_hp.HTMLParser):
         if tag == "p":
             if not self._pop_until(("p",), stop=("button", "table", "td", "th", "html")):
                 self._flush()
+                self._cut(tag)
             return
         self._pop_until((tag,))
 
@@ -434,6 +473,13 @@ def normalize_space(text: str) -> str:
     return _JS_SPACE_RUN.sub(" ", text).strip(JS_SPACE)
 
 
+def passages(sc: _Scanner) -> list[str]:
+    """Body text in pieces that no element but inline ones interrupts, white space normalized, empty ones dropped."""
+    edges = [0, *sc.cuts, len(sc.body)]
+    pieces = (normalize_space("".join(sc.body[a:b])) for a, b in zip(edges, edges[1:]))
+    return [p for p in pieces if p]
+
+
 def main_content(sc: _Scanner) -> dict:
     """Article text without boilerplate, and its excerpt, of a scanned page.
 

@@ -76,6 +76,7 @@ PAGE_FIELDS = {
     "images": T.ArrayType(IMAGE),
     "headings": T.ArrayType(T.StringType()),
     "segments": T.ArrayType(SEGMENT),
+    "passages": T.ArrayType(T.StringType()),
     "main": T.StructType([T.StructField("content", T.StringType()), T.StructField("excerpt", T.StringType())]),
 }
 
@@ -122,6 +123,8 @@ def _page_record(url, html_text, fields):
         elif f == "segments":
             rec[f] = [{"text": t, "link_chars": lc, "in_article": a, "in_boiler": b, "is_para": p}
                       for t, lc, a, b, p in sc.segments]
+        elif f == "passages":
+            rec[f] = htmlscan.passages(sc)
         elif f == "main":
             rec[f] = htmlscan.main_content(sc)
     return rec
