@@ -4,6 +4,8 @@ A worklist starts with the text itself.  Every layer taken from it is scanned
 for secrets, then unwrapped: URL, Unicode and character-reference escapes are
 decoded in place, and runs of base64, also those wrapped over several lines,
 are decoded on their own and decompressed if they hold gzip or zlib data.
+Other text may run into base64 without a break, as in a path or after a prefix;
+so a run that makes no sense from its start is also read from every other one.
 Bytes that are not readable text are replaced, so they hide nothing around
 them.  New layers go back to the worklist until none is left.  A layer whose content was already
 seen at the same place is dropped, so self-reproducing data ends too.  Spans
@@ -17,6 +19,7 @@ import base64
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +41,11 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:(?:\r|\\r)?(?:\n|\\n)[A-Za-z0-9+/
 _LINE_END = re.compile(r"(?:\r|\\r)?(?:\n|\\n)")
 _SHORTEST_RUN = 16
 _UNREADABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
-#: A compressed run that unpacks to more bytes is reported whole (kind ``packed``) instead of being scanned.
-LARGEST_LAYER = 64 << 20
+#: Compressed data that unpacks to more bytes is scanned in pieces of this size, which share ``OVERLAP`` bytes.
+LARGEST_LAYER, OVERLAP = 64 << 20, 64 << 10
+#: What shifted data must hold to be worth a look, and how compressed data starts in base64.
+_PROMISING = re.compile(rb"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}|%[0-9A-Fa-f]{2}|\\[ux]|&#|[A-Za-z0-9+/_-]{16}")
+_COMPRESSED = re.compile(r"H4sI|eJ[w-z0-3]|eNo|eAE|eF4")
 MASK = "[SECRET]"
 
 
@@ -61,6 +67,14 @@ class _Layer:
             return self.starts, self.ends
         return int(self.starts[start]), int(self.ends[end - 1])
 
+    def inner(self, text: str, places: np.ndarray, stop: int) -> _Layer:
+        """A layer whose characters start at ``places`` of this one, the last of them ending before ``stop``."""
+        if isinstance(self.starts, int):
+            return _Layer(text, self.starts, self.ends)
+        # A character reaches to where the one after the next starts, at most two places on.
+        last = np.minimum(places + 1, stop - 1) if places[0] != places[-1] else np.full(len(places), stop - 1)
+        return _Layer(text, self.starts[places], self.ends[last])
+
 
 def _character(code: str, base: int) -> str:
     point = int(code, base)
@@ -94,16 +108,70 @@ def _unescaped(layer: _Layer) -> _Layer | None:
     return _Layer(text, np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]))
 
 
+def _is_compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6 and int.from_bytes(data[:2]) % 31 == 0
+
+
+def _bytes(run: str) -> bytes:
+    """What a run of base64 in either alphabet holds; a last character that completes no byte is left out."""
+    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    body = body[:-1] if len(body) % 4 == 1 else body
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _pieces(run: str) -> Iterator[str]:
+    """Decompressed data in overlapping pieces, however large it is."""
+    def inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
+        unpack = zlib.decompressobj(47)
+        try:
+            for chunk in chunks:
+                while chunk:
+                    yield unpack.decompress(chunk, LARGEST_LAYER)
+                    chunk = unpack.unconsumed_tail
+        except zlib.error:
+            return
+
+    chunks = iter([_bytes(run)])
+    while _is_compressed(first := next(chunks, b"")):
+        chunks = inflated(chain([first], chunks))
+    before = b""
+    for chunk in chain([first], chunks):
+        yield _UNREADABLE.sub("\ufffd", (before + chunk).decode("utf-8", "replace"))
+        before = chunk[-OVERLAP:]
+
+
+def _shifted(block: str) -> Iterator[tuple[str, np.ndarray]]:
+    """Data in ``block`` that does not begin where a run does, with the place in ``block`` of each of its bytes."""
+    for lines in _wrapped(block):
+        run = "".join(block[a:b] for a, b in lines).rstrip("=")
+        try:
+            if len(run) < _SHORTEST_RUN or _unpacked(run)[1]:
+                continue
+        except OverflowError:
+            continue
+        starts = {o: _bytes(run[o:]) for o in (1, 2, 3)}
+        for m in _COMPRESSED.finditer(run, 1):
+            data = _bytes(run[m.start():])
+            if _is_compressed(data):
+                unpack = zlib.decompressobj(47)
+                try:
+                    starts[-m.start()] = unpack.decompress(data, LARGEST_LAYER)
+                except zlib.error:
+                    continue
+        for offset, data in starts.items():
+            if _PROMISING.search(data):
+                places = np.concatenate([np.arange(a, b) for a, b in lines])
+                at = offset + np.arange(len(data)) * 4 // 3 if offset > 0 else np.full(len(data), -offset)
+                yield _UNREADABLE.sub("\ufffd", data.decode("latin-1")), places[at]
+
+
 def _unpacked(run: str) -> tuple[str, bool]:
     """The text in a run of base64, decompressed if need be, and whether all of it is readable.
 
     Raises OverflowError if it is too large.
     """
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    whole = len(body) % 4 != 1
-    body = body if whole else body[:-1]
-    data = base64.b64decode(body + "=" * (-len(body) % 4))
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6 and int.from_bytes(data[:2]) % 31 == 0:
+    whole, data = len(run.rstrip("=")) % 4 != 1, _bytes(run)
+    while _is_compressed(data):
         unpack = zlib.decompressobj(47)
         try:
             before, data = data, unpack.decompress(data, LARGEST_LAYER)
@@ -183,25 +251,32 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str, bool]]:
             for start, end, inner in _runs(m[0]):
                 span = layer.span(m.start() + start, m.start() + end)
                 if inner is None:
-                    found.setdefault((*span, "packed"), False)
+                    for piece in _pieces(_LINE_END.sub("", m[0][start:end])):
+                        work.append(_Layer(piece, *span))
+                        drain()
                 elif inner:
                     work.append(_Layer(inner, *span))
+            for inner, places in _shifted(m[0]):
+                work.append(layer.inner(inner, m.start() + places, m.start() + len(m[0])))
+
+    def drain() -> None:
+        while work:
+            layer = work.pop()
+            key = layer.span(0, len(layer.text)) if layer.text else None, hash(layer.text)
+            if not layer.text or key in seen:
+                continue
+            seen.add(key)
+            for start, end, kind in scan(layer.text):
+                found.setdefault((*layer.span(start, end), kind), False)
+            unwrap(layer)
 
     if _ESCAPES.search(text):
         places = np.arange(len(text) + 1)
         unwrap(_Layer(text, places[:-1], places[1:]))
     else:
         unwrap(_Plain(text))
-    while work:
-        layer = work.pop()
-        key = layer.span(0, len(layer.text)), layer.text
-        if not layer.text or key in seen:
-            continue
-        seen.add(key)
-        for start, end, kind in scan(layer.text):
-            found.setdefault((*layer.span(start, end), kind), False)
-        unwrap(layer)
-    order = {kind: i for i, kind in enumerate((*KINDS, "packed"))}
+    drain()
+    order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(((*k, plain) for k, plain in found.items()), key=lambda x: (x[0], order[x[2]], x[1]))
 
 
@@ -214,6 +289,10 @@ class _Plain(_Layer):
     def span(self, start: int, end: int) -> tuple[int, int]:
         return start, end
 
+    def inner(self, text: str, places: np.ndarray, stop: int) -> _Layer:
+        last = np.minimum(places + 2, stop) if places[0] != places[-1] else np.full(len(places), stop)
+        return _Layer(text, places, last)
+
 
 def secret_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of ``(start, end, kind, plain)`` in text order.
