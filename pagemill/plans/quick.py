@@ -23,6 +23,8 @@ from ..functions import columns as C
 from ..functions import udfs
 from ..operators import crawl, pages, replies, results
 from ..operators import requests as R
+from ..session import scratch_dir
+from ..sources import reply_store
 from ..sources.workspace_store import PAGE_URL_PREFIX, WorkspaceStore, page_id
 from . import deep
 
@@ -227,12 +229,13 @@ def run_build_prompts(spark, base):
 
 
 def run_run_extractor(spark, base):
-    return run_extractor(build_prompts(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.SNAPSHOTS)))
+    """Ask the model every different prompt once; replies are kept under the checkpoint folder."""
+    prompts = build_prompts(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.SNAPSHOTS))
+    return reply_store.replies(prompts, scratch_dir(spark, "model_replies") + "/replies", run_extractor)
 
 
 def run_quick_scrape_to_pages(spark, base):
     """Write each accepted request's page and blocks to a workspace store; return the receipts."""
-    from ..session import scratch_dir
     store = WorkspaceStore(spark, scratch_dir(spark, "quick_scrape_to_pages"))
     return quick_scrape_to_pages(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.SNAPSHOTS),
                                  _t(spark, base, tables.REPLIES), store)
@@ -240,9 +243,8 @@ def run_quick_scrape_to_pages(spark, base):
 
 def run_scrape_to_table_rows(spark, base):
     """Append the rows and their bodies under the checkpoint folder; return the filled cells as written."""
-    from ..session import scratch_dir
     root = scratch_dir(spark, "scrape_to_table_rows")
     write_table_rows(_t(spark, base, tables.REQUESTS), _t(spark, base, tables.SNAPSHOTS),
                      _t(spark, base, tables.REPLIES), _t(spark, base, tables.OUTPUTS),
                      _t(spark, base, tables.DB_SCHEMAS), root)
-    return deep.exploded_cells(spark.read.parquet(root + "/rows"))
+    return deep.exploded_cells(deep.table_log(spark, root).read("rows"))

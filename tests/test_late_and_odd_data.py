@@ -105,6 +105,12 @@ def test_table_rows(spark, root):
     rows = deep.exploded_cells(spark.read.parquet(root + "/rows")).collect()
     assert sorted((r.request_id, r.column, r.value) for r in rows) == [("r1", "Name", "T"), ("r1", "Name", "http://a.test"), ("r1", "Notes", "S")]
     assert [tuple(r) for r in spark.read.parquet(root + "/quarantine").collect()] == [("r2", "Unknown table: none")]
+    # A rerun adds no second row, and rows whose commit never came are not there.
+    log = deep.table_log(spark, root)
+    before = log.read("blocks").count()
+    log.read("rows").withColumn("batch_id", F.lit("stopped")).withColumn("bucket", F.lit(0)).write.mode("append").partitionBy("bucket").parquet(root + "/rows")
+    assert deep.write_deep_rows(asked, files, schemas, root).count() == 1
+    assert log.read("rows").count() == 1 and log.read("blocks").count() == before and spark.read.parquet(root + "/quarantine").count() == 1
     snaps = spark.createDataFrame([snapshot(1, html="<title>Free</title><p>text")], SNAPSHOT)
     none = spark.createDataFrame([], "request_id string, url string, attempt int, http_status int, replied_at timestamp, body string")
     mixed = asked.withColumn("mode", F.lit("quick"))
