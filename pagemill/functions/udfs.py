@@ -367,10 +367,6 @@ def reply_parts(c) -> Column:
     return _reply_udf()(F.col(c) if isinstance(c, str) else c)
 
 
-PROPERTY = T.StructType([T.StructField("kind", T.StringType()), T.StructField("value", T.StringType()),
-                         T.StructField("option", T.StringType())])
-
-
 def _runs_text(runs):
     if not isinstance(runs, list):
         return ""
@@ -381,71 +377,6 @@ def _runs_text(runs):
     return "".join(out)
 
 
-def _property_record(text):
-    value = jsontext.loads_lenient(text)
-    if not isinstance(value, dict):
-        return {"kind": None, "value": None, "option": None}
-    kind = value.get("type")
-    kind_s = kind if isinstance(kind, str) else None if kind is None else jsontext.as_text(kind)
-    inner = value.get(kind_s) if kind_s is not None else None
-    option = None
-    if kind_s in ("title", "rich_text"):
-        out = None if inner is None and kind_s in value and value[kind_s] is None else _runs_text(inner)
-    elif kind_s == "url":
-        out = None if inner is None else jsontext.as_text(inner)
-    elif kind_s == "number":
-        out = None if inner is None else jsontext.as_text(inner)
-    elif kind_s == "select":
-        name = inner.get("name") if isinstance(inner, dict) else None
-        out = None if name is None else jsontext.as_text(name)
-        option = out
-    elif kind_s == "date":
-        start = inner.get("start") if isinstance(inner, dict) else None
-        out = None if start is None else jsontext.as_text(start)
-    else:
-        out = jsontext.dumps(value, js_order=False)
-    return {"kind": kind_s, "value": out, "option": option}
-
-
-@functools.lru_cache(maxsize=None)
-def _property_udf():
-    arrow_type = _arrow_type(PROPERTY)
-
-    def props(text: pa.Array) -> pa.Array:
-        return _column([_property_record(t) for t in text.to_pylist()], arrow_type)
-
-    return F.arrow_udf(props, PROPERTY).asNondeterministic()
-
-
-def property_value(c) -> Column:
-    """Flatten one stored property object to (kind, value, option).
-
-    title and rich_text: plain_text of all runs joined; url and number as
-    JSON prints them; select: its name (also in ``option``); date: its start;
-    a null inner object gives null; any other type the whole object as
-    compact JSON in stored key order.  Non-objects give nulls.
-    """
-    return _property_udf()(F.col(c) if isinstance(c, str) else c)
-
-
-@functools.lru_cache(maxsize=None)
-def _property_map_udf():
-    arrow_type = pa.map_(pa.string(), pa.string())
-
-    def props(maps: pa.Array) -> pa.Array:
-        out = []
-        for m in maps.to_pylist():
-            out.append(None if m is None else [(k, _property_record(v)["value"]) for k, v in m])
-        return _column(out, arrow_type)
-
-    return F.arrow_udf(props, T.MapType(T.StringType(), T.StringType())).asNondeterministic()
-
-
-def property_values(c) -> Column:
-    """A row's ``properties`` map with every property flattened as ``property_value`` does."""
-    return _property_map_udf()(F.col(c) if isinstance(c, str) else c)
-
-
 # ---------------------------------------------------------------- shingles and MinHash
 
 SHINGLES = T.StructType([T.StructField("sh", T.ArrayType(T.LongType())), T.StructField("mh", T.ArrayType(T.LongType()))])

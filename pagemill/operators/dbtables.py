@@ -2,8 +2,7 @@
 rates, select options, filtered reads and table queries.
 
 Stored rows hold a ``properties`` map from property name to the property's
-JSON object.  Each property is flattened once per row by a small Arrow UDF
-(``udfs.property_value``); everything else is native.
+JSON object, which Spark's own JSON functions turn into text or typed values.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import tables
 from ..functions import columns as C
+from ..functions import properties as P
 from ..functions import udfs
 from . import requests as R
 
@@ -40,10 +40,26 @@ def column_mapping(schemas: DataFrame) -> DataFrame:
 
 def flatten_properties(rows: DataFrame) -> DataFrame:
     """One row per stored row and property: kind and flattened text value."""
-    df = rows.select("row_id", "database_id", F.explode("properties").alias("prop_name", "json"))
-    p = udfs.property_value("json")
-    return df.select("row_id", "database_id", "prop_name", p.alias("p")).select(
-        "row_id", "database_id", "prop_name", F.col("p.kind").alias("kind"), F.col("p.value").alias("value"))
+    json = F.col("json")
+    return rows.select("row_id", "database_id", F.explode("properties").alias("prop_name", "json")) \
+        .select("row_id", "database_id", "prop_name", P.property_kind(json).alias("kind"), P.property_text(json).alias("value"))
+
+
+def typed_rows(rows: DataFrame, schemas: DataFrame, database_id: str) -> DataFrame:
+    """One table's rows with a typed column for every declared property.
+
+    Columns of the stored row come first; the others lie in the struct
+    ``props``, by the names in ``schemas``, so a filter such as
+    ``props.Price > 10`` compares numbers and runs in the scan's own stage.
+    Of two properties of one name the first counts; kinds that are not known
+    are text.
+    """
+    declared = {}
+    for r in schemas.filter(F.col("database_id") == database_id).orderBy("prop_pos").select("prop_name", "prop_kind").collect():
+        declared.setdefault(r.prop_name, r.prop_kind)
+    value = lambda name, kind: P.typed_property(F.col("properties")[name], kind) if kind in P.TYPED else P.property_text(F.col("properties")[name])
+    props = F.struct(*[value(name, kind).alias(name) for name, kind in declared.items()]) if declared else F.lit(None).alias("props")
+    return rows.filter(F.col("database_id") == database_id).select("row_id", "url", "created_at", props.alias("props"))
 
 
 def property_fill_rates(schemas: DataFrame, rows: DataFrame) -> DataFrame:
@@ -60,12 +76,16 @@ def property_fill_rates(schemas: DataFrame, rows: DataFrame) -> DataFrame:
 
 def select_option_counts(rows: DataFrame) -> DataFrame:
     df = rows.select("database_id", F.explode("properties").alias("prop_name", "json"))
-    df = df.select("database_id", "prop_name", udfs.property_value("json").alias("p")) \
-        .filter(F.col("p.kind") == "select")
-    return df.groupBy("database_id", "prop_name", F.col("p.option").alias("option")).agg(
+    df = df.filter(P.property_kind(F.col("json")) == "select")
+    return df.groupBy("database_id", "prop_name", P.property_text(F.col("json")).alias("option")).agg(
         F.count(F.lit(1)).alias("n_rows"))
 
 
+def _texts() -> Column:
+    """A row's ``properties`` with every property as text."""
+    return F.transform_values("properties", lambda _, json: P.property_text(json))
+
+
 def filter_table_rows(rows: DataFrame, predicate: Column | str | None = None,
                       stored_predicate: Column | str | None = None) -> DataFrame:
     """Rows of workspace tables that satisfy the filters, properties flattened to text.
@@ -79,7 +99,7 @@ def filter_table_rows(rows: DataFrame, predicate: Column | str | None = None,
     """
     if stored_predicate is not None:
         rows = rows.filter(stored_predicate)
-    wide = rows.select("row_id", "database_id", "url", "created_at", udfs.property_values("properties").alias("props"))
+    wide = rows.select("row_id", "database_id", "url", "created_at", _texts().alias("props"))
     if predicate is not None:
         wide = wide.filter(predicate)
     return wide.select("row_id", "database_id", "url", "created_at", F.explode_outer("props").alias("prop_name", "value"))
@@ -105,11 +125,11 @@ def query_table_rows(requests: DataFrame, rows: DataFrame, predicate: Column | s
         .select("request_id", "database_id", page_limit(F.col("page_size")).alias("n"))
     asked = rows.join(reqs.select("database_id").distinct(), "database_id", "left_semi")
     if predicate is not None:
-        asked = asked.withColumn("props", udfs.property_values("properties")).filter(predicate)
+        asked = asked.withColumn("props", _texts()).filter(predicate)
     w = Window.partitionBy("database_id").orderBy("row_id")
     ranked = asked.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= MAX_PAGE_SIZE)
     if predicate is None:
-        ranked = ranked.withColumn("props", udfs.property_values("properties"))
+        ranked = ranked.withColumn("props", _texts())
     picked = reqs.join(ranked.select("database_id", "row_id", "url", "props", "rn"), "database_id").filter(F.col("rn") <= F.col("n"))
     counted = picked.withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy("request_id")).cast("int"))
     return counted.select("request_id", "row_id", F.col("url").alias("row_url"),
