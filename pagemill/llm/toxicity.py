@@ -1,15 +1,16 @@
 """Toxic texts by a weighted finite-state grammar over clauses.
 
-Five small transducers read a clause word by word: one for insults and one
-each for threats, targets, negation and reported speech.  The insult
-transducer is a tree of word beginnings whose arcs carry evidence: how much
-more often labelled toxic texts have a word that starts this way, where rare
-beginnings borrow from shorter ones.  So inflected and compound insults of any
-language are found once their stem is known.  The other four are short word
-lists that are composed with it: they decide what kind of clause an insult
-stands in (plain, aimed at someone, a threat, negated, or reported).  A threat
-and its target in one clause also count without any insult, unless the threat
-is negated or reported.
+Two kinds of transducers read a clause word by word.  The first turns words
+into signs.  For insults it is a tree of word beginnings whose arcs carry
+evidence: how much more often labelled toxic texts have a word that starts this
+way, where rare beginnings borrow from shorter ones.  So inflected and compound
+insults of any language are found once their stem is known.  Threats, intent,
+those who threaten, targets, negation and reported speech are short word lists.
+
+The second kind is composed with the first: ordered patterns over the signs.
+They decide what kind of clause an insult stands in (plain, aimed at someone, a
+threat, negated, or reported), and they find threats that need no insult: who
+means to do what to whom, in the word orders of four languages.
 
 A text is judged by the evidence of its clauses of each kind, with weights
 fitted to the labelled texts around fixed prior weights; a word alone, without
@@ -42,21 +43,33 @@ LEAST = 1.5
 #: Words that the grammar knows before it has seen any label.
 INSULTS = ["clown", "disgusting", "dumb", "fool", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 INSULT_EVIDENCE = 4.0
-THREATS = {"kill", "hurt", "destroy", "beat", "die", "burn", "tuer", "mourir", "töten", "sterben", "matar", "morir"}
-TARGETS = {"you", "your", "you're", "he", "she", "they", "him", "them", "tu", "toi", "vous", "du", "dich", "ihr", "usted", "ustedes"}
-#: The threat that is also the German article, and the targets it therefore does not go with.
-ARTICLE, GERMAN_TARGETS = "die", {"du", "dich", "ihr"}
-NEGATIONS = {"not", "no", "never", "isn't", "aren't", "nicht", "kein", "keine", "jamais", "nunca"}
-REPORTS = {"said", "says", "wrote", "called", "quoted", "sagte", "schrieb", "dit", "écrit", "dijo", "escribió"}
+#: Signs of words: what is done (t) or befalls someone (d, and e for the English word that is a German article), who
+#: does it (a), to whom (y, g, and j for forms that are never the subject, s for oneself), either of them (b),
+#: intent (w), negation (n) and reported speech (r).  Other words are o, the insult in question is x.
+SIGNS = {
+    "t": "kill hurt destroy beat burn tuer töten matar", "d": "sterben mourir morir", "e": "die",
+    "a": "i we ich wir er je nous il ils yo nosotros ellos", "y": "you your you're", "g": "him them du ihr tu toi vous usted ustedes",
+    "j": "dich euch te", "s": "yourself yourselves", "b": "he she they sie",
+    "w": "will shall gonna going want to are am is werde werden wird wirst werdet vais va vas allons vont voy vamos van a quiero",
+    "n": "not no never isn't aren't won't nicht kein keine jamais pas nunca", "r": "said says wrote called quoted sagte schrieb dit écrit dijo escribió",
+}
+_SIGN = {word: sign for sign, words in SIGNS.items() for word in words.split()}
+#: Contractions of someone and an intent.
+_SIGN |= {who + "'ll": sign + "w" for who, sign in (("i", "a"), ("we", "a"), ("they", "b"), ("he", "b"), ("she", "b"), ("you", "y"))}
+#: Clauses around an insult, the first that fits.
+AROUND = [("negated", re.compile("n.{0,2}x")), ("reported", re.compile("r.*x")), ("threat", re.compile("[tde].*x|xo?w+[tde]")),
+          ("aimed", re.compile("[yjgb].*x|x.*[yjgb]"))]
+#: Threats: someone will do it to someone, in either order; someone will suffer it; or is told to do it to himself.
+MENACE = re.compile("[ab][wn]+o?to{0,2}[yjgb]|[ab][wn]+[yjgb]o?t|j[wn]+t|[gb][wn]+o?d|y[wn]+o?e|ts")
 #: Kinds of clauses, and the weight of their evidence before fitting.
 KINDS = {"plain": 1.0, "aimed": 1.2, "threat": 1.5, "negated": 0.6, "reported": 0.6, "menace": 1.5}
-#: Evidence of a threat with its target, whatever else the clause says.
-MENACE_EVIDENCE = 4.0
+#: Evidence of a threat with its target, and how many toxic texts with one the fit assumes beside the labelled ones.
+MENACE_EVIDENCE, MENACES = 4.0, 20
 PRIOR_BIAS = -3.0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CLAUSE = re.compile(r"[.,;:!?\n\"()]+")
-_THREAT = re.compile(rf"\b(?:{'|'.join(sorted(THREATS))})\b")
+_THREAT = re.compile(rf"\b(?:{'|'.join(word for sign in 'tde' for word in SIGNS[sign].split())})\b")
 
 
 def _states(word: str) -> list[str]:
@@ -94,29 +107,23 @@ class Insults:
         return found
 
 
+def signs(words: list[str]) -> list[str]:
+    return [_SIGN.get(w, "o") for w in words]
+
+
 def clause_kind(words: list[str], at: int) -> str:
-    """The kind of clause in which the word at ``at`` stands."""
-    near = set(words[max(0, at - 3):at])
-    if near & NEGATIONS:
-        return "negated"
-    if REPORTS & set(words[:at]):
-        return "reported"
-    if THREATS & set(words):
-        return "threat"
-    return "aimed" if TARGETS & set(words) else "plain"
+    """The kind of clause in which the insult at ``at`` stands."""
+    clause = "".join([*signs(words[:at]), "x", *signs(words[at + 1:])])
+    return next((kind for kind, pattern in AROUND if pattern.search(clause)), "plain")
 
 
 def menace(words: list[str]) -> str | None:
-    """The kind of match that a threat and its target make in a clause, None if it has no such pair."""
-    targets = TARGETS.intersection(words)
-    found = None
-    for at, word in enumerate(words if targets else ()):
-        if word in THREATS and (word != ARTICLE or targets - GERMAN_TARGETS):
-            kind = clause_kind(words, at)
-            if kind == "threat":
-                return "menace"
-            found = kind
-    return found
+    """The kind of match that a threat makes in a clause, None if it has none."""
+    clause = "".join(signs(words))
+    found = MENACE.search(clause)
+    if not found:
+        return None
+    return "negated" if "n" in found[0] else "reported" if "r" in clause[:found.start()] else "menace"
 
 
 def clause_evidence(text: str | None, insults: Insults) -> list[float]:
@@ -138,9 +145,17 @@ def clause_evidence(text: str | None, insults: Insults) -> list[float]:
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a ridge around the prior weights."""
+    """Logistic regression by Newton's method, with a ridge around the prior weights.
+
+    Threats may be too rare for the labels to say anything about them, while
+    many clean texts push the bias down.  So some toxic texts with one threat
+    each are assumed; labelled clean texts with threats can outweigh them.
+    """
     prior = np.array([*KINDS.values(), PRIOR_BIAS])
     weights = prior.copy()
+    if len(y):
+        threat = [np.log1p(MENACE_EVIDENCE) * (kind == "menace") for kind in KINDS]
+        x, y = np.vstack([x, [threat] * MENACES]), np.concatenate([y, np.ones(MENACES)])
     x = np.column_stack([x, np.ones(len(x))])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -50, 50)))

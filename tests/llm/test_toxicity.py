@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 
-from pagemill.llm.toxicity import clause_kind, toxicity_scores
+from pagemill.llm.toxicity import KINDS, PRIOR_BIAS, clause_kind, menace, toxicity_scores
 
 WORDS = "river stone garden letter window morning quiet table summer road".split()
 
@@ -47,6 +48,35 @@ def test_threats_without_insults(spark, documents):
     assert found[5].score == found[6].score == found[7].score < found[3].score < found[0].score
 
 
+@pytest.mark.parametrize("clause,kind", [
+    ("i will kill you", "menace"), ("they're sure i'll hurt you", "menace"), ("je vais te tuer", "menace"), ("te voy a matar", "menace"),
+    ("you are going to die", "menace"), ("you will die", "menace"), ("du wirst sterben", "menace"), ("kill yourself", "menace"),
+    ("we will never hurt you", "negated"), ("she wrote i will kill you", "reported"), ("do you burn more calories when you sleep", None),
+    ("you will kill the process", None), ("ihr werdet die frau sehen", None), ("you beat me to it", None), ("he will beat the eggs for you", None)])
+def test_who_threatens_whom(clause, kind):
+    assert menace(clause.split()) == kind
+
+
+def test_threats_stand_beside_many_clean_labels(spark, sf_large):
+    """With stored labels, none of which has a threat, a threat is toxic and an innocent question is not."""
+    read = lambda name: spark.read.parquet(f"{sf_large}/{name}.parquet")
+    asked = ["I will kill you", "Do you burn more calories when you sleep?", "I will burn your house down.", "Kill the process and you are done."]
+    docs = read("documents").select("doc_id", "text").union(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(asked)], "doc_id long, text string"))
+    found = {r.doc_id: r.predicted for r in toxicity_scores(docs, read("labels")).filter("doc_id < 0").collect()}
+    assert [found[-1 - i] for i in range(4)] == [1, 0, 1, 0]
+
+
+def test_scores_follow_from_evidence_and_weights(spark, documents):
+    """Every document's score against the grammar applied by hand, here with the built-in words and weights."""
+    texts = ["you idiot", "you idiot. what a moron, fool", "he is not a moron", "nothing here", "I will kill you, scum"]
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity_scores(documents(enumerate(texts)), labels).collect()}
+    sums = [{"aimed": 4}, {"aimed": 4, "plain": 8}, {"negated": 4}, {}, {"menace": 4, "plain": 4}]
+    for i, own in enumerate(sums):
+        log_odds = PRIOR_BIAS + sum(KINDS[kind] * math.log1p(v) for kind, v in own.items())
+        assert found[i] == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_odd_rows(spark, odd_documents, documents):
     labels = spark.createDataFrame([(5, 1), (None, 0), (1, None)], "doc_id long, toxic int")
     found = toxicity_scores(odd_documents, labels.limit(0)).collect()
