@@ -307,17 +307,15 @@ def _iterate_ranks(spark, snaps: DataFrame, damping: float, tol: float, max_iter
         return static.select("url_key", F.lit(0.0).alias("rank"), "out_degree", "in_degree")
     weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")) \
         .repartition(nparts, "src").checkpoint()
-    base = static.select("url_key", "out_degree")
-    ranks = base.withColumn("rank", F.lit(1.0 / n))
+    ranks = static.select("url_key", "out_degree").withColumn("rank", F.lit(1.0 / n))
     dangling = static.filter(F.col("out_degree") == 0).count() / n
     for i in range(max_iter):
         contrib = contributions(weighted, ranks)
         new_rank = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
-        new = base.join(contrib, "url_key", "left").select("url_key", "out_degree", new_rank.alias("rank"))
+        new = ranks.join(contrib, "url_key", "left").select("url_key", "out_degree", new_rank.alias("rank"), F.col("rank").alias("before"))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = new.alias("a").join(ranks.alias("b"), "url_key").agg(
-            F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("delta"),
-            F.sum(F.when(F.col("a.out_degree") == 0, F.col("a.rank")).otherwise(0.0)).alias("d")).first()
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("before"))).alias("delta"),
+                        F.sum(F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(0.0)).alias("d")).first()
         ranks.unpersist()
         ranks = new
         dangling = stats["d"] or 0.0

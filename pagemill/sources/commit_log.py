@@ -20,7 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+#: Buckets of a new store; compaction can raise their number.
+BUCKETS = 16
 #: Batches after which a store is worth compacting.
 MANY_BATCHES = 200
 

@@ -78,5 +78,5 @@ class WorkspaceStore:
             self.compact()
 
     def compact(self, buckets: int | None = None) -> None:
-        """Merge the files of many small writes."""
+        """Merge the files of many small writes; a large store reads less per write with more ``buckets``."""
         self.log.compact({name: self.log.read(name) for name in ("pages", "blocks", "appends")}, buckets)
