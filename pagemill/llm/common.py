@@ -68,6 +68,11 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """A 64-bit key of a document's id and text, the same for repeated rows; either may be null."""
+    return F.xxhash64(F.col(doc_id).cast("long"), F.col(text).cast("string"))
+
+
 def held_out(doc_id: str, folds: int, fold: int = 2) -> Column:
     """Whether a document belongs to the fold kept out of training.
 

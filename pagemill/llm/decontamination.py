@@ -2,7 +2,9 @@
 
 Texts are compared as lower-case letters and digits with single spaces, so
 case, punctuation and line breaks do not hide a copy.  A passage is any
-``PIECE`` characters of a benchmark item, or the whole of a shorter item.  A
+``PIECE`` characters of a benchmark item, or the whole of a shorter item.
+Items under ``SHORTEST`` characters occur in many texts by chance, so they
+match only a text that says nothing else.  A
 stretch of text that matches m characters with at most e edits shares at least
 m - q + 1 - q * e of their q-grams, and all of them lie within e diagonals of
 each other.  So q-gram hits are counted per item in overlapping bands of
@@ -28,7 +30,7 @@ Q = 12
 PIECE = 80
 #: One edit is allowed for so many characters of a passage.
 PER_EDIT = 20
-#: Items with fewer characters are too short to tell a copy from chance.
+#: Items with fewer characters are too short to tell a copy inside a text from chance.
 SHORTEST = 24
 #: Characters of benchmark text searched for in one pass over the documents.
 BLOCK = 2_000_000
@@ -64,7 +66,13 @@ class Items:
     """A block of benchmark items and an index of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        kept = [(item, data) for item, data in ((i, plain(t)) for i, t in items) if len(data) >= SHORTEST]
+        plained = [(i, plain(t)) for i, t in items]
+        kept = [(item, data) for item, data in plained if len(data) >= SHORTEST]
+        #: Short items by their text.
+        self.whole: dict[bytes, set[int]] = {}
+        for item, data in plained:
+            if 0 < len(data) < SHORTEST:
+                self.whole.setdefault(data, set()).add(item)
         self.ids = [item for item, _ in kept]
         length = np.array([len(data) for _, data in kept], np.int64)
         self.size = np.minimum(length, PIECE)
@@ -186,6 +194,8 @@ def _search_block(items: list[tuple[int, str]]):
                 key = row, index.ids[item]
                 old = found.get(key, [*span, edits])
                 found[key] = [min(old[0], span[0]), max(old[1], span[1]), min(old[2], edits)]
+            for row, text in enumerate(texts):
+                found.update({(row, item): [0, len(text), 0] for item in index.whole.get(text, ())})
             rows = []
             for (row, item), (start, end, edits) in sorted(found.items()):
                 rows.append((b.column(0)[row].as_py(), item, *_original(b.column(1)[row].as_py(), start, end), edits))
@@ -202,8 +212,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``start`` and ``end`` are code points of the text from the first to the
     last passage found; ``edits`` is the smallest edit count among the passages.
-    Null or empty texts, and items under ``SHORTEST`` characters, match
-    nothing.  Repeated rows of either table give repeated or merged rows of
+    Null or empty texts and items match nothing; an item under ``SHORTEST``
+    characters matches a text that is equal to it but for case, punctuation
+    and spaces.  Repeated rows of either table give repeated or merged rows of
     the same content.  Without benchmark items the result is empty.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -45,11 +45,12 @@ class WordTokenizer:
     different word is tokenized once and remembered.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, definition: str):
+        """``definition``: the content of a vocabulary file."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab()
         #: Whether a token ends a run of letters or other characters.
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -168,11 +169,16 @@ class _Places(dict):
 def tokenized(docs: DataFrame, path: str) -> DataFrame:
     """Each document's ids and its place in its source's queue within its own task (``part``).
 
-    Ids take two bytes each where the vocabulary allows it, else four.
+    Ids take two bytes each where the vocabulary allows it, else four.  The
+    file is read here and its content sent to the tasks, so only this machine
+    needs it.
     """
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+
     def each(batches):
         part, given = TaskContext.get().partitionId(), {}
-        tokenizer = WordTokenizer(path)
+        tokenizer = WordTokenizer(definition)
         encode, kind = tokenizer.documents, "<u2" if len(tokenizer.last) <= 1 << 16 else "<u4"
         for b in batches:
             ids, start = list(encode(b.column(2).to_pylist())), []

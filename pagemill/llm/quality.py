@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import DOCUMENTS, LABELS, held_out, map_batches, read, staged
+from .common import DOCUMENTS, LABELS, held_out, map_batches, read, row_key, staged
 
 FOLDS = 4
 THRESHOLD = 0.7
@@ -61,14 +61,14 @@ def statistics(text: str | None) -> list[float]:
 
 
 def features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``x``, the statistics of each row's text."""
+    """``doc_id``, ``row_key`` and ``x``, the statistics of each row's text."""
     def each(batches):
         for b in batches:
-            x = pa.array([statistics(t.as_py()) for t in b.column(1)], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([b.column(0), x], ["doc_id", "x"])
+            x = pa.array([statistics(t.as_py()) for t in b.column(2)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), x], ["doc_id", "row_key", "x"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), each,
-                       "doc_id long, x array<double>")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), F.col("text").cast("string")), each,
+                       "doc_id long, row_key long, x array<double>")
 
 
 def _moments(rows: DataFrame) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
@@ -114,7 +114,7 @@ class Discriminant:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Columns ``doc_id``, ``held_out``, ``score`` and ``predicted``, one row per row of ``docs``.
+    """Columns ``doc_id``, ``held_out``, ``row_key``, ``score`` and ``predicted``, one row per row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``quality`` (0 or 1); other columns are ignored.  Documents of the
@@ -129,11 +129,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = FOLDS) -> Da
 
     def each(batches):
         for b in batches:
-            x = b.column(2).flatten().to_numpy().reshape(-1, len(STATISTICS)) if b.num_rows else np.zeros((0, len(STATISTICS)))
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(model.score(x))],
-                                             ["doc_id", "held_out", "score"])
+            x = b.column(3).flatten().to_numpy().reshape(-1, len(STATISTICS)) if b.num_rows else np.zeros((0, len(STATISTICS)))
+            yield pa.RecordBatch.from_arrays([*b.columns[:3], pa.array(model.score(x))],
+                                             ["doc_id", "held_out", "row_key", "score"])
 
-    scored = map_batches(own.select("doc_id", "held_out", "x"), each, "doc_id long, held_out boolean, score double")
+    scored = map_batches(own.select("doc_id", "held_out", "row_key", "x"), each,
+                         "doc_id long, held_out boolean, row_key long, score double")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 

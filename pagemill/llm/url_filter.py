@@ -13,13 +13,15 @@ keys in the corpus, and a cascade stores it exactly:
 
 The first level that rejects a key tells whether it is listed.  The filters
 travel inside the query as constants, so URLs are judged by expressions alone,
-without a join.
+without a join.  A level with many keys is split into several filters by the
+hash of the key; memory grows by about two bytes per listed key.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from array import array
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,33 +36,41 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-#: Bits that one filter may have; they fit about three million keys.
+#: Bits of one filter, room for about three million keys; more keys are split over several.
 LARGEST_FILTER = 1 << 25
 
 
 class Level:
-    """One Bloom filter: 64-bit words, and how many bits each key sets."""
+    """Bloom filters of one level, each for its share of the keys, as 64-bit words."""
 
     def __init__(self, keys: DataFrame, count: int, wrong: float, seed: int):
         self.seed, self.hashes = seed, max(1, round(-math.log2(wrong)))
-        self.bits = 64 * max(1, math.ceil(count * self.hashes / math.log(2) / 64))
-        if self.bits > LARGEST_FILTER:
-            raise ValueError(f"{count} keys need a filter of {self.bits} bits; the limit is {LARGEST_FILTER}")
-        spots = keys.select(F.explode(F.array(*self._spots(F.col("key")))).alias("at"))
-        words = {r[0]: r[1] for r in spots.groupBy(F.shiftright("at", 6)).agg(
-            F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))"))).collect()}
-        self.words = ",".join(str(words.get(i, 0)) for i in range(self.bits // 64))
+        bits = count * self.hashes / math.log(2)
+        self.parts = max(1, math.ceil(bits / LARGEST_FILTER))
+        self.bits = 64 * max(1, math.ceil(bits / self.parts / 64))
+        spots = keys.select(self._part(F.col("key")).alias("part"), F.explode(F.array(*self._spots(F.col("key")))).alias("at"))
+        words = [array("q", bytes(self.bits // 8)) for _ in range(self.parts)]
+        for part, at, word in spots.groupBy("part", F.shiftright("at", 6)).agg(
+                F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))"))).toLocalIterator():
+            words[part][at] = word
+        self.words = [",".join(map(str, w)) for w in words]
+
+    def _part(self, key: Column) -> Column:
+        """The filter that is responsible for a key."""
+        return F.pmod(F.xxhash64(key, F.lit(self.seed), F.lit(-1)), F.lit(self.parts)).cast("int")
 
     def _spots(self, key: Column) -> list[Column]:
         return [F.pmod(F.xxhash64(key, F.lit(self.seed), F.lit(i)), F.lit(self.bits)) for i in range(self.hashes)]
 
     def accepts(self, key: Column) -> Column:
-        # Spark turns the text into an array once, when it plans the query.
-        words = F.split(F.lit(self.words), ",").cast("array<bigint>")
-        hit = F.lit(True)
-        for at in self._spots(key):
-            hit = hit & (F.getbit(F.get(words, F.shiftright(at, 6).cast("int")), at.bitwiseAND(F.lit(63)).cast("int")) == 1)
-        return hit
+        found = F.lit(False)
+        for part, text in enumerate(self.words):
+            # Spark turns the text into an array once, when it plans the query.
+            words, hit = F.split(F.lit(text), ",").cast("array<bigint>"), F.lit(True)
+            for at in self._spots(key):
+                hit = hit & (F.getbit(F.get(words, F.shiftright(at, 6).cast("int")), at.bitwiseAND(F.lit(63)).cast("int")) == 1)
+            found = F.when(self._part(key) == part, hit).otherwise(found) if self.parts > 1 else hit
+        return found
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:

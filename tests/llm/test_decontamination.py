@@ -27,9 +27,10 @@ def test_passages(documents, benchmark):
     upper = ITEM.upper().replace(" ", ",\n ")
     edited = ITEM[:100] + "x" + ITEM[101:200] + ITEM[202:]
     docs = {1: prose(3, 80) + " " + ITEM + " é " + prose(4, 50), 2: prose(5, 500), 3: upper, 4: edited + " " + prose(6, 9),
-            5: prose(7, 30) + ITEM[:130], 6: "short"}
+            5: prose(7, 30) + ITEM[:130], 6: " Short!", 7: "in short"}
     found = {r.doc_id: r for r in benchmark_passages(documents(docs.items()), benchmark).collect()}
-    assert sorted(found) == [1, 3, 4, 5] and {r.item_id for r in found.values()} == {7}
+    assert sorted(found) == [1, 3, 4, 5, 6] and {found[i].item_id for i in (1, 3, 4, 5)} == {7}
+    assert tuple(found[6]) == (6, 10, 1, 6, 0)
     assert docs[1][found[1].start:found[1].end] == ITEM
     assert found[3].start == 0 and found[3].end == len(upper)
 

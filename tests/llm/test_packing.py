@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ def test_word_tokenizer_equals_the_whole_text(vocabulary):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(vocabulary)
-    for text, ids in zip(TEXTS * 2, WordTokenizer(vocabulary).documents(TEXTS * 2)):
+    for text, ids in zip(TEXTS * 2, WordTokenizer(Path(vocabulary).read_text("utf-8")).documents(TEXTS * 2)):
         assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids + [2]
 
 
@@ -39,7 +40,7 @@ def test_every_token_has_one_place(documents, vocabulary, mixture):
     draw = random.Random(2)
     docs = [(i, " ".join(draw.choice("sun moon stars sky".split()) for _ in range(draw.randrange(60)))) for i in range(90)]
     rows = pack(documents(docs), vocabulary, mixture, window=64).collect()
-    ids = {i: x.tolist() for (i, _), x in zip(docs, WordTokenizer(vocabulary).documents([t for _, t in docs]))}
+    ids = {i: x.tolist() for (i, _), x in zip(docs, WordTokenizer(Path(vocabulary).read_text("utf-8")).documents([t for _, t in docs]))}
     for doc, expected in ids.items():
         own = sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.start)
         assert [r.start for r in own] == [sum(p.length for p in own[:k]) for k in range(len(own))]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pagemill.llm import url_filter
 from pagemill.llm.url_filter import build_cascade, contains, filter_urls
 
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("a.org/x", "allow"), ("org/x/yz", "block")]
@@ -37,3 +38,11 @@ def test_cascade_is_exact(spark):
     levels = build_cascade(listed, universe.union(universe.limit(9)))
     assert len(levels) > 2
     assert universe.filter(contains(levels, F.col("key")) != (F.col("key").cast("int") % 7 == 0)).count() == 0
+
+
+def test_long_lists_use_several_filters(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "LARGEST_FILTER", 1 << 12)
+    universe = spark.range(9_000).select(F.col("id").cast("string").alias("key"))
+    levels = build_cascade(universe.filter("key % 3 = 0"), universe)
+    assert levels[0].parts > 2 and levels[0].bits <= 1 << 12
+    assert universe.filter(contains(levels, F.col("key")) != (F.col("key").cast("int") % 3 == 0)).count() == 0
