@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagemill.functions import htmlscan, jsontext, urls
+from pagemill import tables
+from pagemill.functions import htmlscan, jsontext, udfs, urls
 
 TAGS = ["html", "head", "body", "title", "p", "a", "b", "div", "script", "style", "noscript", "iframe", "svg",
         "table", "td", "tr", "li", "ul", "h1", "h2", "h3", "img", "meta", "br", "template", "textarea", "base"]
@@ -67,3 +69,14 @@ def test_strict_parsing_rejects_what_rfc_8259_rejects():
         except ValueError:
             continue
         raise AssertionError(bad)
+
+
+def test_batches_become_python_objects_a_part_at_a_time(spark, sf_tiny, monkeypatch):
+    sizes, column = [], udfs._column
+    monkeypatch.setattr(udfs, "_column", lambda values, kind: sizes.append(len(values)) or column(values, kind))
+    numbers = pa.array(range(1050))
+    assert udfs._each(lambda a, b: a + b, pa.int64(), numbers, numbers).to_pylist() == [2 * i for i in range(1050)]
+    assert max(sizes) == udfs.PART_ROWS and udfs._each(str, pa.string(), numbers[:0]).to_pylist() == []
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    tables.read(spark, sf_tiny, tables.SNAPSHOTS)
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) == 1000
