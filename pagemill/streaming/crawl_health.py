@@ -35,7 +35,7 @@ def write_batch(batch: DataFrame, batch_id: int, sink_path: str) -> None:
 
 
 def start(spark: SparkSession, base: str, sink_path: str, checkpoint: str, once: bool = True,
-          files_per_batch: int = 1):
+          files_per_batch: int | None = None):
     """Start the streaming job over the snapshot files arriving in ``base``."""
     stream = tables.read_stream(spark, base, tables.SNAPSHOTS, files_per_batch) \
         .select("host", "fetched_at", "http_status")

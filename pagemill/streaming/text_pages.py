@@ -63,7 +63,7 @@ def create_page_receipts(requests: DataFrame, store: WorkspaceStore, quarantine_
     return reqs.join(written, "request_id", "left").select("request_id", "ws_page_id", "page_url", "n_blocks", "error")
 
 
-def start(spark: SparkSession, base: str, root: str, once: bool = True, files_per_batch: int = 1):
+def start(spark: SparkSession, base: str, root: str, once: bool = True, files_per_batch: int | None = None):
     """Start the stream over the request files arriving in ``base``; state and output go under ``root``."""
     stream = tables.read_stream(spark, base, tables.REQUESTS, files_per_batch) \
         .select(*REQUEST_COLUMNS).filter(F.col("tool") == "create_page")
