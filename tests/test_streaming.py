@@ -84,6 +84,17 @@ def test_deep_receipts_stream_equals_batch_job(spark, sf_small, scratch):
     assert_same(deep_receipts.current_receipts(spark, root), want.toPandas(), "stream_deep_receipts")
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, sf_tiny, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split(sf_tiny, tables.REQUESTS, src, 5, "received_at")
+    _split(sf_tiny, tables.OUTPUTS, src, 5, "modified_at")
+    for job in (text_pages, deep_receipts):
+        root = os.path.join(scratch, job.__name__)
+        job.start(spark, src, root).awaitTermination()
+        assert [f for f in os.listdir(root + "/checkpoint/commits") if f.isdigit()] == ["0"]
+
+
 def test_crawl_health_stream_counts_late_rows(spark, sf_small, scratch):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
