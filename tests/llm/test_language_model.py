@@ -8,11 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pagemill.llm.bitmodel import SLOTS, BitModel, tally
-from pagemill.llm.continuations import WIDTH, histories, pack, unpack
-from pagemill.llm.language_model import text_scores
+from pagemill.llm.bitmodel import SLOTS, BitModel, Lessons, tally
+from pagemill.llm.continuations import WIDTH, blocks, histories, pack, unpack
+from pagemill.llm.language_model import Classes, _gathered, text_scores
 
 
 def texts(n, size=80, longest=3):
@@ -90,3 +91,40 @@ def test_packed_numbers_come_back():
     for kind in (np.uint8, np.int32, np.uint64):
         x = np.arange(1000).astype(kind) * 3
         assert (unpack(pack(x), len(x), kind) == x).all()
+
+
+def test_mixing_learns_from_every_word():
+    zero, one = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
+    seen = [b"ab", b"a", b"zebra", b"zoo", b""]
+    classes, counts = np.zeros(5, int), np.array([50, 20, 3, 2, 10])
+    tally(seen, classes, counts, zero, one)
+    total = Lessons()
+    total.learn(seen, classes, counts, zero, one)
+    # Each bit of each occurrence is evidence, however rare its word.
+    assert total.came.sum() == pytest.approx(8 * sum(n * (len(w) + 1) for w, n in zip(seen, counts)))
+    parts = [Lessons(), Lessons()]
+    parts[0].learn(seen[:2], classes[:2], counts[:2], zero, one)
+    parts[1].learn(seen[2:], classes[2:], counts[2:], zero, one)
+    words = [b"ab", b"zoo", b"new"]
+    whole, shared = (BitModel(zero, one, s).log10(words, np.zeros(3, int)) for s in (total.sums(), sum(p.sums() for p in parts)))
+    assert shared == pytest.approx(whole, rel=0.2)
+
+
+def test_all_texts_shape_the_classes():
+    # One text in 500 is in a tongue of its own, and must get a class of its own.
+    texts = ["ka lo mi" if i % 500 == 7 else "the of and" for i in range(6000)]
+    classes = Classes([w.encode() for w in "the of and ka lo mi".split()])
+    batches = [pa.RecordBatch.from_arrays([pa.array(texts[at:at + 1000])], ["text"]) for at in range(0, 6000, 1000)]
+    (found,) = _gathered(classes)(iter(batches))
+    assert sum(found.column(1).to_pylist()) == 6000
+    classes.centres = np.array([np.frombuffer(c) for c in found.column(0).to_pylist()])
+    rare = classes.of([b"ka", b"lo", b"mi"])
+    assert rare != classes.of([b"the", b"of", b"and"]) and found.column(1)[rare].as_py() == 12
+
+
+def test_blocks_cover_all_tokens():
+    sizes = np.array([5, 1, 30, 2, 2, 9])
+    parts = list(blocks(sizes, 10))
+    assert len(parts) > 2
+    assert np.concatenate([np.arange(6)[d] for d, _ in parts]).tolist() == list(range(6))
+    assert all(t.stop - t.start == sizes[d].sum() for d, t in parts) and parts[-1][1].stop == sizes.sum()
