@@ -8,7 +8,9 @@ import json
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from pagemill.session import BATCH_BYTES, small_batches
 from pagemill import tables
 from pagemill.functions import htmlscan, jsontext, udfs, urls
 
@@ -80,3 +82,15 @@ def test_batches_become_python_objects_a_part_at_a_time(spark, sf_tiny, monkeypa
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     tables.read(spark, sf_tiny, tables.SNAPSHOTS)
     assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) == 1000
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    small_batches(spark)
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"])
+
+    long = spark.range(0, 800, 1, 1).select(F.repeat(F.lit("x"), 20_000).alias("text"))
+    found = [r.n for r in long.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) >= 800 * 20_000 and max(found) < 2 * BATCH_BYTES
