@@ -20,6 +20,20 @@ TYPED = {
 }
 
 
+_HIGH, _LOW = r"\\u[dD][89abAB][0-9a-fA-F]{2}", r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+#: An escaped half of a surrogate pair without its other half, after any escaped backslashes.
+_HALF = rf"(?<!\\)((?:\\\\)*)(?:{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW})"
+
+
+def _mended(json: Column) -> Column:
+    """JSON texts cut inside a character get U+FFFD there."""
+    return F.regexp_replace(json, _HALF, r"$1\\ufffd")
+
+
+def _parsed(json: Column) -> Column:
+    return F.try_parse_json(_mended(json))
+
+
 def _content(parsed: Column, kind: str) -> Column:
     return F.try_variant_get(parsed, *TYPED[kind])
 
@@ -39,7 +53,7 @@ def number_text(value: Column) -> Column:
 
 
 def property_kind(json: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(json), "$.type", "string")
+    return F.try_variant_get(_parsed(json), "$.type", "string")
 
 
 def property_text(json: Column) -> Column:
@@ -49,11 +63,11 @@ def property_text(json: Column) -> Column:
     select: its name; date: its start; null if that is null.  Any other object
     is itself, as compact JSON in stored order; other JSON gives null.
     """
-    parsed = F.try_parse_json(json)
+    parsed = _parsed(json)
     kind = property_kind(json)
     is_null = lambda name: F.is_variant_null(F.try_variant_get(parsed, "$." + name, "variant"))
     runs = lambda name: F.when(~F.coalesce(is_null(name), F.lit(False)), _joined(_content(parsed, name)))
-    whole = F.get_json_object(json, "$")
+    whole = F.get_json_object(_mended(json), "$")
     return F.when(kind == "title", runs("title")).when(kind == "rich_text", runs("rich_text")) \
         .when(kind == "url", _content(parsed, "url")).when(kind == "number", number_text(_content(parsed, "number"))) \
         .when(kind == "select", _content(parsed, "select")).when(kind == "date", _content(parsed, "date")) \
@@ -66,7 +80,7 @@ def typed_property(json: Column, kind: str) -> Column:
     Texts, links and options are strings, numbers doubles, dates timestamps,
     checkboxes booleans; several options or people are arrays of their names or ids.
     """
-    value = _content(F.try_parse_json(json), kind)
+    value = _content(_parsed(json), kind)
     if kind in ("title", "rich_text"):
         value = F.array_join(value["plain_text"], "")
     elif kind == "date":
