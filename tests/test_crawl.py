@@ -34,6 +34,12 @@ def test_url_keys_follow_the_url_standard(spark):
     assert got == ["http://ex.example/a/c?x=%C3%A9", "https://b.test/", "http://["]
 
 
+def test_keys_and_parts_of_pages_come_from_one_worker(spark, sf_small):
+    for df in (crawl.current_ok_parsed(snaps(spark, sf_small), ["links"]), crawl.snapshot_change_log(snaps(spark, sf_small))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_linked_hosts_estimate_is_close_to_exact(spark, sf_small):
     exact = {r["src_host"]: r["n"] for r in crawl.web_links(crawl.current_ok(snaps(spark, sf_small)))
              .groupBy("src_host").agg(F.countDistinct("dst_host").alias("n")).collect()}
