@@ -176,5 +176,6 @@ def requested_addresses(requests: DataFrame) -> DataFrame:
 
 def web_addresses(rows: DataFrame) -> DataFrame:
     """``rows`` with the ``url_key`` of their ``url``, without those that are no http or https address."""
-    keyed = rows.withColumn("url_key", udfs.url_key("url"))
-    return keyed.filter(F.col("url_key").rlike("^https?://") & udfs.url_host("url_key").isNotNull())
+    # Both in one step: a task then needs one Python worker, not two.
+    keyed = rows.withColumns({"url_key": udfs.url_key("url"), "_host": udfs.url_host("url")})
+    return keyed.filter(F.col("url_key").rlike("^https?://") & F.col("_host").isNotNull()).drop("_host")

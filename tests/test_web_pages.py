@@ -75,3 +75,11 @@ def test_the_rate_of_a_host_is_kept(spark, tmp_path, monkeypatch, per_task):
 def test_no_addresses(spark, tmp_path):
     df = spark.createDataFrame([], "url_key string")
     assert fetch_pages(df, noting(str(tmp_path)), str(tmp_path / "run"), rate=1.0).count() == 0
+
+
+def test_web_addresses_have_a_host_and_need_one_worker(spark):
+    rows = [("HTTP://A.test:80/x#y",), ("http://[",), ("mailto:a@b.test",), (None,), (" https://b.test ",)]
+    df = web_pages.web_addresses(spark.createDataFrame(rows, "url string"))
+    assert df.columns == ["url", "url_key"]
+    assert [r.url_key for r in df.collect()] == ["http://a.test/x", "https://b.test/"]
+    assert df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
