@@ -19,6 +19,8 @@ from __future__ import annotations
 import os
 import string
 import zlib
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -55,12 +57,23 @@ class WordTokenizer:
         #: Whether a token ends a run of letters or other characters.
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._forget()
-
-    def _forget(self) -> None:
         self.places = _Places()
         self.places[None] = 0
         self.flat, self.start, self.size = np.array([END], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
+        #: How often each word was asked for since words were last forgotten.
+        self.uses = np.zeros(1, np.int64)
+
+    def _forget(self) -> None:
+        """Forgets at least half of the words: those asked for least, and all asked for only once."""
+        least = max(1, int(np.partition(self.uses, len(self.uses) // 2)[len(self.uses) // 2]))
+        keep = self.uses > least
+        keep[0] = True
+        kept = np.flatnonzero(keep)
+        self.flat, self.size = self._gathered(kept), self.size[kept]
+        self.start, self.uses = np.cumsum(self.size) - self.size, np.zeros(len(kept), np.int64)
+        # Words are listed in the order of their places.
+        words, self.places = self.places, _Places()
+        self.places.update(zip(compress(words, keep.tolist()), range(len(kept))))
 
     def _encoded(self, words: list[str], plain: bool) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids and their number per word; ``plain`` words are all letters, so many are encoded as one text."""
@@ -124,6 +137,9 @@ class WordTokenizer:
         at = np.array(list(map(self.places.__getitem__, words)), np.int64)
         if self.places.new:
             self._learn()
+        uses = np.bincount(at, minlength=len(self.size))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
         return self._gathered(at), self.size[at]
 
     def documents(self, texts: list[str | None]):
@@ -166,6 +182,12 @@ class _Places(dict):
         return place
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, whose later tasks find the words that earlier ones learned."""
+    return WordTokenizer(definition)
+
+
 def tokenized(docs: DataFrame, path: str) -> DataFrame:
     """Each document's ids and its place in its source's queue within its own task (``part``).
 
@@ -178,7 +200,7 @@ def tokenized(docs: DataFrame, path: str) -> DataFrame:
 
     def each(batches):
         part, given = TaskContext.get().partitionId(), {}
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _tokenizer(definition)
         encode, kind = tokenizer.documents, "<u2" if len(tokenizer.last) <= 1 << 16 else "<u4"
         for b in batches:
             ids, start = list(encode(b.column(2).to_pylist())), []

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from pagemill.llm import packing
 from pagemill.llm.packing import Schedule, WordTokenizer, pack
 
 TEXTS = ["don't stop", "a,b.c... '.' 'll", "Éa <|endoftext|>x <|ENDOFTEXT|>", "İstanbul ΣΑΣ. x²³ ½", "", None, "日本語。123abc", "e\u0301. 😀!!"]
@@ -22,6 +23,17 @@ def test_word_tokenizer_equals_the_whole_text(vocabulary):
         assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids + [2]
 
 
+def test_words_in_use_stay_remembered(vocabulary, monkeypatch):
+    from tokenizers import Tokenizer
+
+    whole, tokenizer = Tokenizer.from_file(vocabulary), WordTokenizer(Path(vocabulary).read_text("utf-8"))
+    monkeypatch.setattr(packing, "REMEMBERED", 8)
+    for text in ("sun moon, sun moon, a bc d e f g h", "moon, e sun", "sun i j kl m n o p q", "kl sun moon, a"):
+        assert next(tokenizer.documents([text])).tolist() == whole.encode(text, add_special_tokens=False).ids + [2]
+        assert b"sun" in tokenizer.places and tokenizer.places[b"sun"] == 1
+        assert len(tokenizer.places) == len(tokenizer.size) == len(tokenizer.uses)
+
+
 @pytest.mark.parametrize("lengths,shares", [([1000, 10, 300], [1000, 10, 300]), ([500, 500, 7], [1, 5, 2]), ([1], [3.5])])
 def test_schedule_is_deficit_round_robin(lengths, shares):
     schedule, given, order = Schedule(lengths, shares, 16), [0] * len(lengths), []
