@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pagemill.operators import replies
 from pagemill.plans import quick, research
 
 T0 = dt.datetime(2026, 3, 1)
@@ -31,13 +32,13 @@ def test_routes(spark):
     snaps = spark.createDataFrame(
         [(i, urls[i], "q.example", T0, 200, PAGE.format(n=i)) for i in range(4)] + [(4, urls[4], "q.example", T0, 404, "")],
         SNAP)
-    replies = spark.createDataFrame([
+    answers = spark.createDataFrame([
         ("r0", urls[0], 1, 200, T0, model_body({"title": "Model title", "summary": "From model", "itemCount": 2})),
         ("r1", urls[1], 1, 402, T0, json.dumps({"error": {"message": "Your credit balance is too low"}})),
         ("r2", urls[2], 1, 200, T0, model_body({})),
         ("r2", urls[2], 2, 529, T0, json.dumps({"error": {"message": "overloaded"}})),
     ], REPLY)
-    got = {r["request_id"]: r for r in quick.quick_scrape_to_pages(reqs, snaps, replies).collect()}
+    got = {r["request_id"]: r for r in quick.quick_scrape_to_pages(reqs, snaps, answers).collect()}
     assert got["r0"]["title"] == "Model title" and got["r0"]["summary"] == "From model"
     assert got["r0"]["source"] == "model" and got["r0"]["item_count"] == 2 and got["r0"]["error"] is None
     assert got["r1"]["source"] == "readability" and got["r1"]["note"] == "Credits low; used free extractor"
@@ -49,6 +50,20 @@ def test_routes(spark):
     assert got["bad"]["error"] == "url and parent_page_id are required"
 
 
+def test_replies_need_one_worker(spark):
+    half = json.dumps({"content": [{"text": " ```json\n{\"a\": \"x\\ud83d\"}```\u00a0"}]})
+    df = spark.createDataFrame([("r0", "u", 1, 200, T0, half), ("r1", "u", 1, 200, T0, json.dumps({"content": [{"text": "\n[1] "}]})),
+                                ("r2", "u", 1, 200, T0, model_body({})), ("r2", "u", 2, 402, T0, None)], REPLY)
+    last = replies.last_outcomes(df)
+    for plan in (last, replies.parse_replies(df)):
+        assert plan._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    parsed = {(r.request_id, r.attempt): r for r in replies.parse_replies(df).collect()}
+    assert [parsed[k, 1].fallback for k in ("r0", "r1", "r2")] == [False, True, False]
+    assert json.loads(parsed["r1", 1].result)["extracted"] == {"raw": "[1]"}
+    got = {r.request_id: (r.route, r.result) for r in last.collect()}
+    assert got == {"r0": ("model", parsed["r0", 1].result), "r1": ("model", parsed["r1", 1].result), "r2": ("failed", None)}
+
+
 def test_prompts_use_the_digest_and_default_query(spark):
     reqs = spark.createDataFrame([("r0", "scrape_to_table", "https://q.example/0", "", None, "db", None, None, "quick",
                                    None, None, T0, T0)], REQ)
