@@ -13,7 +13,7 @@ import pytest
 
 from pagemill.llm.bitmodel import SLOTS, BitModel, Lessons, tally
 from pagemill.llm.continuations import WIDTH, blocks, histories, pack, unpack
-from pagemill.llm.language_model import Classes, _gathered, text_scores
+from pagemill.llm.language_model import USES, Classes, _Dictionary, _gathered, text_scores
 
 
 def texts(n, size=80, longest=3):
@@ -128,3 +128,15 @@ def test_blocks_cover_all_tokens():
     assert len(parts) > 2
     assert np.concatenate([np.arange(6)[d] for d, _ in parts]).tolist() == list(range(6))
     assert all(t.stop - t.start == sizes[d].sum() for d, t in parts) and parts[-1][1].stop == sizes.sum()
+
+
+def test_dictionary_rows():
+    own = _Dictionary()
+    own.add(1, False, [b"b", b"a", b"b", b""], 3)
+    own.add(2, True, [b"a", b"c", b""], 3)
+    own.add(3, False, [b"c", b"b", b""], 0)
+    (row,) = own.row(7).to_pylist()
+    assert row["words"] == [b"b", b"a", b"", b"c", b"c", b"b", b""]
+    # The class and the uses in training share one number.
+    assert [(u >> USES, u % (1 << USES)) for u in row["uses"]] == [(3, 2), (3, 1), (3, 1), (3, 0), (0, 1), (0, 1), (0, 1)]
+    assert unpack(row["codes"], 10, np.int32).tolist() == [0, 1, 0, 2, 1, 3, 2, 4, 5, 6]
