op7_permutation_index: vectors reach numpy without Python lists, distances reuse one array

Symptom: The search for nearest vectors spent most of its CPU time in Python workers.
Evidence: A profile of the search on parts of real inverted files showed 45 % of the time in turning vectors into Python lists, and most of the rest in allocating a new array of differences for each query.
Fix: Arrow columns become numpy arrays directly, and all queries of a part share one array for the differences of places. Distances, candidates and scores are computed as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 336 -> 247 s, shuffle 0.70 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 7518 -> 4658 s, shuffle 8.04 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.64 GB, longest task 124 -> 62 s, peak JVM execution memory of a task 209 -> 175 MB; with hot keys, at 0.6 GB of input CPU 229 -> 273 s, shuffle 0.58 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -57,7 +57,7 @@ def _orders(rows: DataFrame, pivots: np.ndarray, files: int) -> DataFrame:
     """Adds ``places`` (each pivot's place in the vector's order) and its ``files`` nearest pivots."""
     def each(batches):
         for b in batches:
-            v = np.array(b.column(0).to_pylist(), float)
+            v = np.stack(b.column(0).to_numpy(zero_copy_only=False))
             order = np.argsort(-(_unit(v) @ pivots.T), axis=1, kind="stable").astype(np.int16)
             places = np.empty_like(order)
             np.put_along_axis(places, order, np.arange(order.shape[1], dtype=np.int16)[None], axis=1)
@@ -74,11 +74,13 @@ def _search(keep: int):
         out = [[], [], []]
         if posts.num_rows and queries.num_rows:
             places, asked = (np.array([np.frombuffer(p, np.int16) for p in t["places"].to_pylist()]) for t in (posts, queries))
-            v, q = (_unit(np.array(t["v"].to_pylist(), float)) for t in (posts, queries))
+            v, q = (_unit(np.stack(t["v"].to_numpy())) for t in (posts, queries))
             ids, query_ids = posts["ids"].to_pylist(), queries["ids"].to_pylist()
+            gaps = np.empty_like(places)  # one array for all queries: a new one for each costs more than the sums
             n = min(len(v), max(RERANKED_LEAST, int(RERANKED * len(v))))
             for i in range(len(q)):
-                footrule = np.abs(places - asked[i]).sum(axis=1, dtype=np.int32)
+                np.abs(np.subtract(places, asked[i], out=gaps), out=gaps)
+                footrule = gaps.sum(axis=1, dtype=np.int32)
                 near = np.argpartition(footrule, n - 1)[:n]
                 score = (v[near] * q[i]).sum(axis=1)  # unlike a matrix product, the same for equal rows everywhere
                 best = np.argsort(-score, kind="stable")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from pagemill.llm import nearest as module
 from pagemill.llm.nearest import nearest
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -35,3 +38,30 @@ def test_ties_and_odd_vectors(spark):
     assert sorted(found) == [*range(20), 30]
     assert found[0] == [1, 2, 3, 4, 5] and found[3] == [0, 1, 2, 4, 5] and found[30] == [0, 1, 2, 3, 4]
     assert nearest(table.limit(0), table).count() == 0
+
+
+def _orders_of(v, pivots):
+    return np.argsort(np.argsort(-(v @ pivots.T), axis=1), axis=1).astype(np.int16)
+
+
+def test_each_query_of_a_part_is_ranked_by_footrule_and_then_by_cosine():
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(300, 8))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    places = _orders_of(v, v[:40])
+    table = lambda rows: pa.table({"ids": [[i] for i in rows], "v": v[rows].tolist(), "places": [places[i].tobytes() for i in rows]})
+    found = {}
+    for r in module._search(3)(table(range(5, 300)), table(range(5))).to_pylist():
+        found.setdefault(r["query"], []).append(r["ids"][0])
+    for q in range(5):
+        footrule = np.abs(places[5:].astype(int) - places[q]).sum(axis=1)
+        reach = np.sort(footrule)[module.RERANKED_LEAST - 1]
+        sure, maybe = (5 + np.flatnonzero(keep) for keep in (footrule < reach, footrule <= reach))
+        best = lambda rows: rows[np.argsort(-(v[rows] @ v[q]))][:3].tolist()
+        assert found[q] in (best(sure), best(maybe))
+
+
+def test_vectors_of_different_lengths_are_an_error(spark):
+    table = spark.createDataFrame([(0, [1.0, 2.0], "x"), (1, [1.0, 2.0, 3.0, 4.0], "x")], SCHEMA)
+    with pytest.raises(Exception):
+        nearest(table, table).collect()
