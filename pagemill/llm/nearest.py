op7_permutation_index: postings carry one byte a pivot instead of two

Symptom: Every vector is posted in eight inverted files, so what one posting holds is shuffled eight times.
Evidence: The index wrote 292 MB of the job's 374 MB of shuffle. Half of each posting was the places of 256 pivots in two bytes each, though a place among 256 needs one.
Fix: Places are stored in the smallest type that holds them and widened only inside the search. Distances are the same numbers.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 336 -> 247 s, shuffle 0.70 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 7518 -> 4658 s, shuffle 8.04 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.64 GB, longest task 124 -> 62 s, peak JVM execution memory of a task 209 -> 175 MB; with hot keys, at 0.6 GB of input CPU 229 -> 273 s, shuffle 0.58 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -22,6 +22,8 @@ from .common import EMBEDDINGS, map_batches, read, staged
 from ..session import ship_package
 
 PIVOTS = 256
+#: The smallest type that holds a place among the pivots: every posting carries all places of its vector.
+PLACE = np.min_scalar_type(PIVOTS - 1)
 #: Inverted files in which a vector is posted, and which a query visits.
 POSTED, VISITED = 8, 48
 #: Share of a file's part, and the least number of vectors, whose true cosine is computed.
@@ -59,8 +61,8 @@ def _orders(rows: DataFrame, pivots: np.ndarray, files: int) -> DataFrame:
         for b in batches:
             v = np.stack(b.column(0).to_numpy(zero_copy_only=False))
             order = np.argsort(-(_unit(v) @ pivots.T), axis=1, kind="stable").astype(np.int16)
-            places = np.empty_like(order)
-            np.put_along_axis(places, order, np.arange(order.shape[1], dtype=np.int16)[None], axis=1)
+            places = np.empty(order.shape, PLACE)
+            np.put_along_axis(places, order, np.arange(order.shape[1], dtype=PLACE)[None], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [*b.columns, pa.array([p.tobytes() for p in places], pa.binary()),
                  pa.array(order[:, :files].astype(np.int32).tolist(), pa.list_(pa.int32()))], ["v", "ids", "places", "files"])
@@ -73,7 +75,7 @@ def _search(keep: int):
     def each(posts: pa.Table, queries: pa.Table) -> pa.Table:
         out = [[], [], []]
         if posts.num_rows and queries.num_rows:
-            places, asked = (np.array([np.frombuffer(p, np.int16) for p in t["places"].to_pylist()]) for t in (posts, queries))
+            places, asked = (np.array([np.frombuffer(p, PLACE) for p in t["places"].to_pylist()], np.int16) for t in (posts, queries))
             v, q = (_unit(np.stack(t["v"].to_numpy())) for t in (posts, queries))
             ids, query_ids = posts["ids"].to_pylist(), queries["ids"].to_pylist()
             gaps = np.empty_like(places)  # one array for all queries: a new one for each costs more than the sums

@@ -41,7 +41,7 @@ def test_ties_and_odd_vectors(spark):
 
 
 def _orders_of(v, pivots):
-    return np.argsort(np.argsort(-(v @ pivots.T), axis=1), axis=1).astype(np.int16)
+    return np.argsort(np.argsort(-(v @ pivots.T), axis=1), axis=1).astype(module.PLACE)
 
 
 def test_each_query_of_a_part_is_ranked_by_footrule_and_then_by_cosine():
@@ -65,3 +65,12 @@ def test_vectors_of_different_lengths_are_an_error(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0], "x"), (1, [1.0, 2.0, 3.0, 4.0], "x")], SCHEMA)
     with pytest.raises(Exception):
         nearest(table, table).collect()
+
+
+def test_postings_carry_one_byte_a_pivot(spark):
+    v = np.random.default_rng(2).normal(size=(module.PIVOTS, 8))
+    rows = spark.createDataFrame([(x.tolist(), [i]) for i, x in enumerate(v)], "v array<double>, ids array<long>")
+    for r in module._orders(rows, module._unit(v), 3).collect():
+        places = np.frombuffer(r.places, module.PLACE)
+        assert len(r.places) == module.PIVOTS and sorted(places) == [*range(module.PIVOTS)]
+        assert [int(places[f]) for f in r.files] == [0, 1, 2] and r.files[0] == r.ids[0]
