@@ -69,7 +69,15 @@ PRIOR_BIAS = -3.0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CLAUSE = re.compile(r"[.,;:!?\n\"()]+")
-_THREAT = re.compile(rf"\b(?:{'|'.join(word for sign in 'tde' for word in SIGNS[sign].split())})\b")
+#: Words without one of which no clause is a threat.
+_THREATS = {word for word, sign in _SIGN.items() if sign in "tde"}
+
+
+def _runs(text: str) -> set[str]:
+    """The different runs of letters in ``text``."""
+    tokens = set(text.split())
+    mixed = [t for t in tokens if not t.isalpha()]
+    return tokens.difference(mixed).union(_LETTERS.findall(" ".join(mixed)))
 
 
 def _states(word: str) -> list[str]:
@@ -83,6 +91,7 @@ class Insults:
     def __init__(self, counts: dict[str, tuple[int, int]], toxic: int, clean: int):
         self.counts = counts
         self.base = (toxic + 1) / (toxic + clean + 10)
+        self.roots = {state[:ROOT] for state in [*counts, *INSULTS]}
         self.known: dict[str, float] = {}
 
     def _of(self, word: str) -> float:
@@ -106,6 +115,10 @@ class Insults:
             self.known[token] = found = found if found >= LEAST else 0.0
         return found
 
+    def among(self, words: set[str]) -> list[str]:
+        """The insults among ``words``, which are runs of letters; most words do not even begin like one."""
+        return [w for w in words if w[:ROOT] in self.roots and self(w)]
+
 
 def signs(words: list[str]) -> list[str]:
     return [_SIGN.get(w, "o") for w in words]
@@ -130,15 +143,20 @@ def clause_evidence(text: str | None, insults: Insults) -> list[float]:
     """Per kind of clause, the damped sum of its clauses' strongest insults and of their threats."""
     text = (text or "").lower()
     sums = dict.fromkeys(KINDS, 0.0)
-    insulting, threatening = any(map(insults, text.split())), _THREAT.search(text)
+    runs = _runs(text)
+    insulting, threatening = insults.among(runs), not _THREATS.isdisjoint(runs)
     if insulting or threatening:
         for clause in _CLAUSE.split(text):
+            insulted = any(map(clause.__contains__, insulting))
+            if not (insulted or threatening):
+                continue
             words = clause.split()
-            evidence = list(map(insults, words)) if insulting else []
-            if any(evidence):
+            if insulted:
+                evidence = list(map(insults, words))
                 at = int(np.argmax(evidence))
-                sums[clause_kind(words, at)] += evidence[at]
-            kind = menace(words) if threatening else None
+                if evidence[at]:
+                    sums[clause_kind(words, at)] += evidence[at]
+            kind = None if _THREATS.isdisjoint(words) else menace(words)
             if kind:
                 sums[kind] += MENACE_EVIDENCE
     return [float(np.log1p(s)) for s in sums.values()]
@@ -167,24 +185,41 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _counted(batches):
-    """Per half of the sample, how many toxic and clean texts pass each state."""
-    counts: Counter = Counter()
+def _roots(words: set[str]) -> set[str]:
+    """The states of at most ``ROOT`` characters that a text with these words passes."""
+    return {w[:ROOT] for w in words} | {w + STOP for w in words if len(w) < ROOT}
+
 
-    def rows():
-        keys, n = zip(*counts.items()) if counts else ((), ())
-        state, half, toxic = zip(*keys) if keys else ((), (), ())
-        counts.clear()
-        return pa.RecordBatch.from_arrays([pa.array(state, pa.string()), pa.array(half, pa.int32()), pa.array(toxic, pa.int32()),
-                                           pa.array(n, pa.int64())], ["state", "half", "toxic", "n"])
+def _grown(roots: set[str]):
+    """Finds the states that begin with one of ``roots``."""
+    def states(words: set[str]) -> set[str]:
+        return {s for w in words if w[:ROOT] in roots or w + STOP in roots for s in _states(w) if s[:ROOT] in roots}
 
-    for b in batches:
-        for text, half, toxic in zip(b.column(0), b.column(1).to_pylist(), b.column(2).to_pylist()):
-            states = {s for w in set(_LETTERS.findall((text.as_py() or "").lower())) for s in _states(w)}
-            counts.update((s, half, toxic) for s in states)
-            if len(counts) > 500_000:
-                yield rows()
-    yield rows()
+    return states
+
+
+def _counts(marked: DataFrame, states) -> DataFrame:
+    """Per state that ``states`` finds in a text's words, how many texts pass it: ``n01`` of half 0 are toxic, and so on."""
+    def each(batches):
+        counts: dict[tuple[int, int], Counter] = {(half, toxic): Counter() for half in (0, 1) for toxic in (0, 1)}
+
+        def rows():
+            for (half, toxic), n in counts.items():
+                yield pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.string()), pa.array([half] * len(n), pa.int32()),
+                                                  pa.array([toxic] * len(n), pa.int32()), pa.array(n.values(), pa.int64())],
+                                                 ["state", "half", "toxic", "n"])
+                n.clear()
+
+        for b in batches:
+            for text, half, toxic in zip(b.column(0), b.column(1).to_pylist(), b.column(2).to_pylist()):
+                counts[half, toxic].update(states(_runs((text.as_py() or "").lower())))
+                if sum(map(len, counts.values())) > 500_000:
+                    yield from rows()
+        yield from rows()
+
+    n = lambda half, toxic: F.coalesce(F.sum(F.when((F.col("half") == half) & (F.col("toxic") == toxic), F.col("n"))), F.lit(0))
+    return map_batches(marked.select("text", "half", "toxic"), each, "state string, half int, toxic int, n long") \
+        .groupBy("state").agg(*[n(h, t).alias(f"n{h}{t}") for h in (0, 1) for t in (0, 1)])
 
 
 def _learn(marked: DataFrame) -> tuple[Insults, np.ndarray]:
@@ -194,15 +229,12 @@ def _learn(marked: DataFrame) -> tuple[Insults, np.ndarray]:
     as new texts are judged by words of texts they are not among.
     """
     sizes = {(r[0], r[1]): r[2] for r in marked.groupBy("half", "toxic").agg(F.count("*")).collect()}
-    n = lambda half, toxic: F.coalesce(F.sum(F.when((F.col("half") == half) & (F.col("toxic") == toxic), F.col("n"))), F.lit(0))
-    states = staged(map_batches(marked.select("text", "half", "toxic"), _counted, "state string, half int, toxic int, n long")
-                    .groupBy("state").agg(*[n(h, t).alias(f"n{h}{t}") for h in (0, 1) for t in (0, 1)]), "toxicity_states")
-    # Only beginnings that are clearly commoner in toxic texts are kept, with all that follows them.
+    # Only beginnings that are clearly commoner in toxic texts are kept, with all that follows them.  They are few, so
+    # they are found first, and longer states are counted for them alone.
     toxic, clean = F.col("n01") + F.col("n11"), F.col("n00") + F.col("n10")
     share = sum(v for (_, t), v in sizes.items() if t) / max(1, sum(sizes.values()))
-    root = F.substring("state", 1, ROOT)
-    roots = states.filter((F.length("state") <= ROOT) & (toxic >= 2) & (toxic > 2 * share * (toxic + clean))).select(root.alias("root"))
-    kept = states.filter(toxic + clean >= 2).join(roots.distinct(), root == F.col("root"), "left_semi").collect()
+    common = _counts(marked, _roots).filter((toxic >= 2) & (toxic > 2 * share * (toxic + clean)))
+    kept = _counts(marked, _grown({r["state"] for r in common.select("state").collect()})).filter(toxic + clean >= 2).collect()
     halves = []
     for halves_used in ((1,), (0,), (0, 1)):
         counts = {r["state"]: (sum(r[f"n{h}1"] for h in halves_used), sum(r[f"n{h}0"] for h in halves_used)) for r in kept}

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
-from pagemill.llm.toxicity import KINDS, PRIOR_BIAS, clause_kind, menace, toxicity_scores
+from pagemill.llm import toxicity
+from pagemill.llm.toxicity import KINDS, PRIOR_BIAS, Insults, clause_evidence, clause_kind, menace, toxicity_scores
 
 WORDS = "river stone garden letter window morning quiet table summer road".split()
 
@@ -84,3 +86,37 @@ def test_odd_rows(spark, odd_documents, documents):
     assert toxicity_scores(odd_documents, labels).count() == 8
     assert toxicity_scores(documents([(1, "you pathetic idiot, you moron")]), labels.limit(0)).first().predicted == 1
     assert toxicity_scores(documents([]), labels).count() == 0
+
+
+def test_evidence_of_a_text_is_that_of_its_clauses():
+    """Texts made up for the test, judged word by word: insults stick to digits, signs and clause ends."""
+    insults, draw = Insults({"zorg": (9, 0), "zorgu": (9, 0), "ab": (5, 1)}, 20, 200), random.Random(5)
+    words = "zorguka zorgu3 _zorgu zorgu's ab xab idiot idiot-like i will kill kill_ you not said töten dich river stone 7 ²".split()
+    for _ in range(2000):
+        text = "".join(draw.choice(words) + draw.choice([" ", "  ", ", ", ".", "!", "\n", "-", "\t"]) for _ in range(draw.randrange(12)))
+        sums = dict.fromkeys(KINDS, 0.0)
+        for clause in map(str.split, re.split(r"[.,;:!?\n\"()]+", text)):
+            evidence = [insults(w) for w in clause]
+            if any(evidence):
+                sums[clause_kind(clause, evidence.index(max(evidence)))] += max(evidence)
+            if menace(clause):
+                sums[menace(clause)] += toxicity.MENACE_EVIDENCE
+        assert clause_evidence(text, insults) == pytest.approx([math.log1p(v) for v in sums.values()])
+    assert clause_evidence(None, insults) == clause_evidence("", insults) == [0.0] * len(KINDS)
+
+
+def test_only_words_that_begin_like_insults_are_looked_up():
+    insults = Insults({"zorg": (9, 0)}, 20, 200)
+    clause_evidence("the river runs past a quiet garden. zorguka!", insults)
+    assert set(insults.known) == {"zorguka"}
+
+
+def test_states_count_each_text_once(spark):
+    texts = ["zorgu zorguka, zorgu", "Zorgu3 ab", "ab abc river", None, "", "ab abc river"]
+    marked = spark.createDataFrame([(t, i % 2, i // 3) for i, t in enumerate(texts)], "text string, half int, toxic int")
+    found = {r["state"]: list(r[1:]) for r in toxicity._counts(marked, toxicity._roots).collect()}  # clean, toxic of half 0, then of half 1
+    assert found == {"zorg": [1, 0, 1, 0], "ab": [1, 0, 1, 1], "ab$": [1, 0, 1, 1], "abc": [1, 0, 0, 1], "abc$": [1, 0, 0, 1],
+                     "rive": [1, 0, 0, 1]}
+    found = {r["state"]: list(r[1:]) for r in toxicity._counts(marked, toxicity._grown({"zorg", "ab$"})).collect()}
+    assert found == {"zorg": [1, 0, 1, 0], "zorgu": [1, 0, 1, 0], "zorgu$": [1, 0, 1, 0], "zorguk": [1, 0, 0, 0], "zorguka": [1, 0, 0, 0],
+                     "zorguka$": [1, 0, 0, 0], "ab$": [1, 0, 1, 1]}
