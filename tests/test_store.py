@@ -126,3 +126,28 @@ def test_reads_of_a_busy_page_see_earlier_appends_only(spark, root):
         else:
             texts += content.split("\n")
     assert [r.request_id for r in spark.read.parquet(root + "/quarantine").collect()] == ["z"]
+
+
+def _asked(spark, ids):
+    return spark.createDataFrame([(i, "scrape_to_page", "http://a.test", None, "p", None) for i in ids],
+                                 "request_id string, tool string, url string, query string, parent_page_id string, title string")
+
+
+def _files(spark, rows):
+    return spark.createDataFrame([(f"{i:02}", *r) for i, r in enumerate(rows)], "path string, request_id string, content string") \
+        .withColumn("modified_at", F.lit("2026-04-01").cast("timestamp"))
+
+
+def test_only_files_of_requested_scrapes_are_parsed(spark):
+    plan = deep.deep_page_results(_asked(spark, ["a"]), _files(spark, [("a", "{}")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.index("ArrowEvalPython") < plan.index("Join")
+
+
+def test_receipts_of_missing_empty_and_repeated_files(spark):
+    asked = _asked(spark, ["none", "null", "empty", "bad", "twice", "twice", None])
+    files = _files(spark, [("null", None), ("empty", ""), ("bad", "{} x"), ("twice", '{"title": "old"}'), ("twice", '{"title": "new"}'),
+                           ("other", '{"title": "other"}'), (None, '{"title": "nobody"}')])
+    found = {r.request_id: (r.title, r.error) for r in deep.deep_scrape_to_pages(asked, files).collect()}
+    unreadable = (None, deep.UNREADABLE + ": not strict JSON")
+    assert found == {"none": (None, deep.NO_OUTPUT), None: (None, deep.NO_OUTPUT), "null": unreadable, "empty": unreadable,
+                     "bad": unreadable, "twice": ("new", None)}
