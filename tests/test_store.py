@@ -151,3 +151,17 @@ def test_receipts_of_missing_empty_and_repeated_files(spark):
     unreadable = (None, deep.UNREADABLE + ": not strict JSON")
     assert found == {"none": (None, deep.NO_OUTPUT), None: (None, deep.NO_OUTPUT), "null": unreadable, "empty": unreadable,
                      "bad": unreadable, "twice": ("new", None)}
+
+
+def test_files_are_parsed_before_pages_and_blocks_are_written(spark, root):
+    """Pages and blocks read the results side by side; were these not kept yet, each would parse the files."""
+    cached = lambda: {i.id() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo() if i.numCachedPartitions() == i.numPartitions()}
+    before, kept = cached(), []
+
+    class Store(WorkspaceStore):
+        def write(self, pages, blocks):
+            kept.extend(cached() - before)
+            super().write(pages, blocks)
+
+    assert deep.deep_scrape_to_pages(_asked(spark, ["a", "b"]), _files(spark, [("a", "{}")]), Store(spark, root)).count() == 2
+    assert len(kept) == 1
